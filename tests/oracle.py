@@ -37,12 +37,12 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, dict):
-        return json.dumps({k: _norm(x) for k, x in sorted(v.items())})
+        return json.dumps(sorted((str(k), _norm(x)) for k, x in v.items()), default=str)
     if isinstance(v, (list, tuple)):
         return json.dumps([_norm(x) for x in v], default=str)
-    if hasattr(v, "asDict"):
-        return _norm(tuple(v))
     if isinstance(v, bool):
         return int(v)
     return v
