@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import cdc as K
 from shopflow.operators import orders as O
 from shopflow.session import work_path
-from shopflow.sources.tables import read_table
+from shopflow.sources.tables import read_table, write_partitioned
 
 
 def binlog_change_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +47,8 @@ def replica(spark: SparkSession, data_dir: str) -> DataFrame:
 def changelog_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the orders table from the change log, then total it by payment method."""
     root = work_path(spark, "changelog_orders")
-    replica(spark, data_dir).write.partitionBy("table_name").parquet(f"{root}/replica")
-    orders = (spark.read.parquet(f"{root}/replica")
+    stored = write_partitioned(replica(spark, data_dir), f"{root}/replica", ["table_name"])
+    orders = (stored
               .where(F.col("table_name") == "mysql.shop.orders").select("row_key", "cells"))
     totals = O.order_totals(O.widen_orders(O.decode_orders(orders)), ["pay_method"])
     totals.write.parquet(f"{root}/analysis_payment")

@@ -87,3 +87,13 @@ def read_message_stream(spark: SparkSession, fmt: str, options: dict[str, str],
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """Batch scan of a line-delimited log: one ``value`` row per line."""
     return spark.read.text(path)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` partitioned by ``partition_by`` and return the stored table.
+
+    The stored table is read back with the written schema, so partition values
+    keep their type (``day`` stays text) instead of being re-inferred.
+    """
+    df.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
