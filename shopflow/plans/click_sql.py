@@ -196,3 +196,41 @@ VISIT_FLAGS_RESUME_SQL = (
 
 CHANNEL_COUNTERS_ACCUMULATE_SQL = CHANNEL_PV_UV_SQL
 USER_HISTORY_UPSERT_SQL = USER_VISIT_HISTORY_SQL
+
+# Arrival order: compare with the greatest event time among earlier record ids of the pair.
+VISIT_FLAGS_STREAM_SQL = VALID_CLICKS_CTE + r"""
+, arrived AS (
+  SELECT *, max(local_time) OVER (PARTITION BY user_id, channel_id ORDER BY record_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_local
+  FROM valid
+)
+SELECT record_id, user_id, channel_id, event_time,
+       CAST(prev_local IS NULL AS INTEGER) AS is_new,
+       CAST(prev_local IS NULL OR strftime(local_time, '%Y%m%d%H') > strftime(prev_local, '%Y%m%d%H') AS INTEGER) AS is_hour_new,
+       CAST(prev_local IS NULL OR strftime(local_time, '%Y%m%d') > strftime(prev_local, '%Y%m%d') AS INTEGER) AS is_day_new,
+       CAST(prev_local IS NULL OR strftime(local_time, '%Y%m') > strftime(prev_local, '%Y%m') AS INTEGER) AS is_month_new
+FROM arrived
+"""
+
+CLICK_CHANNEL_METRICS_JOB_SQL = VALID_CLICKS_CTE + r"""
+, arrived AS (
+  SELECT *, max(local_time) OVER (PARTITION BY user_id, channel_id ORDER BY record_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_local
+  FROM valid
+), g AS (
+  SELECT a.channel_id, a.count, gr.grain, CAST(a.prev_local IS NULL AS INTEGER) AS is_new,
+         CASE gr.grain WHEN 'hour' THEN strftime(a.local_time, '%Y%m%d%H')
+                       WHEN 'day' THEN strftime(a.local_time, '%Y%m%d')
+                       ELSE strftime(a.local_time, '%Y%m') END AS period,
+         CASE gr.grain WHEN 'hour' THEN strftime(a.prev_local, '%Y%m%d%H')
+                       WHEN 'day' THEN strftime(a.prev_local, '%Y%m%d')
+                       ELSE strftime(a.prev_local, '%Y%m') END AS prev_period
+  FROM arrived a, (VALUES ('hour'), ('day'), ('month')) gr(grain)
+), f AS (
+  SELECT *, CAST(prev_period IS NULL OR period > prev_period AS INTEGER) AS flag FROM g
+)
+SELECT channel_id, grain, period, CAST(sum(count) AS BIGINT) AS pv, CAST(sum(flag) AS BIGINT) AS uv,
+       CAST(sum(is_new) AS BIGINT) AS new_count,
+       CAST(count(*) FILTER (WHERE is_new = 0 AND flag = 1) AS BIGINT) AS old_count
+FROM f GROUP BY channel_id, grain, period
+"""

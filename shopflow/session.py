@@ -71,3 +71,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make ``shopflow`` importable in local-mode Python workers (needed by pandas-backed state).
+
+    On a cluster, deploy the package with ``--py-files`` or install it on the
+    executors; nothing is shipped from here.
+    """
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if not (sc.master or "").startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    out = Path(tempfile.mkdtemp(prefix="shopflow-code-")) / "shopflow.zip"
+    with zipfile.ZipFile(out, "w") as zf:
+        for f in sorted(pkg.rglob("*.py")):
+            zf.write(f, f.relative_to(pkg.parent))
+    sc.addPyFile(str(out))
+    _SHIPPED.add(sc.applicationId)
