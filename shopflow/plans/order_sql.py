@@ -169,3 +169,5 @@ FROM binlog_entries b,
      LATERAL (SELECT unnest(b.rows) AS row, generate_subscripts(b.rows, 1) AS idx) r
 WHERE entry_type = 'ROWDATA'
 """
+
+CDC_REPLICA_SYNC_JOB_SQL = _REPLICA_FROM_CHANGES + "SELECT table_name, row_key, cells FROM replica"

@@ -153,3 +153,9 @@ SELECT driver_id, window_start, window_start + INTERVAL 5 SECOND AS window_end,
        sum(current_mileage) AS mileage, CAST(count(*) AS BIGINT) AS readings
 FROM w GROUP BY driver_id, window_start
 """
+
+# The streaming alert job ends with the same alerts as the batch statement.
+OVERSPEED_ALERT_JOB_SQL = OVERSPEED_ALERTS_SQL
+MILEAGE_WINDOW_JOB_SQL = MILEAGE_WINDOWS_SQL
+
+PRODUCT_TABLE_SINK_JOB_SQL = "SELECT name, brand, price FROM product_rows"

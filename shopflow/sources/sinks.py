@@ -59,3 +59,13 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
     """
     out = df.coalesce(num_partitions) if num_partitions else df
     out.write.mode("append").jdbc(url, table, properties=properties or {})
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headerless CSV written by :func:`write_csv`, keeping empty text apart from null.
+
+    The writer quotes empty text (``""``) and leaves nulls bare; a null marker
+    that never occurs makes the reader return ``""`` for the former and null
+    for the latter.
+    """
+    return spark.read.schema(schema).option("header", "false").option("nullValue", "\u0001").csv(path)
