@@ -43,3 +43,33 @@ def as_long(text: Column) -> Column:
 
 def as_int(text: Column) -> Column:
     return F.when(is_integer_text(text), text.try_cast("int"))
+
+
+CORRUPT = "_corrupt"
+
+
+def json_struct(col: Column, fields: list[str]) -> Column:
+    """Parse a JSON object into a struct of text ``fields`` (exact names) plus ``_corrupt``.
+
+    Every field is read as text: numbers become their digits and nested
+    values their JSON text, so no value can fail the record. ``_corrupt`` holds
+    the raw text when it is not a JSON object; the struct is null for null or
+    empty input.
+    """
+    schema = ", ".join([f"`{f}` STRING" for f in fields] + [f"{CORRUPT} STRING"])
+    return F.from_json(col, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+
+
+def is_object(parsed: Column) -> Column:
+    """True when a :func:`json_struct` result came from a JSON object."""
+    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+
+
+def evaluate_once(df, *cols: Column):
+    """Evaluate ``cols`` once per row and return them as the frame's columns.
+
+    The values pass through a one-element ``inline``, so a later filter on them
+    stays above it instead of being pushed down and re-evaluating the parse
+    once per reference.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.json import as_int, as_long, first_present, json_field, json_map
+from shopflow.functions.json import as_int, as_long, evaluate_once, first_present, json_field, json_map
 from shopflow.functions.periods import period
 from shopflow.functions.text import blank_to_null, has_visible_char
 
@@ -71,7 +71,8 @@ def decode_ads(raw: DataFrame, value_col: str = "value", passthrough: Sequence[s
              .when(user.isNull(), F.lit("user id is missing"))
              .when(first_present(msg, *AD_ALIASES["timestamp"]).isNull(), F.lit("time is missing"))
              .when(event_time.isNull(), F.lit("time is in neither known format")))
-    return stage.select(
+    return evaluate_once(
+        stage,
         *[F.col(c) for c in passthrough],
         event_time.alias("event_time"),
         user.alias("user_id"),
@@ -195,7 +196,9 @@ def normalize_ad_log(raw: DataFrame, value_col: str = "value") -> DataFrame:
     def text(*names: str) -> Column:
         return F.coalesce(first_present(msg, *names), F.lit(""))
 
-    return stage.where(msg.isNotNull()).select(
+    flat = evaluate_once(
+        stage,
+        msg.isNotNull().alias("_ok"),
         text(*AD_ALIASES["ad_campaign"]).alias("ad_campaign"),
         text("ad_media").alias("ad_media"),
         text(*AD_ALIASES["ad_source"]).alias("ad_source"),
@@ -208,6 +211,7 @@ def normalize_ad_log(raw: DataFrame, value_col: str = "value") -> DataFrame:
         text(*AD_ALIASES["user_id"]).alias("user_id"),
         text("click_user_id").alias("click_user_id"),
     )
+    return flat.where(F.col("_ok")).drop("_ok")
 
 
 def widen_ad_log(flat: DataFrame, offset_hours: int = 8) -> DataFrame:

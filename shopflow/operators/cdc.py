@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.functions.json import as_long, json_field, json_map
+from shopflow.functions.json import as_long, evaluate_once, json_field, json_map
 
 COLUMN_STRUCT = T.StructType([
     T.StructField("column_name", T.StringType()),
@@ -83,7 +83,8 @@ def decode_changes(raw: DataFrame, value_col: str = "value", passthrough: tuple[
     columns = F.transform("_cols", lambda c: F.struct(
         c["columnName"].alias("column_name"), c["columnValue"].alias("column_value"),
         c["isValid"].alias("is_valid")))
-    return stage.select(
+    return evaluate_once(
+        stage,
         *[F.col(c) for c in passthrough],
         json_field(m, "logFileName").alias("log_file_name"),
         as_long(json_field(m, "logFileOffset")).alias("log_file_offset"),

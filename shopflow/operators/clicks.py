@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.json import as_long, json_field, json_map
+from shopflow.functions.json import as_long, evaluate_once, is_object, json_struct
 from shopflow.functions.periods import click_periods
 from shopflow.functions.text import concat_skip_nulls
 
@@ -37,6 +37,11 @@ def epoch_ms_to_time(ms: Column) -> Column:
     return F.when(F.abs(ms) <= F.lit(MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
+ENVELOPE_FIELDS = ["count", "message", "timestamp"]
+CLICK_FIELDS = ["channelID", "userID", "categoryID", "produceID", "country", "province", "city",
+                "network", "source", "browserType", "entryTime", "leaveTime"]
+
+
 def decode_clicks(raw: DataFrame, value_col: str = "value", id_col: str = "record_id",
                   passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Decode click records; one output row per input row.
@@ -44,18 +49,18 @@ def decode_clicks(raw: DataFrame, value_col: str = "value", id_col: str = "recor
     Valid rows have ``error`` null. Invalid rows keep only ``record_id`` (and
     any ``passthrough`` columns) plus a reason: broken envelope, missing or
     non-object message, missing or non-integer timestamp, channelID or userID.
+    Each record is parsed once; filters on the result never re-parse it.
     """
-    extra = [F.col(c) for c in passthrough]
-    stage = raw.select(F.col(id_col).alias("record_id"), *extra,
-                       json_map(F.col(value_col)).alias("_env"))
-    stage = stage.select("*", json_map(json_field(F.col("_env"), "message")).alias("_msg"))
+    stage = raw.select(F.col(id_col).alias("record_id"), *[F.col(c) for c in passthrough],
+                       json_struct(F.col(value_col), ENVELOPE_FIELDS).alias("_env"))
+    stage = stage.select("*", json_struct(F.col("_env.message"), CLICK_FIELDS).alias("_msg"))
     env, msg = F.col("_env"), F.col("_msg")
-    ts = as_long(json_field(env, "timestamp"))
-    channel = as_long(json_field(msg, "channelID"))
-    user = as_long(json_field(msg, "userID"))
-    error = (F.when(env.isNull(), F.lit("envelope is not a JSON object"))
-             .when(json_field(env, "message").isNull(), F.lit("message is missing"))
-             .when(msg.isNull(), F.lit("message is not a JSON object"))
+    ts = as_long(env["timestamp"])
+    channel = as_long(msg["channelID"])
+    user = as_long(msg["userID"])
+    error = (F.when(~is_object(env), F.lit("envelope is not a JSON object"))
+             .when(env["message"].isNull(), F.lit("message is missing"))
+             .when(~is_object(msg), F.lit("message is not a JSON object"))
              .when(ts.isNull(), F.lit("timestamp is missing or not an integer"))
              .when(F.abs(ts) > F.lit(MAX_EPOCH_MS), F.lit("timestamp is out of range"))
              .when(channel.isNull(), F.lit("channelID is missing or not an integer"))
@@ -66,7 +71,7 @@ def decode_clicks(raw: DataFrame, value_col: str = "value", id_col: str = "recor
     def keep(c: Column) -> Column:
         return F.when(ok, c)
 
-    count = as_long(json_field(env, "count"))
+    count = as_long(env["count"])
     cols = [
         F.col("record_id"), *[F.col(c) for c in passthrough],
         keep(F.timestamp_millis(ts)).alias("event_time"),
@@ -74,14 +79,14 @@ def decode_clicks(raw: DataFrame, value_col: str = "value", id_col: str = "recor
                         F.lit(1))).alias("count"),
         keep(channel).alias("channel_id"),
         keep(user).alias("user_id"),
-        keep(as_long(json_field(msg, "categoryID"))).alias("category_id"),
-        keep(as_long(json_field(msg, "produceID"))).alias("product_id"),
+        keep(as_long(msg["categoryID"])).alias("category_id"),
+        keep(as_long(msg["produceID"])).alias("product_id"),
     ]
-    cols += [keep(json_field(msg, wire)).alias(name) for wire, name in _TEXT_FIELDS.items()]
-    cols += [keep(epoch_ms_to_time(as_long(json_field(msg, "entryTime")))).alias("entry_time"),
-             keep(epoch_ms_to_time(as_long(json_field(msg, "leaveTime")))).alias("leave_time"),
+    cols += [keep(msg[wire]).alias(name) for wire, name in _TEXT_FIELDS.items()]
+    cols += [keep(epoch_ms_to_time(as_long(msg["entryTime"]))).alias("entry_time"),
+             keep(epoch_ms_to_time(as_long(msg["leaveTime"]))).alias("leave_time"),
              F.col("error")]
-    return stage.select(*cols)
+    return evaluate_once(stage, *cols)
 
 
 def valid_clicks(decoded: DataFrame) -> DataFrame:

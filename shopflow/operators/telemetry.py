@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.json import as_long, json_field, json_map
+from shopflow.functions.json import as_long, evaluate_once, json_field, json_map
 from shopflow.operators.clicks import MAX_EPOCH_MS
 from shopflow.operators.rules import asof_lookup, strip_space
 
@@ -41,8 +41,10 @@ def decode_odometer(raw: DataFrame, value_col: str = "value") -> DataFrame:
     mileage = _finite_double(json_field(m, "totalMileage"), _NUMBER)
     ts = _epoch_time(as_long(json_field(m, "timestamp")))
     ok = m.isNotNull() & (F.coalesce(driver, F.lit("")) != "") & mileage.isNotNull() & ts.isNotNull()
-    return stage.where(ok).select(driver.alias("driver_id"), json_field(m, "cityCode").alias("city_code"),
-                                  mileage.alias("total_mileage"), ts.alias("event_time"))
+    decoded = evaluate_once(stage, ok.alias("_ok"), driver.alias("driver_id"),
+                            json_field(m, "cityCode").alias("city_code"), mileage.alias("total_mileage"),
+                            ts.alias("event_time"))
+    return decoded.where(F.col("_ok")).drop("_ok")
 
 
 def decode_mileage(raw: DataFrame, value_col: str = "value") -> DataFrame:
@@ -64,9 +66,10 @@ def decode_speed_limits(raw: DataFrame, value_col: str = "value") -> DataFrame:
     e = json_map(F.col("_e"))
     city = json_field(e, "cityCode")
     limit = _finite_double(json_field(e, "speedLimit"), _NUMBER)
-    return stage.where(e.isNotNull() & city.isNotNull() & limit.isNotNull()).select(
-        "update_id", F.col("position").cast("int"), "effective_at", city.alias("city_code"),
-        limit.alias("speed_limit"))
+    decoded = evaluate_once(stage, (e.isNotNull() & city.isNotNull() & limit.isNotNull()).alias("_ok"),
+                            F.col("update_id"), F.col("position").cast("int").alias("position"),
+                            F.col("effective_at"), city.alias("city_code"), limit.alias("speed_limit"))
+    return decoded.where(F.col("_ok")).drop("_ok")
 
 
 def speed_limit_asof(readings: DataFrame, limits: DataFrame) -> DataFrame:

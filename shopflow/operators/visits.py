@@ -22,10 +22,12 @@ The flags are then attached to the clicks with one join on the unique
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.periods import click_periods
+from shopflow.functions.periods import CLICK_GRAINS, period
 
 # Record id given to history seeds; orders before every real record.
 SEED_RECORD_ID = -(2**63)
@@ -34,9 +36,39 @@ FLAG_COLUMNS = ["is_new", "is_hour_new", "is_day_new", "is_month_new"]
 _PAIR = ["user_id", "channel_id"]
 
 
-def _earliest(df: DataFrame, period_col: str | None) -> DataFrame:
-    keys = _PAIR + ([F.col(f"v.{period_col}").alias(period_col)] if period_col else [])
-    return df.groupBy(*keys).agg(F.min("v").alias("v"))
+# A visit's position in (event_time, record_id) order packed into one exact
+# DECIMAL(38,0): event micros * 2^64 + (record_id + 2^63). ``min`` over a
+# fixed-width decimal runs as a hash aggregate with map-side combining.
+_SHIFT = 2**64
+_ID_OFFSET = 2**63
+
+
+def _dec(n: int) -> Column:
+    return F.lit(Decimal(n)).cast("decimal(38,0)")
+
+
+def visit_key(event_time: Column, record_id: Column) -> Column:
+    """Pack ``(event_time, record_id)`` into one order-preserving exact number."""
+    micros = F.unix_micros(event_time).cast("decimal(38,0)")
+    rid = record_id.cast("decimal(38,0)") + _dec(_ID_OFFSET)
+    return (micros * _dec(_SHIFT) + rid).cast("decimal(38,0)")
+
+
+def key_time(key_col: str) -> Column:
+    """The event time packed in the :func:`visit_key` column ``key_col``."""
+    return F.timestamp_micros(F.expr(f"CAST(`{key_col}` div CAST('{_SHIFT}' AS DECIMAL(38,0)) AS BIGINT)"))
+
+
+def key_record_id(key_col: str) -> Column:
+    """The record id packed in the :func:`visit_key` column ``key_col``."""
+    return (F.pmod(F.col(key_col), _dec(_SHIFT)) - _dec(_ID_OFFSET)).cast("bigint")
+
+
+def _earliest(df: DataFrame, period_col: str | None, offset_hours: int) -> DataFrame:
+    keys = list(_PAIR)
+    if period_col:
+        keys.append(period(key_time("k"), CLICK_GRAINS[period_col], offset_hours).alias(period_col))
+    return df.groupBy(*keys).agg(F.min("k").alias("k"))
 
 
 def first_visit_marks(clicks: DataFrame, history: DataFrame | None = None,
@@ -52,28 +84,26 @@ def first_visit_marks(clicks: DataFrame, history: DataFrame | None = None,
         seeds = history.select(*_PAIR, F.col("last_visited_time").alias("event_time"),
                                F.lit(SEED_RECORD_ID).cast("bigint").alias("record_id"))
         base = base.unionByName(seeds)
-    p = click_periods(F.col("event_time"), offset_hours)
-    base = base.select(*_PAIR, F.struct(F.col("event_time"), F.col("record_id"),
-                                        p["day"].alias("day"), p["month"].alias("month")).alias("v"),
-                       p["hour"].alias("hour"))
-    hour_first = base.groupBy(*_PAIR, "hour").agg(F.min("v").alias("v"))
-    day_first = _earliest(hour_first, "day")
-    month_first = _earliest(day_first, "month")
-    pair_first = _earliest(month_first, None)
+    base = base.select(*_PAIR, visit_key(F.col("event_time"), F.col("record_id")).alias("k"),
+                       period(F.col("event_time"), CLICK_GRAINS["hour"], offset_hours).alias("hour"))
+    hour_first = base.groupBy(*_PAIR, "hour").agg(F.min("k").alias("k"))
+    day_first = _earliest(hour_first, "day", offset_hours)
+    month_first = _earliest(day_first, "month", offset_hours)
+    pair_first = _earliest(month_first, None, offset_hours)
 
     def marks(df: DataFrame, flag: str) -> DataFrame:
-        return df.select(F.col("v.record_id").alias("record_id"),
-                         *[F.lit(1 if f == flag else 0).alias(f) for f in FLAG_COLUMNS])
+        return df.select(F.col("k"), *[F.lit(1 if f == flag else 0).alias(f) for f in FLAG_COLUMNS])
 
     union = (marks(hour_first, "is_hour_new")
              .unionByName(marks(day_first, "is_day_new"))
              .unionByName(marks(month_first, "is_month_new"))
              .unionByName(marks(pair_first, "is_new")))
-    flags = (union.where(F.col("record_id") != F.lit(SEED_RECORD_ID))
-             .groupBy("record_id").agg(*[F.max(f).alias(f) for f in FLAG_COLUMNS]))
+    flags = union.groupBy("k").agg(*[F.max(f).alias(f) for f in FLAG_COLUMNS])
+    record_id = key_record_id("k")
     # The first visit of a pair is also the first of its hour, day and month.
-    return flags.select("record_id", F.col("is_new"),
-                        *[F.greatest(F.col(f), F.col("is_new")).alias(f) for f in FLAG_COLUMNS[1:]])
+    return flags.select(record_id.alias("record_id"), F.col("is_new"),
+                        *[F.greatest(F.col(f), F.col("is_new")).alias(f) for f in FLAG_COLUMNS[1:]]
+                        ).where(F.col("record_id") != F.lit(SEED_RECORD_ID))
 
 
 def visit_flags(clicks: DataFrame, history: DataFrame | None = None,

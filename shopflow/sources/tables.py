@@ -38,9 +38,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch scan of one raw table; Catalyst prunes columns and pushes filters into it."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Batch scan of one raw table; Catalyst prunes columns and pushes filters into it.
+
+    Raw topics are decoded row by row, which is CPU-bound. When a table
+    arrives in fewer splits than the cluster has cores (one large row group,
+    say), ``spread`` deals its rows round-robin over all cores first. On a big
+    table the scan already has more splits than cores and nothing changes.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
