@@ -36,9 +36,13 @@ def write_message_stream(df: DataFrame, fmt: str, options: dict[str, str], check
     return writer.start()
 
 
+# Headerless CSV that keeps text exactly: no trimming of leading or trailing white space.
+CSV_OPTIONS = {"header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headerless CSV, columns in frame order; null fields are written empty."""
-    df.write.mode("append").option("header", "false").csv(path)
+    """Headerless CSV, columns in frame order; empty text is quoted, nulls are left bare."""
+    df.write.mode("append").options(**CSV_OPTIONS).csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
@@ -68,4 +72,4 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     that never occurs makes the reader return ``""`` for the former and null
     for the latter.
     """
-    return spark.read.schema(schema).option("header", "false").option("nullValue", "\u0001").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", "\u0001").csv(path)

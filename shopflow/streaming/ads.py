@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from shopflow.operators import ads as A
 from shopflow.session import work_path
-from shopflow.sources.sinks import as_messages, read_csv, write_message_batch
+from shopflow.sources.sinks import CSV_OPTIONS, as_messages, read_csv, write_message_batch
 from shopflow.sources.tables import read_table, stream_table
 from shopflow.streaming.runner import run_available
 
@@ -31,13 +31,13 @@ def enrich_ad_stream(raw: DataFrame, history: DataFrame) -> tuple[DataFrame, Dat
     return enriched, rejects
 
 
-def ad_event_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_event_enrichment_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream ad events, flag new users and clicks, and publish each flagged event as JSON.
 
     Output goes to a file topic through the exactly-once file sink; rejected
     lines go to their own sink. Returns the published events read back.
     """
-    root = work_path(spark, "ad_enrichment")
+    root = root or work_path(spark, "ad_enrichment")
     enriched, rejects = enrich_ad_stream(stream_table(spark, data_dir, "ad_log"),
                                          read_table(spark, data_dir, "ad_user_history"))
     run_available(rejects, f"{root}/checkpoints/rejects", fmt="parquet", path=f"{root}/ad_rejects")
@@ -45,18 +45,18 @@ def ad_event_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(enriched.schema).json(f"{root}/ad_events")
 
 
-def ad_log_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_log_etl_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replay the ad log into flat JSON records on a topic, then stream them into headerless CSV.
 
     First half (batch): every line the normaliser accepts becomes one flat
     JSON record. Second half (stream): the records are read back, widened with
     their calendar columns, and written as CSV in record order, checkpointed.
     """
-    root = work_path(spark, "ad_log_etl")
+    root = root or work_path(spark, "ad_log_etl")
     flat = A.normalize_ad_log(read_table(spark, data_dir, "ad_log"))
     write_message_batch(flat, "text", {}, path=f"{root}/flat_topic")
     records = spark.readStream.schema(FLAT_AD_SCHEMA).json(f"{root}/flat_topic")
     wide = A.widen_ad_log(records)
     run_available(wide, f"{root}/checkpoints/csv", fmt="csv", path=f"{root}/ad_wide_csv",
-                  options={"header": "false"})
+                  options=CSV_OPTIONS)
     return read_csv(spark, f"{root}/ad_wide_csv", wide.schema)

@@ -37,9 +37,9 @@ def compact_replicas(spark: SparkSession, root: str) -> DataFrame:
     return write_partitioned(replica, work_path(spark, "replicas"), ["table_name"])
 
 
-def cdc_replica_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_replica_sync_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream change messages into replica tables with last-write-wins cells and deletes."""
-    root = work_path(spark, "cdc_sync")
+    root = root or work_path(spark, "cdc_sync")
     decoded = K.decode_changes(stream_table(spark, data_dir, "change_log"), passthrough=("value",))
     run_available(decoded, f"{root}/checkpoint",
                   handler=lambda batch, batch_id: write_change_batch(batch, root, batch_id))

@@ -85,9 +85,9 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
-def visit_flags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_flags_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream ``click_log`` and flag new visits in arrival order; returns every flagged click."""
-    root = work_path(spark, "visit_flags_stream")
+    root = root or work_path(spark, "visit_flags_stream")
     flagged = flag_stream(valid_clicks(decode_clicks(stream_table(spark, data_dir, "click_log"))))
     run_available(flagged, f"{root}/checkpoint",
                   handler=lambda batch, batch_id: write_batch(batch, f"{root}/flags", batch_id))
@@ -126,7 +126,8 @@ def click_metric_totals(spark: SparkSession, tables: str) -> DataFrame:
     return accumulate_counters(None, deltas, METRIC_KEYS, USER_MEASURES)
 
 
-def click_channel_metrics_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def click_channel_metrics_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                              root: str | None = None) -> DataFrame:
     """Stream the click topic into running channel metrics plus the side tables.
 
     Two queries share the source: one quarantines undecodable records, the
@@ -134,7 +135,7 @@ def click_channel_metrics_job(spark: SparkSession, data_dir: str, max_files_per_
     for the hot, PV/UV, freshness, area, network and browser tables and the
     visit history. Totals are the sums of the per-batch deltas.
     """
-    root = work_path(spark, "click_metrics")
+    root = root or work_path(spark, "click_metrics")
     source = stream_table(spark, data_dir, "click_log", max_files_per_trigger)
     decoded = decode_clicks(source, passthrough=("value",))
     rejects = decoded.where(F.col("error").isNotNull()).select("record_id", "value", "error")
@@ -147,7 +148,7 @@ def click_channel_metrics_job(spark: SparkSession, data_dir: str, max_files_per_
     return click_metric_totals(spark, tables).select(*METRIC_KEYS, *USER_MEASURES)
 
 
-def late_window_counts(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def late_window_counts(spark: SparkSession, data_dir: str, batches: int = 4, root: str | None = None) -> DataFrame:
     """Per-channel visit counts in 3-second event-time windows with a 2-second watermark.
 
     The click topic is replayed in arrival order over ``batches`` micro-batches;
@@ -157,7 +158,7 @@ def late_window_counts(spark: SparkSession, data_dir: str, batches: int = 4) ->
     from shopflow.sources.replay import replay_in_order
     from shopflow.sources.tables import read_table
 
-    root = work_path(spark, "late_window_counts")
+    root = root or work_path(spark, "late_window_counts")
     replay_in_order(read_table(spark, data_dir, "click_log"), "record_id", f"{root}/topic", batches)
     source = (spark.readStream.schema(read_table(spark, data_dir, "click_log").schema)
               .option("maxFilesPerTrigger", "1").parquet(f"{root}/topic"))

@@ -23,9 +23,9 @@ def page_uv_stream(visits: DataFrame) -> DataFrame:
             .groupBy("date", "page_id").agg(F.count(F.lit(1)).alias("uv")))
 
 
-def page_uv_running_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_uv_running_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream page visits and keep the latest running UV per (date, page) in a latest-value store."""
-    root = work_path(spark, "page_uv")
+    root = root or work_path(spark, "page_uv")
     visits = P.decode_page_visits(stream_table(spark, data_dir, "page_visit_log"))
     run_available(page_uv_stream(visits), f"{root}/checkpoint", output_mode="update",
                   handler=lambda batch, batch_id: write_batch(batch, f"{root}/uv_updates", batch_id))
@@ -40,14 +40,14 @@ def filter_visit_batch(batch: DataFrame, spark: SparkSession, data_dir: str) ->
         "uid", "page_id", "event_time", "result")
 
 
-def flag_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_filter_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream page visits and pass those whose uid's flag in force at the visit time is 1.
 
     The config table is read again for each micro-batch, so new updates apply
     without a restart; the as-of rule makes the answer independent of when an
     update arrived relative to the visits.
     """
-    root = work_path(spark, "flag_filter")
+    root = root or work_path(spark, "flag_filter")
     visits = P.decode_page_visits(stream_table(spark, data_dir, "page_visit_log"))
     run_available(visits, f"{root}/checkpoint",
                   handler=lambda batch, batch_id: write_batch(

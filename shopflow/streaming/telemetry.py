@@ -65,14 +65,14 @@ def alerts_for_batch(batch: DataFrame, spark: SparkSession, data_dir: str) -> Da
     return over.select("driver_id", "event_time", "city_code", "speed", "speed_limit")
 
 
-def overspeed_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def overspeed_alert_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream odometer uploads against changing city limits and write overspeed alerts.
 
     Alerts of a micro-batch are written under its batch id, so a restart
     neither loses nor repeats them; the per-driver previous reading lives in
     the checkpointed state.
     """
-    root = work_path(spark, "overspeed")
+    root = root or work_path(spark, "overspeed")
     readings = TM.decode_odometer(stream_table(spark, data_dir, "odometer_log"))
     run_available(speed_stream(readings), f"{root}/checkpoint",
                   handler=lambda batch, batch_id: write_batch(
@@ -81,8 +81,9 @@ def overspeed_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                                        "speed_limit")
 
 
-def _mileage_window_job(spark: SparkSession, data_dir: str, name: str, time_col: str | None) -> DataFrame:
-    root = work_path(spark, name)
+def _mileage_window_job(spark: SparkSession, data_dir: str, name: str, time_col: str | None,
+                        root: str | None) -> DataFrame:
+    root = root or work_path(spark, name)
     lines = TM.decode_mileage(stream_table(spark, data_dir, "mileage_log"))
     if time_col is None:
         lines = lines.withColumn("arrival_time", F.current_timestamp())
@@ -96,14 +97,14 @@ def _mileage_window_job(spark: SparkSession, data_dir: str, name: str, time_col:
     return latest.select("driver_id", "window_start", "_v.window_end", "_v.mileage", "_v.readings")
 
 
-def mileage_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def mileage_window_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Sum each driver's mileage over 5-second windows of the lines' own time, emitted in update mode."""
-    return _mileage_window_job(spark, data_dir, "mileage_windows", "event_time")
+    return _mileage_window_job(spark, data_dir, "mileage_windows", "event_time", root)
 
 
-def mileage_window_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def mileage_window_arrival_time(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Sum each driver's mileage over 5-second windows of arrival (processing) time."""
-    return _mileage_window_job(spark, data_dir, "mileage_windows_arrival", None)
+    return _mileage_window_job(spark, data_dir, "mileage_windows_arrival", None, root)
 
 
 PRODUCT_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("brand", T.StringType()),
