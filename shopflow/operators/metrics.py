@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.periods import CLICK_GRAINS, period
+from shopflow.operators.visits import FLAG_COLUMNS, first_visit_keys, visit_key
 
 GRAIN_FLAGS = {"hour": "is_hour_new", "day": "is_day_new", "month": "is_month_new"}
 
@@ -95,3 +96,46 @@ def tumbling_channel_metric(flagged: DataFrame, size: str = "3 seconds",
         *[c.alias(n) for n, c in m.items()])
     return out.select("channel_id", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), *m.keys())
+
+
+def _rollup_measures(kind: str) -> dict[str, Column]:
+    f = F.col("is_period_new")
+    if kind == "visits":
+        return {"pv": F.sum("rows").cast("bigint"), "uv": F.sum(f).cast("bigint"),
+                "new_count": F.sum(f).cast("bigint"),
+                "old_count": (F.sum("rows") - F.sum(f)).cast("bigint")}
+    return {"pv": F.sum("pv").cast("bigint"), "uv": F.sum(f).cast("bigint"),
+            "new_count": F.sum("is_new").cast("bigint"),
+            "old_count": F.sum(F.when((F.col("is_new") == 0) & (f == 1), 1).otherwise(0)).cast("bigint")}
+
+
+def channel_metrics_from_clicks(clicks: DataFrame, dims: Sequence[str] = (), kind: str = "users",
+                                offset_hours: int = 8) -> DataFrame:
+    """Channel metrics straight from valid clicks, decoding and shuffling them once.
+
+    Clicks are first combined per (user, channel, UTC+8 hour, *dims) -- a
+    map-side partial aggregation keeping the earliest visit key, the ``count``
+    sum and the row count. The first-visit cascade runs on those rows' earliest
+    keys, and the flags attach back to the combined rows by key: a period's
+    first visit is always the earliest click of its combined row. ``kind`` is
+    ``"users"`` (PV = sum of count, new/returning users) or ``"visits"``
+    (PV = clicks, new/repeat visits).
+    """
+    hour = period(F.col("event_time"), CLICK_GRAINS["hour"], offset_hours)
+    combined = (clicks.select("user_id", "channel_id", *dims, "count",
+                              visit_key(F.col("event_time"), F.col("record_id")).alias("k"),
+                              hour.alias("hour"))
+                .groupBy("user_id", "channel_id", "hour", *dims)
+                .agg(F.min("k").alias("k"), F.sum("count").alias("pv"), F.count(F.lit(1)).alias("rows")))
+    hour_first = combined.groupBy("user_id", "channel_id", "hour").agg(F.min("k").alias("k"))
+    flagged = combined.join(first_visit_keys(hour_first, offset_hours), "k", "left").withColumns(
+        {f: F.coalesce(F.col(f), F.lit(0)) for f in FLAG_COLUMNS})
+    # Day and month periods are prefixes of the hour period text.
+    entries = [F.struct(F.lit(g).alias("grain"), F.substring("hour", 1, len(fmt)).alias("period"),
+                        F.col(GRAIN_FLAGS[g]).alias("is_period_new"))
+               for g, fmt in CLICK_GRAINS.items()]
+    expanded = flagged.withColumn("_g", F.explode(F.array(*entries))).select(
+        "*", "_g.grain", "_g.period", "_g.is_period_new").drop("_g")
+    m = _rollup_measures(kind)
+    keys = ["channel_id", *dims, "grain", "period"]
+    return expanded.groupBy(*keys).agg(*[c.alias(n) for n, c in m.items()])

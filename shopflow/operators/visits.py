@@ -71,14 +71,8 @@ def _earliest(df: DataFrame, period_col: str | None, offset_hours: int) -> DataF
     return df.groupBy(*keys).agg(F.min("k").alias("k"))
 
 
-def first_visit_marks(clicks: DataFrame, history: DataFrame | None = None,
-                      offset_hours: int = 8) -> DataFrame:
-    """``record_id`` plus the four flags, for visits that have at least one flag set.
-
-    ``history`` (``user_id, channel_id, last_visited_time``) seeds earlier runs:
-    a pair found there is not new, and its previous visit time starts at the
-    stored time.
-    """
+def hour_minimums(clicks: DataFrame, history: DataFrame | None = None, offset_hours: int = 8) -> DataFrame:
+    """Earliest visit key per (user, channel, UTC+8 hour), history seeds included."""
     base = clicks.select(*_PAIR, "event_time", "record_id")
     if history is not None:
         seeds = history.select(*_PAIR, F.col("last_visited_time").alias("event_time"),
@@ -86,7 +80,15 @@ def first_visit_marks(clicks: DataFrame, history: DataFrame | None = None,
         base = base.unionByName(seeds)
     base = base.select(*_PAIR, visit_key(F.col("event_time"), F.col("record_id")).alias("k"),
                        period(F.col("event_time"), CLICK_GRAINS["hour"], offset_hours).alias("hour"))
-    hour_first = base.groupBy(*_PAIR, "hour").agg(F.min("k").alias("k"))
+    return base.groupBy(*_PAIR, "hour").agg(F.min("k").alias("k"))
+
+
+def first_visit_keys(hour_first: DataFrame, offset_hours: int = 8) -> DataFrame:
+    """Flags per visit key, from the earliest key per (user, channel, hour).
+
+    Returns ``k`` plus the four flags for every key that has at least one set;
+    history seeds are left out.
+    """
     day_first = _earliest(hour_first, "day", offset_hours)
     month_first = _earliest(day_first, "month", offset_hours)
     pair_first = _earliest(month_first, None, offset_hours)
@@ -99,11 +101,22 @@ def first_visit_marks(clicks: DataFrame, history: DataFrame | None = None,
              .unionByName(marks(month_first, "is_month_new"))
              .unionByName(marks(pair_first, "is_new")))
     flags = union.groupBy("k").agg(*[F.max(f).alias(f) for f in FLAG_COLUMNS])
-    record_id = key_record_id("k")
     # The first visit of a pair is also the first of its hour, day and month.
-    return flags.select(record_id.alias("record_id"), F.col("is_new"),
+    return flags.select("k", F.col("is_new"),
                         *[F.greatest(F.col(f), F.col("is_new")).alias(f) for f in FLAG_COLUMNS[1:]]
-                        ).where(F.col("record_id") != F.lit(SEED_RECORD_ID))
+                        ).where(key_record_id("k") != F.lit(SEED_RECORD_ID))
+
+
+def first_visit_marks(clicks: DataFrame, history: DataFrame | None = None,
+                      offset_hours: int = 8) -> DataFrame:
+    """``record_id`` plus the four flags, for visits that have at least one flag set.
+
+    ``history`` (``user_id, channel_id, last_visited_time``) seeds earlier runs:
+    a pair found there is not new, and its previous visit time starts at the
+    stored time.
+    """
+    keys = first_visit_keys(hour_minimums(clicks, history, offset_hours), offset_hours)
+    return keys.select(key_record_id("k").alias("record_id"), *FLAG_COLUMNS)
 
 
 def visit_flags(clicks: DataFrame, history: DataFrame | None = None,

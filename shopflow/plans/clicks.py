@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.clicks import click_rejects, decode_clicks, valid_clicks, widen_clicks
 from shopflow.operators.metrics import (
-    channel_hot as _channel_hot, channel_metric, expand_click_grains as _expand,
-    top_channels, tumbling_channel_metric, user_measures, visit_measures,
+    channel_hot as _channel_hot, channel_metric, channel_metrics_from_clicks, expand_click_grains as _expand,
+    top_channels, tumbling_channel_metric,
 )
 from shopflow.operators.tables import accumulate_counters, read_batches, write_batch
 from shopflow.operators.visits import (
@@ -75,26 +75,30 @@ def expand_click_grains(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_period_new")
 
 
+def channel_metrics(spark: SparkSession, data_dir: str, dims: tuple[str, ...] = (), kind: str = "users",
+                    address_parts: tuple[str, ...] = ("country", "city")) -> DataFrame:
+    """PV, UV, new and returning counts per channel, ``dims``, grain and period."""
+    return channel_metrics_from_clicks(widen_clicks(clicks(spark, data_dir), address_parts), dims, kind)
+
+
 def channel_pv_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and unique visitors per channel by hour, day and month."""
-    return channel_metric(flagged_clicks(spark, data_dir)).select(
-        "channel_id", "grain", "period", "pv", "uv")
+    return channel_metrics(spark, data_dir).select("channel_id", "grain", "period", "pv", "uv")
 
 
 def channel_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and returning users per channel by hour, day and month."""
-    return channel_metric(flagged_clicks(spark, data_dir)).select(
-        "channel_id", "grain", "period", "new_count", "old_count")
+    return channel_metrics(spark, data_dir).select("channel_id", "grain", "period", "new_count", "old_count")
 
 
 def channel_freshness_by_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and repeat visits (not users) per channel by hour, day and month."""
-    return channel_metric(flagged_clicks(spark, data_dir), measures=visit_measures).select(
+    return channel_metrics(spark, data_dir, kind="visits").select(
         "channel_id", "grain", "period", "new_count", "old_count")
 
 
 def _by_dim(spark: SparkSession, data_dir: str, dim: str) -> DataFrame:
-    out = channel_metric(flagged_clicks(spark, data_dir), dims=[dim])
+    out = channel_metrics(spark, data_dir, (dim,))
     return out.select("channel_id", dim, "grain", "period", "pv", "uv", "new_count", "old_count")
 
 
@@ -120,8 +124,7 @@ def channel_source_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_area_by_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits by three-part address (country, province, city), new versus repeat visits."""
-    flagged = flagged_clicks(spark, data_dir, address_parts=("country", "province", "city"))
-    out = channel_metric(flagged, dims=["address"], measures=visit_measures)
+    out = channel_metrics(spark, data_dir, ("address",), "visits", ("country", "province", "city"))
     return out.select("channel_id", "address", "grain", "period", "pv", "uv", "new_count",
                       "old_count")
 
@@ -150,6 +153,7 @@ def channel_counters_accumulate(spark: SparkSession, data_dir: str) -> DataFrame
     """
     flagged = flagged_clicks(spark, data_dir)
     keys, measures = ["channel_id", "grain", "period"], ["pv", "uv"]
+    # Flags come from all clicks; each run's deltas are the metric over its own clicks.
     stored = channel_metric(flagged.where(F.col("event_time") < _cut())).select(*keys, *measures)
     deltas = channel_metric(flagged.where(F.col("event_time") >= _cut())).select(*keys, *measures)
     root = work_path(spark, "channel_pv_uv_batches")

@@ -2,8 +2,9 @@
 
 On a stream, "is this visit new?" is answered per (user, channel) with one
 timestamp of state: the greatest event time seen so far. The state lives in
-the checkpoint, never expires (a pair seen once is never new again), and a
-micro-batch's rows of one pair are processed in arrival (``record_id``) order.
+the checkpoint, grouped by user, never expires (a pair seen once is never new
+again), and a micro-batch's rows of one pair are processed in arrival
+(``record_id``) order.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopflow.operators.clicks import decode_clicks, valid_clicks, widen_clicks
-from shopflow.operators.metrics import channel_hot, channel_metric
+from shopflow.operators.metrics import channel_metric
 from shopflow.operators.tables import accumulate_counters, write_batch
 from shopflow.operators.visits import FLAG_COLUMNS, user_visit_history
 from shopflow.session import ship_code, work_path
@@ -26,7 +27,11 @@ from shopflow.sources.tables import stream_table
 from shopflow.streaming.runner import run_available
 
 _OFFSET_MS = 8 * 3_600_000
-_STATE = T.StructType([T.StructField("last_event_ms", T.LongType())])
+# Per user: the channels seen so far and, for each, the greatest event time (ms).
+_STATE = T.StructType([T.StructField("channels", T.ArrayType(T.LongType())),
+                       T.StructField("last_ms", T.ArrayType(T.LongType()))])
+# Wider than any epoch-ms value, so per-channel offsets keep segments apart.
+_SEGMENT = 10**15
 
 
 def _periods(ms: np.ndarray) -> list[np.ndarray]:
@@ -37,25 +42,43 @@ def _periods(ms: np.ndarray) -> list[np.ndarray]:
     return [hours, days, months]
 
 
-def _flag_pair(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(chunks), ignore_index=True).sort_values("record_id", kind="stable")
+def _flag_user(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Flag one user's clicks of a micro-batch, channel by channel, in arrival order."""
+    pdf = pd.concat(list(chunks), ignore_index=True)
+    order = np.lexsort((pdf["record_id"].to_numpy(), pdf["channel_id"].to_numpy()))
+    pdf = pdf.iloc[order].reset_index(drop=True)
+    channel = pdf["channel_id"].to_numpy(dtype=np.int64)
     ms = pdf["_event_ms"].to_numpy(dtype=np.int64)
-    seen = state.get[0] if state.exists else None
-    running = np.maximum.accumulate(ms)
-    prev = np.empty(len(ms), dtype=np.int64)
-    has_prev = np.ones(len(ms), dtype=bool)
+    seen: dict[int, int] = {}
+    if state.exists:
+        channels, last = state.get
+        seen = dict(zip((int(c) for c in channels), (int(t) for t in last)))
+    starts = np.r_[True, channel[1:] != channel[:-1]]
+    segment = np.cumsum(starts) - 1
+    # Running maximum inside each channel segment, via a per-segment offset.
+    running = np.maximum.accumulate(ms - ms.min() + segment * _SEGMENT) - segment * _SEGMENT + ms.min()
+    prev = np.empty_like(ms)
     prev[1:] = running[:-1]
-    if seen is None:
-        has_prev[0] = False
-        prev[0] = ms[0]
-    else:
-        prev[0] = seen
-        prev = np.maximum(prev, seen)
-    now_periods, prev_periods = _periods(ms), _periods(prev)
+    has_prev = ~starts.copy()
+    first_rows = np.flatnonzero(starts)
+    for row in first_rows:
+        stored = seen.get(int(channel[row]))
+        if stored is not None:
+            prev[row], has_prev[row] = stored, True
+    for row in first_rows:
+        stored = seen.get(int(channel[row]))
+        if stored is not None:
+            end = len(ms) if row == first_rows[-1] else first_rows[np.searchsorted(first_rows, row) + 1]
+            prev[row:end] = np.maximum(prev[row:end], stored)
+    prev = np.where(has_prev, prev, ms)
     pdf["is_new"] = (~has_prev).astype(np.int32)
-    for name, cur, before in zip(FLAG_COLUMNS[1:], now_periods, prev_periods):
+    for name, cur, before in zip(FLAG_COLUMNS[1:], _periods(ms), _periods(prev)):
         pdf[name] = ((~has_prev) | (cur > before)).astype(np.int32)
-    state.update((int(running[-1] if seen is None else max(running[-1], seen)),))
+    ends = np.r_[first_rows[1:], len(ms)] - 1
+    for row, last_row in zip(first_rows, ends):
+        c = int(channel[row])
+        seen[c] = max(seen.get(c, int(running[last_row])), int(running[last_row]))
+    state.update((list(seen.keys()), list(seen.values())))
     yield pdf
 
 
@@ -64,15 +87,17 @@ def flag_stream(clicks: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     A grain flag is 1 when the visit's UTC+8 period is later than the period of
     the greatest event time its pair had before, so a late visit never raises a
-    flag for a period already passed.
+    flag for a period already passed. State is keyed by user and holds one
+    timestamp per channel the user has visited; keying by user rather than by
+    pair keeps the number of per-key calls per micro-batch low.
     """
     ship_code(clicks.sparkSession)
     cols = ["record_id", "user_id", "channel_id", *carry]
     inp = clicks.select(*cols, F.unix_millis("event_time").alias("_event_ms"))
     fields = [f for f in inp.schema.fields]
     out_schema = T.StructType(fields + [T.StructField(f, T.IntegerType()) for f in FLAG_COLUMNS])
-    flagged = inp.groupBy("user_id", "channel_id").applyInPandasWithState(
-        _flag_pair, out_schema, _STATE, "append", GroupStateTimeout.NoTimeout)
+    flagged = inp.groupBy("user_id").applyInPandasWithState(
+        _flag_user, out_schema, _STATE, "append", GroupStateTimeout.NoTimeout)
     return flagged.select(*cols, F.timestamp_millis("_event_ms").alias("event_time"), *FLAG_COLUMNS)
 
 
@@ -100,20 +125,37 @@ USER_MEASURES = ["pv", "uv", "new_count", "old_count"]
 _DIM_TABLES = {"address": "channel_area", "network": "channel_network", "browser_type": "channel_browser"}
 
 
+def click_metric_deltas(batch: DataFrame) -> DataFrame:
+    """All channel metric deltas of one micro-batch in one aggregation.
+
+    ``dimension`` is ``all`` (per channel only), ``address``, ``network`` or
+    ``browser_type`` and ``dim_value`` the split value; each flagged click is
+    expanded once per dimension and grain inside one stage.
+    """
+    entries = [F.struct(F.lit(d).alias("dimension"),
+                        (F.lit(None).cast("string") if d == "all" else F.col(d)).alias("dim_value"))
+               for d in ("all", *_DIM_TABLES)]
+    by_dim = batch.withColumn("_d", F.explode(F.array(*entries))).select("*", "_d.dimension", "_d.dim_value")
+    return channel_metric(by_dim.drop("_d"), ["dimension", "dim_value"])
+
+
 def write_click_metric_deltas(batch: DataFrame, tables: str, batch_id: int) -> None:
     """Write one micro-batch's metric deltas, one folder per table and batch id."""
     batch.persist()
     try:
-        write_batch(channel_hot(batch), f"{tables}/channel_hot", batch_id)
-        both = channel_metric(batch).select(*METRIC_KEYS, *USER_MEASURES)
-        both.persist()
-        write_batch(both.select(*METRIC_KEYS, "pv", "uv"), f"{tables}/channel_pv_uv", batch_id)
-        write_batch(both.select(*METRIC_KEYS, "new_count", "old_count"), f"{tables}/channel_freshness", batch_id)
-        both.unpersist()
+        deltas = click_metric_deltas(batch).persist()
+        overall = deltas.where(F.col("dimension") == "all")
+        write_batch(overall.select(*METRIC_KEYS, "pv", "uv"), f"{tables}/channel_pv_uv", batch_id)
+        write_batch(overall.select(*METRIC_KEYS, "new_count", "old_count"), f"{tables}/channel_freshness",
+                    batch_id)
+        write_batch(overall.where(F.col("grain") == "month").groupBy("channel_id")
+                    .agg(F.sum("pv").cast("bigint").alias("visited")), f"{tables}/channel_hot", batch_id)
         for dim, table in _DIM_TABLES.items():
-            write_batch(channel_metric(batch, [dim]), f"{tables}/{table}", batch_id)
-        history = user_visit_history(batch)
-        write_batch(history, f"{tables}/user_visit_history", batch_id)
+            write_batch(deltas.where(F.col("dimension") == dim).select(
+                "channel_id", F.col("dim_value").alias(dim), "grain", "period", *USER_MEASURES),
+                f"{tables}/{table}", batch_id)
+        deltas.unpersist()
+        write_batch(user_visit_history(batch), f"{tables}/user_visit_history", batch_id)
     finally:
         batch.unpersist()
 
