@@ -2,10 +2,9 @@
 
 Config changes over time. A record is judged by the update *in force at its
 event time*: the greatest effective time not after it, ties broken by the
-later update. Instead of a running window over records and updates together
-(which would put every record of a hot key in one task), each update becomes a
-validity interval ``[effective_at, next effective_at)`` built over the small
-update table, and records join their interval on key and time range.
+later update. :func:`asof_lookup` interleaves records and updates per key and
+time bucket, so the lookup needs neither a window over a whole key nor a
+comparison of every record with every update of its key.
 """
 
 from __future__ import annotations
@@ -48,32 +47,53 @@ def flag_filter(records: DataFrame, updates: DataFrame, record_key: str = "uid",
     return kept.withColumn("result", F.concat(F.col(record_key), F.lit(PROCESSED_SUFFIX)))
 
 
-def validity_intervals(updates: DataFrame, key: str, time_col: str, order: Sequence[str],
-                       values: Sequence[str]) -> DataFrame:
-    """Each update with ``_valid_to``, the effective time of the next update of its key.
-
-    Windows here run over the update table only, which is small next to the
-    records it is applied to.
-    """
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order])
-    return updates.select(key, F.col(time_col).alias("_valid_from"),
-                          F.lead(time_col).over(w).alias("_valid_to"), *values)
+DEFAULT_BUCKET_MS = 86_400_000
 
 
 def asof_lookup(records: DataFrame, updates: DataFrame, record_key: str, record_time: str,
-                update_key: str, update_time: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+                update_key: str, update_time: str, order: Sequence[str], values: Sequence[str],
+                bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Attach ``values`` of the update in force for each record's key at its time; null before any.
 
     ``order`` sorts one key's updates (first the effective time, then
     tie-breakers); an update at the record's very instant counts. Records are
     neither dropped nor repeated.
+
+    Records and updates are interleaved per (key, time bucket), and a running
+    "last update" inside the bucket answers most records; a record whose bucket
+    holds no earlier update takes the last update of the key's earlier buckets,
+    found by a window over one summary row per (key, bucket). No window ever
+    holds more than one bucket of one key, so neither a hot key among records
+    nor one among updates lands whole in a single task, and no record is ever
+    compared with all updates of its key.
     """
-    intervals = validity_intervals(updates, update_key, update_time, order, values)
-    cond = ((F.col(f"r.{record_key}") == F.col(f"u.{update_key}"))
-            & (F.col(f"r.{record_time}") >= F.col("u._valid_from"))
-            & (F.col("u._valid_to").isNull() | (F.col(f"r.{record_time}") < F.col("u._valid_to"))))
-    joined = records.alias("r").join(intervals.alias("u"), cond, "left")
-    return joined.select("r.*", *[F.col(f"u.{v}").alias(v) for v in values])
+    tiebreak = [c for c in order if c != update_time]
+    value = F.struct(*[F.col(v) for v in values])
+    bucket = F.floor(F.unix_millis(F.col("_t")) / F.lit(bucket_ms))
+    rec_cols = records.columns
+    recs = records.select(*[F.col(c) for c in rec_cols], F.col(record_key).alias("_key"),
+                          F.col(record_time).alias("_t"), F.lit(1).alias("_kind"),
+                          *[F.lit(None).cast(updates.schema[c].dataType).alias(f"_o_{c}") for c in tiebreak],
+                          F.lit(None).cast(updates.select(value.alias("v")).schema["v"].dataType).alias("_v"))
+    upds = updates.select(*[F.lit(None).cast(records.schema[c].dataType).alias(c) for c in rec_cols],
+                          F.col(update_key).alias("_key"), F.col(update_time).alias("_t"), F.lit(0).alias("_kind"),
+                          *[F.col(c).alias(f"_o_{c}") for c in tiebreak], value.alias("_v"))
+    both = recs.unionByName(upds).where(F.col("_key").isNotNull() | (F.col("_kind") == 1)).withColumn("_b", bucket)
+    ordering = [F.col("_t"), F.col("_kind"), *[F.col(f"_o_{c}") for c in tiebreak]]
+    inside = Window.partitionBy("_key", "_b").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
+    running = both.withColumn("_in", F.last("_v", ignorenulls=True).over(inside))
+
+    # One summary row per (key, bucket): the bucket's last update, if any; then
+    # each bucket carries the last update of the key's earlier buckets.
+    is_update = F.col("_kind") == 0
+    last_in_bucket = F.max_by(F.when(is_update, F.col("_v")), F.when(is_update, F.struct(*ordering)))
+    summary = both.groupBy("_key", "_b").agg(last_in_bucket.alias("_last"))
+    earlier = Window.partitionBy("_key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select("_key", "_b", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+
+    looked = running.where(F.col("_kind") == 1).join(carried, ["_key", "_b"], "left")
+    found = F.coalesce(F.col("_in"), F.col("_carry"))
+    return looked.select(*[F.col(c) for c in rec_cols], *[found[v].alias(v) for v in values])
 
 
 def flag_filter_asof(records: DataFrame, updates: DataFrame, record_key: str = "uid",

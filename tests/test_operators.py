@@ -185,3 +185,17 @@ def test_ad_time_formats_and_aliases(spark):
     assert A.ad_rejects(raw).count() == 3
     wide = A.widen_ad_log(A.normalize_ad_log(raw)).collect()
     assert [w.year_month_day for w in wide] == ["2020-04-12", "2020-04-12", None]
+
+
+def test_asof_carries_updates_across_buckets_past_later_records(spark):
+    from shopflow.operators.rules import asof_lookup
+
+    # Bucket 1 ends with a record after its update; bucket 2 holds only a record.
+    records = spark.createDataFrame([("k", 10), ("k", 90), ("k", 180), ("k", 250), ("j", 5)],
+                                    "key string, ms bigint").select("key", F.timestamp_millis("ms").alias("t"))
+    updates = spark.createDataFrame([("k", 1, 20, "a"), ("k", 2, 20, "b"), ("k", 3, 150, "c")],
+                                    "key string, id bigint, ms bigint, v string").select(
+        "key", "id", F.timestamp_millis("ms").alias("at"), "v")
+    got = sorted((r.key, r.t, r.v) for r in asof_lookup(records, updates, "key", "t", "key", "at",
+                                                        ["at", "id"], ["v"], bucket_ms=100).collect())
+    assert [g[2] for g in got] == [None, None, "b", "c", "c"]
