@@ -53,3 +53,19 @@ def changelog_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = O.order_totals(O.widen_orders(O.decode_orders(orders)), ["pay_method"])
     totals.write.parquet(f"{root}/analysis_payment")
     return spark.read.parquet(f"{root}/analysis_payment")
+
+
+def binlog_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From decoded binlog entries to payment-method totals, through the published messages.
+
+    The binlog is turned into change messages exactly as they are published,
+    the messages are decoded again as a consumer would, and the replicated
+    orders table is totalled by payment method, day, month and year.
+    """
+    changes = K.binlog_to_changes(read_table(spark, data_dir, "binlog_entries"))
+    root = work_path(spark, "binlog_orders")
+    K.changes_to_messages(changes).write.text(f"{root}/messages")
+    decoded = K.accepted_changes(K.decode_changes(spark.read.text(f"{root}/messages")))
+    stored = write_partitioned(K.apply_operations(K.cell_operations(decoded)), f"{root}/replica", ["table_name"])
+    orders = stored.where(F.col("table_name") == "mysql.shop.orders").select("row_key", "cells")
+    return O.order_totals(O.widen_orders(O.decode_orders(orders)), ["pay_method"])

@@ -171,3 +171,28 @@ WHERE entry_type = 'ROWDATA'
 """
 
 CDC_REPLICA_SYNC_JOB_SQL = _REPLICA_FROM_CHANGES + "SELECT table_name, row_key, cells FROM replica"
+
+# The same chain fed from the binlog: one change per changed row, as published.
+_BINLOG_ACCEPTED = r"""
+changes AS (
+  SELECT log_file_name, log_file_offset, 'mysql.' || db_name || '.' || table_name AS target_table,
+         event_type, execute_time,
+         [{'column_name': c.name, 'column_value': c.value, 'is_valid': c.updated}
+          FOR c IN CASE WHEN event_type = 'DELETE' THEN r.row.before ELSE r.row.after END] AS columns
+  FROM binlog_entries b, LATERAL (SELECT unnest(b.rows) AS row) r
+  WHERE entry_type = 'ROWDATA'
+), accepted AS (
+  SELECT log_file_name, log_file_offset, target_table, event_type, execute_time,
+         columns[1].column_value AS row_key, columns
+  FROM changes
+  WHERE event_type IN ('INSERT', 'UPDATE', 'DELETE') AND len(columns) > 0
+)
+"""
+
+BINLOG_ORDER_TOTALS_SQL = ("WITH " + _BINLOG_ACCEPTED + _CELL_OPS + _REPLICA_FROM_CHANGES.split(_CELL_OPS, 1)[1]
+                           + ", replica_rows AS (SELECT row_key, cells FROM replica WHERE table_name = 'mysql.shop.orders'),\n"
+                           + _WIDE_ORDERS + r"""
+SELECT pay_method, grain, period, CAST(sum(pay_amount) AS DECIMAL(28,2)) AS pay_amount,
+       CAST(count(*) AS BIGINT) AS order_count
+FROM grains GROUP BY pay_method, grain, period
+""")
