@@ -70,6 +70,6 @@ def evaluate_once(df, *cols: Column):
 
     The values pass through a one-element ``inline``, so a later filter on them
     stays above it instead of being pushed down and re-evaluating the parse
-    once per reference.
+    once per use.
     """
     return df.select(F.inline(F.array(F.struct(*cols))))

@@ -1,6 +1,6 @@
 """Config-driven rules: key=flag updates, the latest flag per key, and as-of lookups.
 
-Config changes over time. A record is judged by the update *in force at its
+Config changes over time. A record is decided by the update *in force at its
 event time*: the greatest effective time not after it, ties broken by the
 later update. :func:`asof_lookup` interleaves records and updates per key and
 time bucket, so the lookup needs neither a window over a whole key nor a

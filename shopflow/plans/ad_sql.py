@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ad jobs over the raw ``ad_log`` and ``ad_user_history``.
+"""Cross-check SQL (DuckDB dialect) for the ad jobs over the raw ``ad_log`` and ``ad_user_history``.
 
 Reach is stated as exact distinct counts, which the sketches must equal while
 a group holds at most 16,384 distinct ids.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the click jobs, over the raw ``click_log`` table.
+"""Cross-check SQL (DuckDB dialect) for the click jobs, over the raw ``click_log`` table.
 
 These state each result a second, independent way -- window ``lag`` for flags
 and ``count(DISTINCT ...)`` for unique visitors -- and the tests compare the

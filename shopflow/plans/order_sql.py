@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order and change-capture jobs, over the raw tables."""
+"""Cross-check SQL (DuckDB dialect) for the order and change-capture jobs, over the raw tables."""
 
 # Decoded, widened orders of a replica relation named ``replica_rows(row_key, cells)``.
 _WIDE_ORDERS = r"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for page-visit, config-flag and telemetry jobs.
+"""Cross-check SQL (DuckDB dialect) for page-visit, config-flag and telemetry jobs.
 
 Running counts and previous readings are stated by brute force (correlated
 counts, plain ``lag``), independent of the bucketed Spark plans.

@@ -34,7 +34,7 @@ def page_uv_running_job(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def filter_visit_batch(batch: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge one micro-batch against the config as it stands now (re-read every batch)."""
+    """Check one micro-batch against the config as it stands now (re-read every batch)."""
     updates = R.decode_flag_updates(read_table(spark, data_dir, "flag_log"))
     return R.flag_filter_asof(batch, updates, "uid", "event_time").select(
         "uid", "page_id", "event_time", "result")
