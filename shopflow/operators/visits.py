@@ -126,6 +126,9 @@ def visit_flags(clicks: DataFrame, history: DataFrame | None = None,
     ``clicks`` needs unique ``record_id`` plus ``user_id, channel_id, event_time``.
     Pass ``history`` to continue from an earlier run (see :func:`user_visit_history`).
     """
+    # One shuffle on record_id serves both the join and the cascade, so the
+    # clicks upstream (a JSON decode) are computed once.
+    clicks = clicks.repartition(F.col("record_id"))
     marks = first_visit_marks(clicks, history, offset_hours)
     flagged = clicks.join(marks, "record_id", "left")
     return flagged.withColumns({f: F.coalesce(F.col(f), F.lit(0)).cast("int") for f in FLAG_COLUMNS})
