@@ -63,9 +63,25 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[
     return path
 
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """All batches written under ``root`` (``batch_id`` becomes a column)."""
-    return spark.read.parquet(root)
+def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
+    """All batches written under ``root``, with ``batch_id`` as a column.
+
+    With ``schema`` (the written columns) the read needs no inference, so a
+    folder whose batches were all empty -- or that no batch reached yet --
+    reads as an empty table instead of failing.
+    """
+    from pyspark.sql import types as T
+
+    if schema is None:
+        return spark.read.parquet(root)
+    full = T.StructType([f for f in schema.fields if f.name != "batch_id"]
+                        + [T.StructField("batch_id", T.IntegerType())])
+    try:
+        return spark.read.schema(full).parquet(root)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], full)
+        raise
 
 
 def latest_value_table(updates: DataFrame, keys: Sequence[str], value: str,

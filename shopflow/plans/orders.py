@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow.operators import orders as O
 from shopflow.operators.tables import scan_keyed_table
 from shopflow.session import work_path
-from shopflow.sources.tables import read_table
+from shopflow.sources.tables import read_table, write_partitioned
 
 
 def wide_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,19 +50,23 @@ def order_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.order_totals(wide_orders(spark, data_dir))
 
 
-def write_order_analysis(totals: DataFrame, root: str) -> dict[str, str]:
-    """Write ``dimension`` rows to one table per dimension (``analysis_payment``, ``analysis_merchant``)."""
+def write_order_analysis(totals: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Write ``dimension`` rows to one table per dimension (``analysis_payment``, ``analysis_merchant``).
+
+    The totals are written once, partitioned by dimension; each dimension's
+    table is then copied out of its partition. Tables are read back with the
+    written schema, so empty input gives empty tables.
+    """
     from pyspark.sql import functions as F
 
     tables = {"pay_method": "analysis_payment", "merchant_id": "analysis_merchant"}
-    totals.write.mode("overwrite").partitionBy("dimension").parquet(f"{root}/analysis")
+    stored = write_partitioned(totals, f"{root}/analysis", ["dimension"])
     spark = totals.sparkSession
     out = {}
     for dim, table in tables.items():
-        path = f"{root}/{table}"
-        (spark.read.parquet(f"{root}/analysis").where(F.col("dimension") == dim)
-         .drop("dimension").write.mode("overwrite").parquet(path))
-        out[dim] = path
+        part = stored.where(F.col("dimension") == dim).drop("dimension")
+        part.write.parquet(f"{root}/{table}")
+        out[dim] = spark.read.schema(part.schema).parquet(f"{root}/{table}")
     return out
 
 
@@ -71,9 +75,7 @@ def order_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     totals = O.order_totals_by_dimension(wide_orders(spark, data_dir), ["pay_method", "merchant_id"])
-    root = work_path(spark, "order_totals")
-    paths = write_order_analysis(totals, root)
-    parts = [spark.read.parquet(p).select(F.lit(dim).alias("dimension"), "*")
-             for dim, p in paths.items()]
+    tables = write_order_analysis(totals, work_path(spark, "order_totals"))
+    parts = [df.select(F.lit(dim).alias("dimension"), "*") for dim, df in tables.items()]
     return parts[0].unionByName(parts[1]).select(
         "dimension", "dim_value", "grain", "period", "pay_amount", "order_count")

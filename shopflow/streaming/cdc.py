@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import cdc as K
-from shopflow.operators.tables import write_batch
+from shopflow.operators.tables import read_batches, write_batch
 from shopflow.session import work_path
 from shopflow.sources.tables import stream_table, write_partitioned
 from shopflow.streaming.runner import run_available
@@ -32,7 +32,12 @@ def write_change_batch(batch: DataFrame, root: str, batch_id: int) -> None:
 
 def compact_replicas(spark: SparkSession, root: str) -> DataFrame:
     """Fold the whole operation log into replica rows and store them partitioned by table."""
-    ops = spark.read.parquet(f"{root}/cell_ops").drop("batch_id")
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(n, T.LongType() if n == "log_file_offset" else T.StringType())
+                           for n in ["op", "table_name", "row_key", "column_name", "column_value",
+                                     "log_file_name", "log_file_offset"]])
+    ops = read_batches(spark, f"{root}/cell_ops", schema).drop("batch_id")
     replica = K.apply_operations(ops)
     return write_partitioned(replica, work_path(spark, "replicas"), ["table_name"])
 

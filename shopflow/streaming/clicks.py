@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopflow.operators.clicks import decode_clicks, valid_clicks, widen_clicks
 from shopflow.operators.metrics import channel_metric
-from shopflow.operators.tables import accumulate_counters, write_batch
+from shopflow.operators.tables import accumulate_counters, read_batches, write_batch
 from shopflow.operators.visits import FLAG_COLUMNS, user_visit_history
 from shopflow.session import ship_code, work_path
 from shopflow.sources.tables import stream_table
@@ -101,22 +101,13 @@ def flag_stream(clicks: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return flagged.select(*cols, F.timestamp_millis("_event_ms").alias("event_time"), *FLAG_COLUMNS)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def visit_flags_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream ``click_log`` and flag new visits in arrival order; returns every flagged click."""
     root = root or work_path(spark, "visit_flags_stream")
     flagged = flag_stream(valid_clicks(decode_clicks(stream_table(spark, data_dir, "click_log"))))
     run_available(flagged, f"{root}/checkpoint",
                   handler=lambda batch, batch_id: write_batch(batch, f"{root}/flags", batch_id))
-    return _read_or_empty(spark, f"{root}/flags", flagged.schema).select(
+    return read_batches(spark, f"{root}/flags", flagged.schema).select(
         "record_id", "user_id", "channel_id", "event_time", *FLAG_COLUMNS)
 
 
@@ -160,10 +151,16 @@ def write_click_metric_deltas(batch: DataFrame, tables: str, batch_id: int) -> N
         batch.unpersist()
 
 
+def _metric_schema(measures: list[str]) -> T.StructType:
+    keys = [T.StructField("channel_id", T.LongType()), T.StructField("grain", T.StringType()),
+            T.StructField("period", T.StringType())]
+    return T.StructType(keys + [T.StructField(m, T.LongType()) for m in measures])
+
+
 def click_metric_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Running totals of the channel metrics: the sum over all written batch deltas."""
-    pv_uv = spark.read.parquet(f"{tables}/channel_pv_uv")
-    fresh = spark.read.parquet(f"{tables}/channel_freshness")
+    pv_uv = read_batches(spark, f"{tables}/channel_pv_uv", _metric_schema(["pv", "uv"]))
+    fresh = read_batches(spark, f"{tables}/channel_freshness", _metric_schema(["new_count", "old_count"]))
     deltas = pv_uv.join(fresh, [*METRIC_KEYS, "batch_id"], "full_outer").fillna(0, USER_MEASURES)
     return accumulate_counters(None, deltas, METRIC_KEYS, USER_MEASURES)
 
@@ -212,4 +209,4 @@ def late_window_counts(spark: SparkSession, data_dir: str, batches: int = 4, roo
                         F.col("w.end").alias("window_end"), "pv", "clicks")
     run_available(out, f"{root}/checkpoint",
                   handler=lambda batch, batch_id: write_batch(batch, f"{root}/counts", batch_id))
-    return _read_or_empty(spark, f"{root}/counts", out.schema).select(*out.columns)
+    return read_batches(spark, f"{root}/counts", out.schema).select(*out.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import pages as P
 from shopflow.operators import rules as R
-from shopflow.operators.tables import latest_value_table, write_batch
+from shopflow.operators.tables import latest_value_table, read_batches, write_batch
 from shopflow.session import work_path
 from shopflow.sources.tables import read_table, stream_table
 from shopflow.streaming.runner import run_available
@@ -27,9 +27,10 @@ def page_uv_running_job(spark: SparkSession, data_dir: str, root: str | None = N
     """Stream page visits and keep the latest running UV per (date, page) in a latest-value store."""
     root = root or work_path(spark, "page_uv")
     visits = P.decode_page_visits(stream_table(spark, data_dir, "page_visit_log"))
-    run_available(page_uv_stream(visits), f"{root}/checkpoint", output_mode="update",
+    counts = page_uv_stream(visits)
+    run_available(counts, f"{root}/checkpoint", output_mode="update",
                   handler=lambda batch, batch_id: write_batch(batch, f"{root}/uv_updates", batch_id))
-    updates = spark.read.parquet(f"{root}/uv_updates")
+    updates = read_batches(spark, f"{root}/uv_updates", counts.schema)
     return latest_value_table(updates, ["date", "page_id"], "uv", ["batch_id"]).select("date", "page_id", "uv")
 
 
@@ -52,4 +53,5 @@ def flag_filter_job(spark: SparkSession, data_dir: str, root: str | None = None)
     run_available(visits, f"{root}/checkpoint",
                   handler=lambda batch, batch_id: write_batch(
                       filter_visit_batch(batch, spark, data_dir), f"{root}/passed", batch_id))
-    return spark.read.parquet(f"{root}/passed").select("uid", "page_id", "event_time", "result")
+    schema = visits.select("uid", "page_id", "event_time", F.lit("").alias("result")).schema
+    return read_batches(spark, f"{root}/passed", schema).select("uid", "page_id", "event_time", "result")

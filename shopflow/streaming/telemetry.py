@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopflow.operators import telemetry as TM
-from shopflow.operators.tables import write_batch
+from shopflow.operators.tables import read_batches, write_batch
 from shopflow.session import ship_code, work_path
 from shopflow.sources.tables import read_table, stream_table
 from shopflow.streaming.runner import run_available
@@ -56,6 +56,11 @@ def speed_stream(readings: DataFrame) -> DataFrame:
                        F.timestamp_millis("_event_ms").alias("event_time"), "speed")
 
 
+ALERT_SCHEMA = T.StructType([T.StructField("driver_id", T.StringType()), T.StructField("event_time", T.TimestampType()),
+                             T.StructField("city_code", T.StringType()), T.StructField("speed", T.DoubleType()),
+                             T.StructField("speed_limit", T.DoubleType())])
+
+
 def alerts_for_batch(batch: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the limits in force (re-read every batch) and keep readings above them."""
     limits = TM.decode_speed_limits(read_table(spark, data_dir, "speed_limit_log"))
@@ -77,8 +82,8 @@ def overspeed_alert_job(spark: SparkSession, data_dir: str, root: str | None = N
     run_available(speed_stream(readings), f"{root}/checkpoint",
                   handler=lambda batch, batch_id: write_batch(
                       alerts_for_batch(batch, spark, data_dir), f"{root}/alerts", batch_id))
-    return spark.read.parquet(f"{root}/alerts").select("driver_id", "event_time", "city_code", "speed",
-                                                       "speed_limit")
+    return read_batches(spark, f"{root}/alerts", ALERT_SCHEMA).select(
+        "driver_id", "event_time", "city_code", "speed", "speed_limit")
 
 
 def _mileage_window_job(spark: SparkSession, data_dir: str, name: str, time_col: str | None,
@@ -91,7 +96,7 @@ def _mileage_window_job(spark: SparkSession, data_dir: str, name: str, time_col:
     windows = TM.mileage_windows(lines, "5 seconds", time_col)
     run_available(windows, f"{root}/checkpoint", output_mode="update",
                   handler=lambda batch, batch_id: write_batch(batch, f"{root}/windows", batch_id))
-    updates = spark.read.parquet(f"{root}/windows")
+    updates = read_batches(spark, f"{root}/windows", windows.schema)
     latest = updates.groupBy("driver_id", "window_start").agg(
         F.max_by(F.struct("window_end", "mileage", "readings"), F.col("batch_id")).alias("_v"))
     return latest.select("driver_id", "window_start", "_v.window_end", "_v.mileage", "_v.readings")
