@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.json import as_int, as_long, evaluate_once, first_present, json_field, json_map
-from shopflow.functions.periods import period
+from shopflow.functions.periods import local_date, local_hour, period
 from shopflow.functions.text import blank_to_null, has_visible_char
 
 # Field-name aliases seen from different producers (first spelling is canonical).
@@ -139,10 +139,21 @@ def ad_day(ts: Column, offset_hours: int = 8) -> Column:
     return period(ts, "yyyy-MM-dd", offset_hours)
 
 
-def ad_metrics(flagged: DataFrame, dims: Sequence[str], offset_hours: int = 8) -> DataFrame:
-    """Events, clicks and new-user events per day and ``dims`` (nulls group together)."""
-    keys = ["day", *dims]
-    return (flagged.withColumn("day", ad_day(F.col("event_time"), offset_hours))
+# Period text per grain for ad metrics.
+AD_GRAINS = {"hour": "yyyy-MM-dd HH", "day": "yyyy-MM-dd", "month": "yyyy-MM"}
+
+
+def ad_metrics(flagged: DataFrame, dims: Sequence[str], offset_hours: int = 8, grain: str = "day") -> DataFrame:
+    """Events, clicks and new-user events per period and ``dims`` (nulls group together).
+
+    The period column is named after ``grain`` (``day`` by default).
+    """
+    keys = [grain, *dims]
+    fmt = AD_GRAINS[grain]
+    stamp = (F.concat(F.date_format(local_date(F.col("event_time"), offset_hours), "yyyy-MM-dd"), F.lit(" "),
+                      F.lpad(local_hour(F.col("event_time"), offset_hours).cast("string"), 2, "0"))
+             if grain == "hour" else period(F.col("event_time"), fmt, offset_hours))
+    return (flagged.withColumn(grain, stamp)
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("events"), F.sum("click_cnt").cast("bigint").alias("click_cnt"),
                  F.sum("is_new").cast("bigint").alias("new_cnt")))

@@ -25,6 +25,7 @@ from shopflow.operators.visits import FLAG_COLUMNS, user_visit_history
 from shopflow.session import ship_code, work_path
 from shopflow.sources.tables import stream_table
 from shopflow.streaming.runner import run_available
+from shopflow.streaming.time import CLICK_DELAY, with_event_time
 
 _OFFSET_MS = 8 * 3_600_000
 # Per user: the channels seen so far and, for each, the greatest event time (ms).
@@ -202,7 +203,7 @@ def late_window_counts(spark: SparkSession, data_dir: str, batches: int = 4, roo
     source = (spark.readStream.schema(read_table(spark, data_dir, "click_log").schema)
               .option("maxFilesPerTrigger", "1").parquet(f"{root}/topic"))
     clicks = valid_clicks(decode_clicks(source))
-    counts = (clicks.withWatermark("event_time", "2 seconds")
+    counts = (with_event_time(clicks, "event_time", CLICK_DELAY)
               .groupBy("channel_id", F.window("event_time", "3 seconds").alias("w"))
               .agg(F.sum("count").cast("bigint").alias("pv"), F.count(F.lit(1)).alias("clicks")))
     out = counts.select("channel_id", F.col("w.start").alias("window_start"),
