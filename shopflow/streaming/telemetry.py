@@ -17,41 +17,58 @@ from shopflow.session import ship_code, work_path
 from shopflow.sources.tables import read_table, stream_table
 from shopflow.streaming.runner import run_available
 
-_PREV_STATE = T.StructType([T.StructField("prev_ms", T.LongType()),
-                            T.StructField("prev_mileage", T.DoubleType())])
-
-
-def _speed_per_driver(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(chunks), ignore_index=True).sort_values(["_event_ms", "total_mileage"], kind="stable")
-    ms = pdf["_event_ms"].to_numpy(dtype=np.int64)
-    mileage = pdf["total_mileage"].to_numpy(dtype=np.float64)
-    prev_ms = np.empty(len(ms), dtype=np.float64)
-    prev_mileage = np.empty(len(ms), dtype=np.float64)
-    prev_ms[1:], prev_mileage[1:] = ms[:-1], mileage[:-1]
-    if state.exists:
-        prev_ms[0], prev_mileage[0] = state.get
-    else:
-        prev_ms[0], prev_mileage[0] = np.nan, np.nan
-    seconds = np.floor((ms - prev_ms) / 1000.0)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        speed = np.where(seconds > 0, (mileage - prev_mileage) / seconds, np.nan)
-    pdf["speed"] = speed
-    state.update((int(ms[-1]), float(mileage[-1])))
-    yield pdf
-
-
-def speed_stream(readings: DataFrame) -> DataFrame:
-    """Speed of each reading since its driver's previous one, keeping the previous reading as state.
-
-    Within a micro-batch a driver's readings are ordered by (event time,
-    mileage); the state carries the last one into the next batch.
+# Per driver: the readings of the last ``lateness`` before the newest one,
+# kept in (time, mileage) order so a late reading can be slotted in.
+_BUFFER_STATE = T.StructType([T.StructField("ms", T.ArrayType(T.LongType())),
+                              T.StructField("mileage", T.ArrayType(T.DoubleType())),
+                              T.StructField("city", T.ArrayType(T.StringType()))])
+DEFAULT_LATENESS_MS = 3_600_000
+
+
+def _speeds_with_buffer(lateness_ms: int):
+    def run(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(chunks), ignore_index=True)
+        old_ms, old_mileage, old_city = (state.get if state.exists else ([], [], []))
+        ms = np.concatenate([np.asarray(old_ms, dtype=np.int64), new["_event_ms"].to_numpy(dtype=np.int64)])
+        mileage = np.concatenate([np.asarray(old_mileage, dtype=np.float64),
+                                  new["total_mileage"].to_numpy(dtype=np.float64)])
+        city = np.concatenate([np.asarray(old_city, dtype=object), new["city_code"].to_numpy(dtype=object)])
+        fresh = np.r_[np.zeros(len(old_ms), dtype=bool), np.ones(len(new), dtype=bool)]
+        order = np.lexsort((mileage, ms))
+        ms, mileage, city, fresh = ms[order], mileage[order], city[order], fresh[order]
+        has_prev = np.r_[False, np.ones(len(ms) - 1, dtype=bool)]
+        prev_ms = np.r_[ms[:1], ms[:-1]]
+        prev_mileage = np.r_[mileage[:1], mileage[:-1]]
+        seconds = np.floor_divide(ms - prev_ms, 1000)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            speed = np.where(has_prev & (seconds > 0), (mileage - prev_mileage) / np.maximum(seconds, 1), np.nan)
+        # Emit new readings and readings whose predecessor is new, plus every
+        # reading sharing their (time, mileage), so a decision covers the whole key.
+        touched = fresh | np.r_[False, fresh[:-1]]
+        keys = set(zip(ms[touched].tolist(), mileage[touched].tolist()))
+        emit = np.array([(t, m) in keys for t, m in zip(ms.tolist(), mileage.tolist())], dtype=bool)
+        yield pd.DataFrame({"driver_id": key[0], "city_code": city[emit], "total_mileage": mileage[emit],
+                            "_event_ms": ms[emit], "speed": speed[emit]})
+        keep = ms >= ms.max() - lateness_ms
+        state.update((ms[keep].tolist(), mileage[keep].tolist(), city[keep].tolist()))
+    return run
+
+
+def speed_stream(readings: DataFrame, lateness_ms: int = DEFAULT_LATENESS_MS) -> DataFrame:
+    """Speed of each reading since the driver's previous one in (time, mileage) order.
+
+    The state holds the driver's readings of the last ``lateness_ms`` before
+    its newest. A late reading is slotted into that buffer: it gets its own
+    speed and the reading after it is emitted again with a corrected speed. The
+    result is exact for readings arriving at most ``lateness_ms`` behind the
+    newest reading of their driver.
     """
     ship_code(readings.sparkSession)
     inp = readings.select("driver_id", "city_code", "total_mileage",
                           F.unix_millis("event_time").alias("_event_ms"))
     out_schema = T.StructType(inp.schema.fields + [T.StructField("speed", T.DoubleType())])
     sped = inp.groupBy("driver_id").applyInPandasWithState(
-        _speed_per_driver, out_schema, _PREV_STATE, "append", GroupStateTimeout.NoTimeout)
+        _speeds_with_buffer(lateness_ms), out_schema, _BUFFER_STATE, "append", GroupStateTimeout.NoTimeout)
     return sped.select("driver_id", "city_code", "total_mileage",
                        F.timestamp_millis("_event_ms").alias("event_time"), "speed")
 
@@ -59,31 +76,46 @@ def speed_stream(readings: DataFrame) -> DataFrame:
 ALERT_SCHEMA = T.StructType([T.StructField("driver_id", T.StringType()), T.StructField("event_time", T.TimestampType()),
                              T.StructField("city_code", T.StringType()), T.StructField("speed", T.DoubleType()),
                              T.StructField("speed_limit", T.DoubleType())])
+_DECISION_KEY = ["driver_id", "event_time", "total_mileage"]
 
 
-def alerts_for_batch(batch: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the limits in force (re-read every batch) and keep readings above them."""
+def decisions_for_batch(batch: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert decision per emitted reading, against the limits in force (re-read every batch).
+
+    Readings emitted more than once in a batch (same driver, time and mileage)
+    keep the alerting one, if any.
+    """
     limits = TM.decode_speed_limits(read_table(spark, data_dir, "speed_limit_log"))
-    with_limits = TM.speed_limit_asof(batch, limits)
-    over = with_limits.where(F.col("speed").isNotNull() & F.col("speed_limit").isNotNull()
-                             & (F.col("speed") > F.col("speed_limit")))
-    return over.select("driver_id", "event_time", "city_code", "speed", "speed_limit")
+    judged = TM.speed_limit_asof(batch, limits).withColumn(
+        "is_alert", F.coalesce(F.col("speed") > F.col("speed_limit"), F.lit(False)))
+    row = F.struct("city_code", "speed", "speed_limit", "is_alert")
+    return judged.groupBy(*_DECISION_KEY).agg(F.max_by(row, F.col("is_alert")).alias("_d")).select(
+        *_DECISION_KEY, "_d.*")
 
 
-def overspeed_alert_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def overspeed_alert_job(spark: SparkSession, data_dir: str, root: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream odometer uploads against changing city limits and write overspeed alerts.
 
-    Alerts of a micro-batch are written under its batch id, so a restart
-    neither loses nor repeats them; the per-driver previous reading lives in
-    the checkpointed state.
+    Each micro-batch writes decisions for the readings it (re)computed under its
+    batch id, so a restart or replay neither loses nor repeats alerts; the
+    latest decision per reading is the answer. Per-driver reading buffers live
+    in the checkpointed state.
     """
     root = root or work_path(spark, "overspeed")
-    readings = TM.decode_odometer(stream_table(spark, data_dir, "odometer_log"))
+    readings = TM.decode_odometer(stream_table(spark, data_dir, "odometer_log", max_files_per_trigger))
     run_available(speed_stream(readings), f"{root}/checkpoint",
                   handler=lambda batch, batch_id: write_batch(
-                      alerts_for_batch(batch, spark, data_dir), f"{root}/alerts", batch_id))
-    return read_batches(spark, f"{root}/alerts", ALERT_SCHEMA).select(
-        "driver_id", "event_time", "city_code", "speed", "speed_limit")
+                      decisions_for_batch(batch, spark, data_dir), f"{root}/decisions", batch_id))
+    schema = T.StructType([*[f for f in ALERT_SCHEMA.fields if f.name in ("driver_id", "event_time")],
+                           T.StructField("total_mileage", T.DoubleType()),
+                           *[f for f in ALERT_SCHEMA.fields if f.name in ("city_code", "speed", "speed_limit")],
+                           T.StructField("is_alert", T.BooleanType())])
+    decisions = read_batches(spark, f"{root}/decisions", schema)
+    latest = decisions.groupBy(*_DECISION_KEY).agg(
+        F.max_by(F.struct("city_code", "speed", "speed_limit", "is_alert"), F.col("batch_id")).alias("_d"))
+    return latest.where(F.col("_d.is_alert")).select(
+        "driver_id", "event_time", "_d.city_code", "_d.speed", "_d.speed_limit")
 
 
 def _mileage_window_job(spark: SparkSession, data_dir: str, name: str, time_col: str | None,

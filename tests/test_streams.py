@@ -105,3 +105,19 @@ def test_flag_filter_stream_over_batches(spark, sf_dir, scratch):
         _stage_half(spark, data, staged, "page_visit_log", "_seq", first)
         passed = SP.flag_filter_job(spark, staged, root=root)
     assert_same(passed, sf_dir, page_sql.FLAG_FILTER_JOB_SQL)
+
+
+def test_overspeed_alerts_with_readings_out_of_order_across_batches(spark, sf_dir, scratch):
+    from shopflow.streaming import telemetry as ST
+
+    data = _with_row_order(spark, sf_dir, scratch, "odometer_log")
+    staged, root = f"{scratch}/data", f"{scratch}/job"
+    read_table(spark, sf_dir, "speed_limit_log", spread=False).write.parquet(f"{staged}/speed_limit_log.parquet")
+    # Arrival order is file order, with about 1% of readings late; four micro-batches per run.
+    for first in (True, False):
+        _stage_half(spark, data, staged, "odometer_log", "_seq", first, batches=4)
+        alerts = ST.overspeed_alert_job(spark, staged, root=root, max_files_per_trigger=1)
+    _forget_last_commit(f"{root}/checkpoint")
+    alerts = ST.overspeed_alert_job(spark, staged, root=root, max_files_per_trigger=1)
+    assert spark.read.parquet(f"{root}/decisions").select("batch_id").distinct().count() == 8
+    assert_same(alerts, sf_dir, page_sql.OVERSPEED_ALERTS_SQL)
