@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.periods import CLICK_GRAINS, period
-from shopflow.operators.visits import FLAG_COLUMNS, first_visit_keys, visit_key
+from shopflow.operators.visits import visit_key
 
 GRAIN_FLAGS = {"hour": "is_hour_new", "day": "is_day_new", "month": "is_month_new"}
 
@@ -115,21 +115,27 @@ def channel_metrics_from_clicks(clicks: DataFrame, dims: Sequence[str] = (), kin
 
     Clicks are first combined per (user, channel, UTC+8 hour, *dims) -- a
     map-side partial aggregation keeping the earliest visit key, the ``count``
-    sum and the row count. The first-visit cascade runs on those rows' earliest
-    keys, and the flags attach back to the combined rows by key: a period's
-    first visit is always the earliest click of its combined row. ``kind`` is
-    ``"users"`` (PV = sum of count, new/returning users) or ``"visits"``
-    (PV = clicks, new/repeat visits).
+    sum and the row count. However many clicks a user sends, a (user, channel)
+    then holds at most one combined row per hour of the time span and split
+    value, so the first-visit flags come from windows partitioned by (user,
+    channel): a row is first in its hour, day, month or pair when its earliest
+    key is the smallest there. All windows share the one shuffle by (user,
+    channel). ``kind`` is ``"users"`` (PV = sum of count, new/returning users)
+    or ``"visits"`` (PV = clicks, new/repeat visits).
     """
     hour = period(F.col("event_time"), CLICK_GRAINS["hour"], offset_hours)
     combined = (clicks.select("user_id", "channel_id", *dims, "count",
                               visit_key(F.col("event_time"), F.col("record_id")).alias("k"),
                               hour.alias("hour"))
                 .groupBy("user_id", "channel_id", "hour", *dims)
-                .agg(F.min("k").alias("k"), F.sum("count").alias("pv"), F.count(F.lit(1)).alias("rows")))
-    hour_first = combined.groupBy("user_id", "channel_id", "hour").agg(F.min("k").alias("k"))
-    flagged = combined.join(first_visit_keys(hour_first, offset_hours), "k", "left").withColumns(
-        {f: F.coalesce(F.col(f), F.lit(0)) for f in FLAG_COLUMNS})
+                .agg(F.min("k").alias("k"), F.sum("count").alias("pv"), F.count(F.lit(1)).alias("rows"))
+                .repartition("user_id", "channel_id"))
+    pair = ["user_id", "channel_id"]
+    scopes = {"is_new": pair, "is_hour_new": [*pair, F.col("hour")],
+              "is_day_new": [*pair, F.substring("hour", 1, 8)], "is_month_new": [*pair, F.substring("hour", 1, 6)]}
+    flagged = combined.withColumns({
+        flag: (F.col("k") == F.min("k").over(Window.partitionBy(*scope))).cast("int")
+        for flag, scope in scopes.items()})
     # Day and month periods are prefixes of the hour period text.
     entries = [F.struct(F.lit(g).alias("grain"), F.substring("hour", 1, len(fmt)).alias("period"),
                         F.col(GRAIN_FLAGS[g]).alias("is_period_new"))
