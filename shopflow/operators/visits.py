@@ -6,25 +6,22 @@ channel falls in that period. Ordered by ``(event_time, record_id)``, a grain
 flag "this period is later than the previous visit's period" is exactly "this
 visit is the earliest of its pair in that period".
 
-That turns an order-dependent ``lag`` into a cascade of aggregations:
+That turns an order-dependent ``lag`` into minimums:
 
     earliest visit per (user, channel, hour)   <- map-side partial ``min``
-    earliest of those per (user, channel, day)
-    earliest of those per (user, channel, month)
-    earliest of those per (user, channel)
-
-Every step is a hash aggregate with map-side combining, so a bot user or a hot
-channel holding a third of all rows is collapsed on the map side instead of
-landing in one window task; each step also shrinks the data for the next.
-The flags are then attached to the clicks with one join on the unique
-``record_id``, which has no hot keys.
+    earliest of those per day, month and pair  <- windows over (user, channel)
+
+The first step is a hash aggregate with map-side combining, so a bot user or a
+hot channel holding a third of all rows collapses to at most one row per hour
+of the time span before any window sees it. The flags are then attached to the
+clicks with one join on the unique ``record_id``, which has no hot keys.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.periods import CLICK_GRAINS, period
@@ -64,13 +61,6 @@ def key_record_id(key_col: str) -> Column:
     return (F.pmod(F.col(key_col), _dec(_SHIFT)) - _dec(_ID_OFFSET)).cast("bigint")
 
 
-def _earliest(df: DataFrame, period_col: str | None, offset_hours: int) -> DataFrame:
-    keys = list(_PAIR)
-    if period_col:
-        keys.append(period(key_time("k"), CLICK_GRAINS[period_col], offset_hours).alias(period_col))
-    return df.groupBy(*keys).agg(F.min("k").alias("k"))
-
-
 def hour_minimums(clicks: DataFrame, history: DataFrame | None = None, offset_hours: int = 8) -> DataFrame:
     """Earliest visit key per (user, channel, UTC+8 hour), history seeds included."""
     base = clicks.select(*_PAIR, "event_time", "record_id")
@@ -86,25 +76,22 @@ def hour_minimums(clicks: DataFrame, history: DataFrame | None = None, offset_ho
 def first_visit_keys(hour_first: DataFrame, offset_hours: int = 8) -> DataFrame:
     """Flags per visit key, from the earliest key per (user, channel, hour).
 
-    Returns ``k`` plus the four flags for every key that has at least one set;
-    history seeds are left out.
+    A (user, channel) has at most one such row per hour of the time span, no
+    matter how many clicks it sends, so the day, month and pair minimums come
+    from windows partitioned by (user, channel) over one shuffle. Returns ``k``
+    plus the four flags for every hour-first key; history seeds are left out.
     """
-    day_first = _earliest(hour_first, "day", offset_hours)
-    month_first = _earliest(day_first, "month", offset_hours)
-    pair_first = _earliest(month_first, None, offset_hours)
-
-    def marks(df: DataFrame, flag: str) -> DataFrame:
-        return df.select(F.col("k"), *[F.lit(1 if f == flag else 0).alias(f) for f in FLAG_COLUMNS])
-
-    union = (marks(hour_first, "is_hour_new")
-             .unionByName(marks(day_first, "is_day_new"))
-             .unionByName(marks(month_first, "is_month_new"))
-             .unionByName(marks(pair_first, "is_new")))
-    flags = union.groupBy("k").agg(*[F.max(f).alias(f) for f in FLAG_COLUMNS])
-    # The first visit of a pair is also the first of its hour, day and month.
-    return flags.select("k", F.col("is_new"),
-                        *[F.greatest(F.col(f), F.col("is_new")).alias(f) for f in FLAG_COLUMNS[1:]]
-                        ).where(key_record_id("k") != F.lit(SEED_RECORD_ID))
+    pair = ["user_id", "channel_id"]
+    day = F.substring("hour", 1, len(CLICK_GRAINS["day"]))
+    month = F.substring("hour", 1, len(CLICK_GRAINS["month"]))
+    rows = hour_first.repartition(*pair)
+
+    def first_in(*scope) -> Column:
+        return (F.col("k") == F.min("k").over(Window.partitionBy(*pair, *scope))).cast("int")
+
+    flags = rows.select("k", first_in().alias("is_new"), F.lit(1).alias("is_hour_new"),
+                        first_in(day).alias("is_day_new"), first_in(month).alias("is_month_new"))
+    return flags.where(key_record_id("k") != F.lit(SEED_RECORD_ID))
 
 
 def first_visit_marks(clicks: DataFrame, history: DataFrame | None = None,
