@@ -234,3 +234,66 @@ SELECT channel_id, grain, period, CAST(sum(count) AS BIGINT) AS pv, CAST(sum(fla
        CAST(count(*) FILTER (WHERE is_new = 0 AND flag = 1) AS BIGINT) AS old_count
 FROM f GROUP BY channel_id, grain, period
 """
+
+# Every record with its decode result; the reasons are the decoder's own texts.
+_ALL_CLICKS_CTE = VALID_CLICKS_CTE.replace("\n), valid AS (", r"""
+), judged AS (
+  SELECT p.record_id, p.m, p.ts, p.cnt, p.channel_id, p.user_id, c.value,
+    CASE WHEN e.e IS NULL THEN 'envelope is not a JSON object'
+         WHEN json_extract_string(e.e, '$.message') IS NULL THEN 'message is missing'
+         WHEN p.m IS NULL THEN 'message is not a JSON object'
+         WHEN p.ts IS NULL THEN 'timestamp is missing or not an integer'
+         WHEN abs(p.ts) > 253402300799999 THEN 'timestamp is out of range'
+         WHEN p.channel_id IS NULL THEN 'channelID is missing or not an integer'
+         WHEN p.user_id IS NULL THEN 'userID is missing or not an integer' END AS error
+  FROM parsed p JOIN env2 e USING (record_id) JOIN click_log c USING (record_id)
+), valid AS (""", 1)
+
+DECODE_CLICK_MESSAGES_SQL = _ALL_CLICKS_CTE + r"""
+SELECT j.record_id,
+       CASE WHEN j.error IS NULL THEN epoch_ms(j.ts) END AS event_time,
+       CASE WHEN j.error IS NULL THEN coalesce(j.cnt, 1) END AS count,
+       CASE WHEN j.error IS NULL THEN j.channel_id END AS channel_id,
+       CASE WHEN j.error IS NULL THEN j.user_id END AS user_id,
+       CASE WHEN j.error IS NULL AND regexp_full_match(json_extract_string(j.m, '$.categoryID'), '-?[0-9]+')
+            THEN TRY_CAST(json_extract_string(j.m, '$.categoryID') AS BIGINT) END AS category_id,
+       CASE WHEN j.error IS NULL AND regexp_full_match(json_extract_string(j.m, '$.produceID'), '-?[0-9]+')
+            THEN TRY_CAST(json_extract_string(j.m, '$.produceID') AS BIGINT) END AS product_id,
+       CASE WHEN j.error IS NULL THEN json_extract_string(j.m, '$.country') END AS country,
+       CASE WHEN j.error IS NULL THEN json_extract_string(j.m, '$.province') END AS province,
+       CASE WHEN j.error IS NULL THEN json_extract_string(j.m, '$.city') END AS city,
+       CASE WHEN j.error IS NULL THEN json_extract_string(j.m, '$.network') END AS network,
+       CASE WHEN j.error IS NULL THEN json_extract_string(j.m, '$.source') END AS source,
+       CASE WHEN j.error IS NULL THEN json_extract_string(j.m, '$.browserType') END AS browser_type,
+       CASE WHEN j.error IS NULL AND regexp_full_match(json_extract_string(j.m, '$.entryTime'), '-?[0-9]+')
+             AND abs(TRY_CAST(json_extract_string(j.m, '$.entryTime') AS BIGINT)) <= 253402300799999
+            THEN epoch_ms(TRY_CAST(json_extract_string(j.m, '$.entryTime') AS BIGINT)) END AS entry_time,
+       CASE WHEN j.error IS NULL AND regexp_full_match(json_extract_string(j.m, '$.leaveTime'), '-?[0-9]+')
+             AND abs(TRY_CAST(json_extract_string(j.m, '$.leaveTime') AS BIGINT)) <= 253402300799999
+            THEN epoch_ms(TRY_CAST(json_extract_string(j.m, '$.leaveTime') AS BIGINT)) END AS leave_time,
+       j.error
+FROM judged j
+"""
+
+CLICK_MESSAGE_REJECTS_SQL = _ALL_CLICKS_CTE + r"""
+SELECT record_id, value, error FROM judged WHERE error IS NOT NULL
+"""
+
+WIDEN_CLICKS_SQL = VALID_CLICKS_CTE + r"""
+SELECT record_id, event_time, count, channel_id, user_id, concat_ws('', country, city) AS address,
+       network, browser_type, source, strftime(local_time, '%Y%m%d%H') AS hour,
+       strftime(local_time, '%Y%m%d') AS day, strftime(local_time, '%Y%m') AS month
+FROM valid
+"""
+
+EXPAND_CLICK_GRAINS_SQL = VALID_CLICKS_CTE + r"""
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, channel_id, grain, period
+                               ORDER BY event_time, record_id) AS rn,
+         row_number() OVER (PARTITION BY user_id, channel_id, grain ORDER BY event_time, record_id) AS rn_pair
+  FROM grains
+)
+SELECT record_id, grain, period, channel_id, user_id, count,
+       CAST(rn_pair = 1 AS INTEGER) AS is_new, CAST(rn = 1 AS INTEGER) AS is_period_new
+FROM ranked
+"""

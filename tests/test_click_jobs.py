@@ -9,6 +9,10 @@ from shopflow.plans import clicks as C
 from oracle import assert_same
 
 CASES = [
+    ("decode_click_messages", C.decode_click_messages, Q.DECODE_CLICK_MESSAGES_SQL),
+    ("click_message_rejects", C.click_message_rejects, Q.CLICK_MESSAGE_REJECTS_SQL),
+    ("widen_clicks", C.widen, Q.WIDEN_CLICKS_SQL),
+    ("expand_click_grains", C.expand_click_grains, Q.EXPAND_CLICK_GRAINS_SQL),
     ("visit_flags", C.visit_flags, Q.VISIT_FLAGS_SQL),
     ("channel_pv_uv", C.channel_pv_uv, Q.CHANNEL_PV_UV_SQL),
     ("channel_freshness", C.channel_freshness, Q.CHANNEL_FRESHNESS_SQL),
