@@ -140,3 +140,22 @@ SELECT * EXCLUDE (t), strftime(t + INTERVAL 8 HOUR, '%Y-%m-%d') AS year_month_da
        strftime(t + INTERVAL 8 HOUR, '%Y-%m') AS year_month, strftime(t + INTERVAL 8 HOUR, '%Y') AS year
 FROM wide
 """
+
+# Rejected lines with the decoder's reasons, first that applies.
+AD_MESSAGE_REJECTS_SQL = AD_LINES_CTE + r"""
+, judged AS (
+  SELECT l5.value,
+    CASE WHEN l5.e IS NULL THEN 'line is not a JSON object'
+         WHEN l5.mt IS NULL THEN 'message is missing'
+         WHEN l5.m IS NULL THEN 'message is not a JSON object'
+         WHEN coalesce(json_extract_string(l5.m, '$.user_id'), json_extract_string(l5.m, '$.userId')) IS NULL
+           THEN 'user id is missing'
+         WHEN coalesce(json_extract_string(l5.m, '$.timestamp'), json_extract_string(l5.m, '$.timeStamp')) IS NULL
+           THEN 'time is missing'
+         WHEN coalesce(""" + _TIME.format(t="json_extract_string(l5.m, '$.timestamp')") + ", " + \
+    _TIME.format(t="json_extract_string(l5.m, '$.timeStamp')") + r""") IS NULL
+           THEN 'time is in neither known format' END AS error
+  FROM l5
+)
+SELECT value, error FROM judged WHERE error IS NOT NULL
+"""

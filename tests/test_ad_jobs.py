@@ -10,6 +10,7 @@ from oracle import assert_same, duck_rows
 
 CASES = [
     ("decode_ad_messages", A.decode_ad_messages, Q.DECODE_AD_MESSAGES_SQL),
+    ("ad_message_rejects", A.ad_message_rejects, Q.AD_MESSAGE_REJECTS_SQL),
     ("ad_click_flag", A.ad_click_flag, Q.AD_CLICK_FLAG_SQL),
     ("ad_new_user_flag", A.ad_new_user_flag, Q.AD_NEW_USER_FLAG_SQL),
     ("ad_new_user_first_event", A.ad_new_user_first_event, Q.AD_NEW_USER_FIRST_EVENT_SQL),
