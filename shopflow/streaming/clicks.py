@@ -90,7 +90,10 @@ def flag_stream(clicks: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     the greatest event time its pair had before, so a late visit never raises a
     flag for a period already passed. State is keyed by user and holds one
     timestamp per channel the user has visited; keying by user rather than by
-    pair keeps the number of per-key calls per micro-batch low.
+    pair keeps the number of per-key calls per micro-batch low. One user's rows
+    of a micro-batch are handled together, so cap the micro-batch size
+    (``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``) to keep a hot user's
+    share of a batch within a task's memory.
     """
     ship_code(clicks.sparkSession)
     cols = ["record_id", "user_id", "channel_id", *carry]

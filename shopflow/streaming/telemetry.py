@@ -16,6 +16,7 @@ from shopflow.operators.tables import read_batches, write_batch
 from shopflow.session import ship_code, work_path
 from shopflow.sources.tables import read_table, stream_table
 from shopflow.streaming.runner import run_available
+from shopflow.streaming.time import with_event_time
 
 # Per driver: the readings of the last ``lateness`` before the newest one,
 # kept in (time, mileage) order so a late reading can be slotted in.
@@ -119,12 +120,15 @@ def overspeed_alert_job(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def _mileage_window_job(spark: SparkSession, data_dir: str, name: str, time_col: str | None,
-                        root: str | None) -> DataFrame:
+                        root: str | None, lateness: str | None = None) -> DataFrame:
     root = root or work_path(spark, name)
     lines = TM.decode_mileage(stream_table(spark, data_dir, "mileage_log"))
     if time_col is None:
         lines = lines.withColumn("arrival_time", F.current_timestamp())
         time_col = "arrival_time"
+    if lateness is not None:
+        # Bounds window state: lines later than this behind the newest are dropped.
+        lines = with_event_time(lines, time_col, lateness)
     windows = TM.mileage_windows(lines, "5 seconds", time_col)
     run_available(windows, f"{root}/checkpoint", output_mode="update",
                   handler=lambda batch, batch_id: write_batch(batch, f"{root}/windows", batch_id))
@@ -134,9 +138,16 @@ def _mileage_window_job(spark: SparkSession, data_dir: str, name: str, time_col:
     return latest.select("driver_id", "window_start", "_v.window_end", "_v.mileage", "_v.readings")
 
 
-def mileage_window_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Sum each driver's mileage over 5-second windows of the lines' own time, emitted in update mode."""
-    return _mileage_window_job(spark, data_dir, "mileage_windows", "event_time", root)
+def mileage_window_job(spark: SparkSession, data_dir: str, root: str | None = None,
+                       lateness: str | None = None) -> DataFrame:
+    """Sum each driver's mileage over 5-second windows of the lines' own time, emitted in update mode.
+
+    Without ``lateness`` every late line still counts in its own window, so the
+    state keeps every window; a long-running deployment passes a lateness
+    bound (for example ``"1 day"``) to let Spark drop windows that can no
+    longer change.
+    """
+    return _mileage_window_job(spark, data_dir, "mileage_windows", "event_time", root, lateness)
 
 
 def mileage_window_arrival_time(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
