@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.periods import CLICK_GRAINS, period
-from shopflow.operators.visits import visit_key
+from shopflow.operators.visits import first_visit_keys, hour_minimums, key_time, visit_key
 
 GRAIN_FLAGS = {"hour": "is_hour_new", "day": "is_day_new", "month": "is_month_new"}
 
@@ -145,3 +145,24 @@ def channel_metrics_from_clicks(clicks: DataFrame, dims: Sequence[str] = (), kin
     m = _rollup_measures(kind)
     keys = ["channel_id", *dims, "grain", "period"]
     return expanded.groupBy(*keys).agg(*[c.alias(n) for n, c in m.items()])
+
+
+def window_deltas_from_clicks(clicks: DataFrame, size: str = "3 seconds", offset_hours: int = 8) -> DataFrame:
+    """Per-channel PV, new users and day-first visits over tumbling event-time windows.
+
+    PV is a partial aggregation of the clicks per (channel, window). New users
+    and day-first visits are the first-visit keys counted per (channel,
+    window) of their own time. The two small aggregates join on (channel,
+    window); no click is shuffled individually.
+    """
+    pv = clicks.groupBy("channel_id", F.window("event_time", size).alias("w")).agg(
+        F.sum("count").cast("bigint").alias("pv"))
+    firsts = (first_visit_keys(hour_minimums(clicks, None, offset_hours), offset_hours)
+              .where((F.col("is_new") == 1) | (F.col("is_day_new") == 1))
+              .groupBy("channel_id", F.window(key_time("k"), size).alias("w"))
+              .agg(F.sum("is_new").cast("bigint").alias("new_users"),
+                   F.sum("is_day_new").cast("bigint").alias("day_uv")))
+    out = pv.join(firsts, ["channel_id", "w"], "left")
+    return out.select("channel_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "pv", F.coalesce("new_users", F.lit(0)).alias("new_users"),
+                      F.coalesce("day_uv", F.lit(0)).alias("day_uv"))

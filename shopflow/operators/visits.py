@@ -79,7 +79,8 @@ def first_visit_keys(hour_first: DataFrame, offset_hours: int = 8) -> DataFrame:
     A (user, channel) has at most one such row per hour of the time span, no
     matter how many clicks it sends, so the day, month and pair minimums come
     from windows partitioned by (user, channel) over one shuffle. Returns ``k``
-    plus the four flags for every hour-first key; history seeds are left out.
+    plus the four flags (and ``channel_id``) for every hour-first key; history
+    seeds are left out.
     """
     pair = ["user_id", "channel_id"]
     day = F.substring("hour", 1, len(CLICK_GRAINS["day"]))
@@ -90,7 +91,8 @@ def first_visit_keys(hour_first: DataFrame, offset_hours: int = 8) -> DataFrame:
         return (F.col("k") == F.min("k").over(Window.partitionBy(*pair, *scope))).cast("int")
 
     flags = rows.select("k", first_in().alias("is_new"), F.lit(1).alias("is_hour_new"),
-                        first_in(day).alias("is_day_new"), first_in(month).alias("is_month_new"))
+                        first_in(day).alias("is_day_new"), first_in(month).alias("is_month_new"),
+                        "channel_id")
     return flags.where(key_record_id("k") != F.lit(SEED_RECORD_ID))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopflow.operators.clicks import click_rejects, decode_clicks, valid_clicks, widen_clicks
 from shopflow.operators.metrics import (
     channel_hot as _channel_hot, channel_metric, channel_metrics_from_clicks, expand_click_grains as _expand,
-    top_channels, tumbling_channel_metric,
+    top_channels, window_deltas_from_clicks,
 )
 from shopflow.operators.tables import accumulate_counters, read_batches, write_batch
 from shopflow.operators.visits import (
@@ -141,7 +141,7 @@ def hot_channels_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_window_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-channel visit deltas over 3-second tumbling event-time windows."""
-    return tumbling_channel_metric(_flags(clicks(spark, data_dir)), "3 seconds")
+    return window_deltas_from_clicks(clicks(spark, data_dir), "3 seconds")
 
 
 def channel_counters_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
