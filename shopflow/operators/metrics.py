@@ -4,6 +4,9 @@ A channel metric is a set of grouping columns plus additive measures over
 flagged clicks, at hour, day and month grain. Each click becomes one row per
 grain inside the same stage (a ``Generate``), and the ``groupBy`` runs with
 map-side partial aggregation, so hot channels are combined before the shuffle.
+:func:`channel_metric` works on clicks that already carry flags (a stream's
+micro-batch); :func:`channel_metrics_from_clicks` derives the flags itself from
+clicks combined per user, channel and hour, which is the cheaper batch plan.
 """
 
 from __future__ import annotations

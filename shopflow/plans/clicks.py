@@ -1,7 +1,9 @@
 """Click jobs: decoding, visit flags, channel metrics and the visit history.
 
-Flow: ``click_log`` -> :func:`decode_clicks` -> valid clicks -> ``widen`` ->
-:func:`visit_flags` -> :func:`channel_metric` at hour, day and month grain.
+Flow: ``click_log`` -> :func:`decode_clicks` -> valid clicks -> ``widen``, then
+either :func:`channel_metrics_from_clicks` (metrics at hour, day and month
+grain from clicks combined per user, channel and hour) or :func:`visit_flags`
+(per-click flags) for jobs that need every click.
 """
 
 from __future__ import annotations
