@@ -139,21 +139,25 @@ def ad_day(ts: Column, offset_hours: int = 8) -> Column:
     return period(ts, "yyyy-MM-dd", offset_hours)
 
 
-# Period text per grain for ad metrics.
+# Period text per grain for ad metrics and reach.
 AD_GRAINS = {"hour": "yyyy-MM-dd HH", "day": "yyyy-MM-dd", "month": "yyyy-MM"}
 
 
+def ad_period(ts: Column, grain: str, offset_hours: int = 8) -> Column:
+    """The UTC+8 period text of ``ts`` at ``grain`` (hour, day or month)."""
+    if grain == "hour":
+        return F.concat(F.date_format(local_date(ts, offset_hours), "yyyy-MM-dd"), F.lit(" "),
+                        F.lpad(local_hour(ts, offset_hours).cast("string"), 2, "0"))
+    return period(ts, AD_GRAINS[grain], offset_hours)
+
+
 def ad_metrics(flagged: DataFrame, dims: Sequence[str], offset_hours: int = 8, grain: str = "day") -> DataFrame:
     """Events, clicks and new-user events per period and ``dims`` (nulls group together).
 
     The period column is named after ``grain`` (``day`` by default).
     """
     keys = [grain, *dims]
-    fmt = AD_GRAINS[grain]
-    stamp = (F.concat(F.date_format(local_date(F.col("event_time"), offset_hours), "yyyy-MM-dd"), F.lit(" "),
-                      F.lpad(local_hour(F.col("event_time"), offset_hours).cast("string"), 2, "0"))
-             if grain == "hour" else period(F.col("event_time"), fmt, offset_hours))
-    return (flagged.withColumn(grain, stamp)
+    return (flagged.withColumn(grain, ad_period(F.col("event_time"), grain, offset_hours))
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("events"), F.sum("click_cnt").cast("bigint").alias("click_cnt"),
                  F.sum("is_new").cast("bigint").alias("new_cnt")))
@@ -172,11 +176,15 @@ def reach_sketches(ads: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def ad_reach(ads: DataFrame, dims: Sequence[str], offset_hours: int = 8) -> DataFrame:
-    """Per day and ``dims``: mergeable reach sketches of viewers and clickers."""
-    keys = ["day", *dims]
+def ad_reach(ads: DataFrame, dims: Sequence[str], offset_hours: int = 8, grain: str = "day") -> DataFrame:
+    """Per period and ``dims``: mergeable reach sketches of viewers and clickers.
+
+    The period column is named after ``grain`` (``day`` by default); coarser
+    periods can also be had later by merging stored sketches.
+    """
+    keys = [grain, *dims]
     sketches = reach_sketches(ads, keys)
-    return (ads.withColumn("day", ad_day(F.col("event_time"), offset_hours))
+    return (ads.withColumn(grain, ad_period(F.col("event_time"), grain, offset_hours))
             .groupBy(*keys).agg(*[c.alias(n) for n, c in sketches.items()]))
 
 
