@@ -11,7 +11,9 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from struct import pack
+from zlib import crc32
 
 import pyarrow as pa
 import regex
@@ -42,33 +44,36 @@ def _put(tree: list[int], at: int, value: int) -> None:
         tree[at] = low
 
 
-def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece: the leftmost pair of lowest rank merges until no pair has a rank."""
-    if piece in ranks:
-        return [ranks[piece]]
-    n = len(piece)
-    leaves = 1 << (n - 2).bit_length() if n > 2 else 1
-    # A node holds rank and position in one number, so that equal ranks go to the left.
-    rank = lambda start, end: (ranks[piece[start:end]] << 32 | start) if piece[start:end] in ranks else _NONE
-    tree = [_NONE] * leaves + [rank(i, i + 2) for i in range(n - 1)] + [_NONE] * (leaves - n + 1)
-    for at in range(leaves - 1, 0, -1):
-        tree[at] = min(tree[2 * at], tree[2 * at + 1])
+def merge_piece(piece: bytes, places: dict[bytes, int]) -> list[int]:
+    """Token ids of one piece: the leftmost pair of lowest rank merges until no pair has a rank.
+
+    ``places`` holds each token's rank in the upper half of a number. The lower
+    half takes the pair's position, so that of equal ranks the left one is lower.
+    """
+    if piece in places:
+        return [places[piece] >> 32]
+    n, rank = len(piece), places.get
+    pairs = n - 1
+    tree = [0] * pairs + [rank(piece[i:i + 2], _NONE) | i for i in range(pairs)]
+    for at in range(pairs - 1, 0, -1):
+        left, right = tree[2 * at], tree[2 * at + 1]
+        tree[at] = left if left < right else right
     end = list(range(1, n + 1))  # end of the token that starts here
     before = list(range(-1, n))  # start of the token before the one that starts here
-    while tree[1] != _NONE:
+    while tree[1] < _NONE:
         start = tree[1] & 0xFFFFFFFF
         middle = end[start]
         stop = end[start] = end[middle]
         before[stop] = start
-        if middle < n - 1:
-            _put(tree, leaves + middle, _NONE)
-        _put(tree, leaves + start, rank(start, end[stop]) if stop < n else _NONE)
+        if middle < pairs:
+            _put(tree, pairs + middle, _NONE)
+        _put(tree, pairs + start, rank(piece[start:end[stop]], _NONE) | start if stop < n else _NONE)
         if start:
             previous = before[start]
-            _put(tree, leaves + previous, rank(previous, stop))
+            _put(tree, pairs + previous, rank(piece[previous:stop], _NONE) | previous)
     ids, at = [], 0
     while at < n:
-        ids.append(ranks[piece[at:end[at]]])
+        ids.append(places[piece[at:end[at]]] >> 32)
         at = end[at]
     return ids
 
@@ -76,11 +81,11 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class _Pieces(dict):
     """Packed token ids by piece; forgets all when it holds ``limit`` pieces."""
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 200_000):
-        self.ranks, self.limit = ranks, limit
+    def __init__(self, places: dict[bytes, int], limit: int = 500_000):
+        self.places, self.limit = places, limit
 
     def __missing__(self, piece: str) -> bytes:
-        ids = merge_piece(piece.encode(), self.ranks)
+        ids = merge_piece(piece.encode(), self.places)
         packed = pack(f"<{len(ids)}I", *ids)
         if len(piece) <= 40:
             if len(self) >= self.limit:
@@ -89,6 +94,12 @@ class _Pieces(dict):
         return packed
 
 
+@lru_cache(1)
+def _known_pieces(digest: int) -> dict[str, _Pieces]:
+    """What this process has encoded with the vocabulary of this digest; later tasks go on with it."""
+    return {}
+
+
 def encode_documents(docs: DataFrame, path: str | None = None, pattern: str = PATTERN) -> DataFrame:
     """``doc_id`` and ``ids`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -99,10 +110,15 @@ def encode_documents(docs: DataFrame, path: str | None = None, pattern: str = PA
     every executor.
     """
     ship_code(docs.sparkSession)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_ranks(path))
+    ranks = read_ranks(path)
+    digest = crc32(b"".join(b"%b %d " % item for item in ranks.items()))
+    vocabulary = docs.sparkSession.sparkContext.broadcast({token: rank << 32 for token, rank in ranks.items()})
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, split = _Pieces(vocabulary.value), regex.compile(pattern).findall
+        known = _known_pieces(digest)
+        if "pieces" not in known:
+            known["pieces"] = _Pieces(vocabulary.value)
+        pieces, split = known["pieces"], regex.compile(pattern).findall
         for batch in batches:
             ids = [b"".join(map(pieces.__getitem__, split(text or ""))) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
