@@ -48,16 +48,39 @@ def as_int(text: Column) -> Column:
 CORRUPT = "_corrupt"
 
 
-def json_struct(col: Column, fields: list[str]) -> Column:
+def json_struct(col: Column, fields: list[str], typed: tuple[str, ...] = ()) -> Column:
     """Parse a JSON object into a struct of text ``fields`` (exact names) plus ``_corrupt``.
 
+    The fields in ``typed`` keep their JSON type: read them with
+    :func:`string_value`, :func:`integer_value` or :func:`number_value`.
+
     Every field is read as text: numbers become their digits and nested
     values their JSON text, so no value can fail the record. ``_corrupt`` holds
     the raw text when it is not a JSON object; the struct is null for null or
     empty input.
     """
-    schema = ", ".join([f"`{f}` STRING" for f in fields] + [f"{CORRUPT} STRING"])
-    return F.from_json(col, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    schema = ", ".join([f"`{f}` {'VARIANT' if f in typed else 'STRING'}" for f in fields] + [f"{CORRUPT} STRING"])
+    # The parser stops at the closing brace; a text that goes on after it is no JSON object.
+    whole = F.when(col.isNull() | (F.trim(col) == "") | F.rtrim(F.translate(col, "\r\n\t", "   ")).endswith("}"), col
+                   ).otherwise(F.lit("{"))
+    return F.from_json(whole, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
+                                       "allowSingleQuotes": "false"})
+
+
+def string_value(value: Column) -> Column:
+    """The text of a typed field that is a JSON string; null for numbers, objects and all else."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def integer_value(value: Column) -> Column:
+    """The value of a typed field that is a JSON integer; null for text and all else."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+
+
+def number_value(value: Column) -> Column:
+    """The value of a typed field that is a JSON number; null for text and all else."""
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"),
+                  F.try_variant_get(value, "$", "double"))
 
 
 def is_object(parsed: Column) -> Column:

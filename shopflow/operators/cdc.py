@@ -143,7 +143,9 @@ def apply_operations(ops: DataFrame) -> DataFrame:
     last_put = (ops.where(F.col("op") == "PUT").groupBy(*keys, "column_name")
                 .agg(F.max_by("column_value", _position()).alias("column_value"),
                      F.max(_position()).alias("_written_at")))
-    live = (last_put.join(last_delete, keys, "left")
+    # Keys compare null-safe: a row without a key is deleted like any other.
+    deleted = last_delete.select(*[F.col(k).alias(f"_{k}") for k in keys], "_deleted_at")
+    live = (last_put.join(deleted, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left")
             .where(F.col("_deleted_at").isNull() | (F.col("_written_at") > F.col("_deleted_at"))))
     return live.groupBy(*keys).agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("column_name", "column_value"))))

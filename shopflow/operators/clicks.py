@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.json import as_long, evaluate_once, is_object, json_struct
+from shopflow.functions.json import as_long, evaluate_once, integer_value, is_object, json_struct, string_value
 from shopflow.functions.periods import click_periods
 from shopflow.functions.text import concat_skip_nulls
 
@@ -34,7 +34,7 @@ _TEXT_FIELDS = {
 
 def epoch_ms_to_time(ms: Column) -> Column:
     """Epoch milliseconds to a timestamp; null when outside the representable range."""
-    return F.when(F.abs(ms) <= F.lit(MAX_EPOCH_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
 ENVELOPE_FIELDS = ["count", "message", "timestamp"]
@@ -52,17 +52,17 @@ def decode_clicks(raw: DataFrame, value_col: str = "value", id_col: str = "recor
     Each record is parsed once; filters on the result never re-parse it.
     """
     stage = raw.select(F.col(id_col).alias("record_id"), *[F.col(c) for c in passthrough],
-                       json_struct(F.col(value_col), ENVELOPE_FIELDS).alias("_env"))
-    stage = stage.select("*", json_struct(F.col("_env.message"), CLICK_FIELDS).alias("_msg"))
+                       json_struct(F.col(value_col), ENVELOPE_FIELDS, ("message", "timestamp")).alias("_env"))
+    stage = stage.select("*", json_struct(string_value(F.col("_env.message")), CLICK_FIELDS).alias("_msg"))
     env, msg = F.col("_env"), F.col("_msg")
-    ts = as_long(env["timestamp"])
+    ts = integer_value(env["timestamp"])
     channel = as_long(msg["channelID"])
     user = as_long(msg["userID"])
     error = (F.when(~is_object(env), F.lit("envelope is not a JSON object"))
              .when(env["message"].isNull(), F.lit("message is missing"))
              .when(~is_object(msg), F.lit("message is not a JSON object"))
              .when(ts.isNull(), F.lit("timestamp is missing or not an integer"))
-             .when(F.abs(ts) > F.lit(MAX_EPOCH_MS), F.lit("timestamp is out of range"))
+             .when(~ts.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.lit("timestamp is out of range"))
              .when(channel.isNull(), F.lit("channelID is missing or not an integer"))
              .when(user.isNull(), F.lit("userID is missing or not an integer")))
     stage = stage.withColumn("error", error)
@@ -75,7 +75,7 @@ def decode_clicks(raw: DataFrame, value_col: str = "value", id_col: str = "recor
     cols = [
         F.col("record_id"), *[F.col(c) for c in passthrough],
         keep(F.timestamp_millis(ts)).alias("event_time"),
-        keep(F.coalesce(F.when(F.abs(count) <= F.lit(2**31 - 1), count.cast("int")),
+        keep(F.coalesce(count.try_cast("int"),
                         F.lit(1))).alias("count"),
         keep(channel).alias("channel_id"),
         keep(user).alias("user_id"),

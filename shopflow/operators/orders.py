@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.periods import ORDER_GRAINS
+from shopflow.operators.rules import strip_space
 
 _AMOUNT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
 _INT = r"^[+-]?[0-9]+$"
@@ -31,12 +32,12 @@ ORDER_FIELDS = {
 
 def parse_amount(text: Column) -> Column:
     """Trimmed plain decimal with at most two decimals -> DECIMAL(18,2); anything else null."""
-    t = F.trim(text)
+    t = strip_space(text)
     return F.when(t.rlike(_AMOUNT), t.try_cast("decimal(18,2)"))
 
 
 def parse_int(text: Column) -> Column:
-    t = F.trim(text)
+    t = strip_space(text)
     return F.when(t.rlike(_INT), t.try_cast("int"))
 
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.json import as_long, evaluate_once, json_field, json_map
+from shopflow.functions.json import evaluate_once, integer_value, is_object, json_struct, number_value, string_value
 from shopflow.operators.clicks import MAX_EPOCH_MS
 from shopflow.operators.rules import asof_lookup, strip_space
 
@@ -30,19 +30,20 @@ def _finite_double(text: Column, pattern: str) -> Column:
 
 
 def _epoch_time(ms: Column) -> Column:
-    return F.when(F.abs(ms) <= F.lit(MAX_EPOCH_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
 def decode_odometer(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """``driver_id, city_code, total_mileage, event_time`` from JSON odometer uploads."""
-    stage = raw.select(json_map(F.col(value_col)).alias("_m"))
+    fields = ["driverId", "cityCode", "totalMileage", "timestamp"]
+    stage = raw.select(json_struct(F.col(value_col), fields, ("driverId", "timestamp")).alias("_m"))
     m = F.col("_m")
-    driver = json_field(m, "driverId")
-    mileage = _finite_double(json_field(m, "totalMileage"), _NUMBER)
-    ts = _epoch_time(as_long(json_field(m, "timestamp")))
-    ok = m.isNotNull() & (F.coalesce(driver, F.lit("")) != "") & mileage.isNotNull() & ts.isNotNull()
+    driver = string_value(m["driverId"])
+    mileage = _finite_double(m["totalMileage"], _NUMBER)
+    ts = _epoch_time(integer_value(m["timestamp"]))
+    ok = is_object(m) & (F.coalesce(driver, F.lit("")) != "") & mileage.isNotNull() & ts.isNotNull()
     decoded = evaluate_once(stage, ok.alias("_ok"), driver.alias("driver_id"),
-                            json_field(m, "cityCode").alias("city_code"), mileage.alias("total_mileage"),
+                            m["cityCode"].alias("city_code"), mileage.alias("total_mileage"),
                             ts.alias("event_time"))
     return decoded.where(F.col("_ok")).drop("_ok")
 
@@ -63,10 +64,11 @@ def decode_speed_limits(raw: DataFrame, value_col: str = "value") -> DataFrame:
     elems = F.from_json(F.col(value_col), "ARRAY<STRING>")
     stage = raw.select("update_id", F.timestamp_millis("received_ms").alias("effective_at"),
                        F.posexplode(elems).alias("position", "_e"))
-    e = json_map(F.col("_e"))
-    city = json_field(e, "cityCode")
-    limit = _finite_double(json_field(e, "speedLimit"), _NUMBER)
-    decoded = evaluate_once(stage, (e.isNotNull() & city.isNotNull() & limit.isNotNull()).alias("_ok"),
+    fields = ("cityCode", "speedLimit")
+    stage = stage.withColumn("_e", json_struct(F.col("_e"), list(fields), fields))
+    e = F.col("_e")
+    city, limit = string_value(e["cityCode"]), number_value(e["speedLimit"])
+    decoded = evaluate_once(stage, (is_object(e) & city.isNotNull() & limit.isNotNull()).alias("_ok"),
                             F.col("update_id"), F.col("position").cast("int").alias("position"),
                             F.col("effective_at"), city.alias("city_code"), limit.alias("speed_limit"))
     return decoded.where(F.col("_ok")).drop("_ok")
@@ -109,13 +111,18 @@ def overspeed_alerts(with_limits: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS)
     """
     prev = previous_in_order(with_limits, "driver_id", ["event_time", "total_mileage"],
                              ["event_time", "total_mileage"], bucket_ms=bucket_ms)
+    return alerts_after_previous(prev)
+
+
+def alerts_after_previous(readings: DataFrame, *keep: str) -> DataFrame:
+    """Alerts of readings that carry their limit and ``prev_event_time``, ``prev_total_mileage``."""
     diff_ms = F.unix_millis("event_time") - F.unix_millis("prev_event_time")
     seconds = F.floor(diff_ms / F.lit(1000)).cast("bigint")
     speed = F.try_divide(F.col("total_mileage") - F.col("prev_total_mileage"),
                          F.when(seconds != 0, seconds).cast("double"))
-    alerts = prev.withColumn("speed", speed).where(
+    alerts = readings.withColumn("speed", speed).where(
         F.col("speed").isNotNull() & F.col("speed_limit").isNotNull() & (F.col("speed") > F.col("speed_limit")))
-    return alerts.select("driver_id", "event_time", "city_code", "speed", "speed_limit")
+    return alerts.select("driver_id", "event_time", "city_code", "speed", "speed_limit", *keep)
 
 
 def mileage_windows(readings: DataFrame, size: str = "5 seconds", time_col: str = "event_time") -> DataFrame:

@@ -36,8 +36,9 @@ def write_message_stream(df: DataFrame, fmt: str, options: dict[str, str], check
     return writer.start()
 
 
-# Headerless CSV that keeps text exactly: no trimming of leading or trailing white space.
-CSV_OPTIONS = {"header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Headerless CSV that keeps text exactly: white space, line breaks, backslashes and doubled quotes.
+CSV_OPTIONS = {"header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "escape": '"', "multiLine": "true", "lineSep": "\n"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:

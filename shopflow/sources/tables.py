@@ -34,6 +34,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Splits hold 128 MB by default, so fewer of them are a small table on any cluster.
+SMALL_SPLITS = 8
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -42,14 +46,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     """Batch scan of one raw table; Catalyst prunes columns and pushes filters into it.
 
     Raw topics are decoded row by row, which is CPU-bound. When a table
-    arrives in fewer splits than the cluster has cores (one large row group,
-    say), ``spread`` deals its rows round-robin over all cores first. On a big
-    table the scan already has more splits than cores and nothing changes.
+    arrives in fewer than ``SMALL_SPLITS`` splits (about 1 GB at most),
+    ``spread`` deals its rows round-robin over the cores first. A larger table
+    is never shuffled here.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        if df.rdd.getNumPartitions() < min(cores, SMALL_SPLITS):
             df = df.repartition(cores)
     return df
 
@@ -89,7 +93,8 @@ def read_message_stream(spark: SparkSession, fmt: str, options: dict[str, str],
     if fmt == "kafka":
         df = reader.load()
         return df.select(F.col("value").cast("string").alias("value"),
-                         F.col("offset").alias("record_id"), "topic", "partition")
+                         # Offsets repeat across partitions; together they are unique and grow in each one.
+                         (F.col("offset") * F.lit(1 << 16) + F.col("partition")).alias("record_id"), "topic", "partition")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)

@@ -1,118 +1,87 @@
-"""Click streams: arrival-order visit flags with keyed state, and the channel metrics job.
+"""Click streams: arrival-order visit flags and the channel metrics job.
 
 On a stream, "is this visit new?" is answered per (user, channel) with one
-timestamp of state: the greatest event time seen so far. The state lives in
-the checkpoint, grouped by user, never expires (a pair seen once is never new
-again), and a micro-batch's rows of one pair are processed in arrival
-(``record_id``) order.
+timestamp: the greatest event time seen in earlier micro-batches. These times
+are stored per batch id, so a replayed batch sees the same ones again, and they
+never expire (a pair seen once is never new again).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shopflow.functions.periods import CLICK_GRAINS, period
 from shopflow.operators.clicks import decode_clicks, valid_clicks, widen_clicks
 from shopflow.operators.metrics import channel_metric
 from shopflow.operators.tables import accumulate_counters, read_batches, write_batch
 from shopflow.operators.visits import FLAG_COLUMNS, user_visit_history
-from shopflow.session import ship_code, work_path
+from shopflow.session import work_path
 from shopflow.sources.tables import stream_table
 from shopflow.streaming.runner import run_available
 from shopflow.streaming.time import CLICK_DELAY, with_event_time
 
-_OFFSET_MS = 8 * 3_600_000
-# Per user: the channels seen so far and, for each, the greatest event time (ms).
-_STATE = T.StructType([T.StructField("channels", T.ArrayType(T.LongType())),
-                       T.StructField("last_ms", T.ArrayType(T.LongType()))])
-# Wider than any epoch-ms value, so per-channel offsets keep segments apart.
-_SEGMENT = 10**15
-
-
-def _periods(ms: np.ndarray) -> list[np.ndarray]:
-    local = ms + _OFFSET_MS
-    hours = np.floor_divide(local, 3_600_000)
-    days = np.floor_divide(local, 86_400_000)
-    months = days.astype("datetime64[D]").astype("datetime64[M]").astype(np.int64)
-    return [hours, days, months]
-
-
-def _flag_user(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Flag one user's clicks of a micro-batch, channel by channel, in arrival order."""
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    order = np.lexsort((pdf["record_id"].to_numpy(), pdf["channel_id"].to_numpy()))
-    pdf = pdf.iloc[order].reset_index(drop=True)
-    channel = pdf["channel_id"].to_numpy(dtype=np.int64)
-    ms = pdf["_event_ms"].to_numpy(dtype=np.int64)
-    seen: dict[int, int] = {}
-    if state.exists:
-        channels, last = state.get
-        seen = dict(zip((int(c) for c in channels), (int(t) for t in last)))
-    starts = np.r_[True, channel[1:] != channel[:-1]]
-    segment = np.cumsum(starts) - 1
-    # Running maximum inside each channel segment, via a per-segment offset.
-    running = np.maximum.accumulate(ms - ms.min() + segment * _SEGMENT) - segment * _SEGMENT + ms.min()
-    prev = np.empty_like(ms)
-    prev[1:] = running[:-1]
-    has_prev = ~starts.copy()
-    first_rows = np.flatnonzero(starts)
-    for row in first_rows:
-        stored = seen.get(int(channel[row]))
-        if stored is not None:
-            prev[row], has_prev[row] = stored, True
-    for row in first_rows:
-        stored = seen.get(int(channel[row]))
-        if stored is not None:
-            end = len(ms) if row == first_rows[-1] else first_rows[np.searchsorted(first_rows, row) + 1]
-            prev[row:end] = np.maximum(prev[row:end], stored)
-    prev = np.where(has_prev, prev, ms)
-    pdf["is_new"] = (~has_prev).astype(np.int32)
-    for name, cur, before in zip(FLAG_COLUMNS[1:], _periods(ms), _periods(prev)):
-        pdf[name] = ((~has_prev) | (cur > before)).astype(np.int32)
-    ends = np.r_[first_rows[1:], len(ms)] - 1
-    for row, last_row in zip(first_rows, ends):
-        c = int(channel[row])
-        seen[c] = max(seen.get(c, int(running[last_row])), int(running[last_row]))
-    state.update((list(seen.keys()), list(seen.values())))
-    yield pdf
-
-
-def flag_stream(clicks: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Arrival-order visit flags for a streaming frame of valid clicks.
-
-    A grain flag is 1 when the visit's UTC+8 period is later than the period of
-    the greatest event time its pair had before, so a late visit never raises a
-    flag for a period already passed. State is keyed by user and holds one
-    timestamp per channel the user has visited; keying by user rather than by
-    pair keeps the number of per-key calls per micro-batch low. One user's rows
-    of a micro-batch are handled together, so cap the micro-batch size
-    (``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``) to keep a hot user's
-    share of a batch within a task's memory.
+_PAIR = ["user_id", "channel_id"]
+_LAST_SEEN = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("channel_id", T.LongType()),
+                           T.StructField("last_time", T.TimestampType())])
+# So often the stored times of all earlier batches are folded into one.
+_FOLD_EVERY = 20
+
+
+def flag_batch(clicks: DataFrame, state: str, batch_id: int) -> DataFrame:
+    """Add arrival-order visit flags to one micro-batch of valid clicks.
+
+    A visit is new in its UTC+8 hour, day or month when no earlier arrival of
+    its user and channel lies in the same or a later one. Only the first arrival
+    of each hour can be, so clicks are reduced to one row per (user, channel,
+    hour) before they are compared; a hot pair holds no more rows than hours.
+    ``state`` is the folder of last visit times; the batch adds its own.
     """
-    ship_code(clicks.sparkSession)
-    cols = ["record_id", "user_id", "channel_id", *carry]
-    inp = clicks.select(*cols, F.unix_millis("event_time").alias("_event_ms"))
-    fields = [f for f in inp.schema.fields]
-    out_schema = T.StructType(fields + [T.StructField(f, T.IntegerType()) for f in FLAG_COLUMNS])
-    flagged = inp.groupBy("user_id").applyInPandasWithState(
-        _flag_user, out_schema, _STATE, "append", GroupStateTimeout.NoTimeout)
-    return flagged.select(*cols, F.timestamp_millis("_event_ms").alias("event_time"), *FLAG_COLUMNS)
+    earlier = read_batches(clicks.sparkSession, state, _LAST_SEEN).where(
+        F.col("batch_id").between((batch_id - 1) // _FOLD_EVERY * _FOLD_EVERY, batch_id - 1))
+    seen = earlier.groupBy(*_PAIR).agg(F.max("last_time").alias("last_time"))
+    in_hour = (clicks.groupBy(*_PAIR, period(F.col("event_time"), CLICK_GRAINS["hour"]).alias("hour"))
+               .agg(F.min("record_id").alias("record_id")).join(seen, _PAIR, "left"))
+    last_hour = period(F.col("last_time"), CLICK_GRAINS["hour"])
+    flags = {"is_new": F.col("last_time").isNull()
+             & (F.col("record_id") == F.min("record_id").over(Window.partitionBy(*_PAIR)))}
+    for grain, flag in zip(("hour", "day", "month"), FLAG_COLUMNS[1:]):
+        # Day and month periods are prefixes of the hour period text.
+        cut = lambda text, size=len(CLICK_GRAINS[grain]): F.substring(text, 1, size)
+        same_or_later = (Window.partitionBy(*_PAIR).orderBy(cut(F.col("hour")).desc())
+                         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        flags[flag] = ((F.col("record_id") == F.min("record_id").over(same_or_later))
+                       & (F.col("last_time").isNull() | (cut(F.col("hour")) > cut(last_hour))))
+    firsts = in_hour.select("record_id", *(flag.cast("int").alias(name) for name, flag in flags.items()))
+    last = clicks.groupBy(*_PAIR).agg(F.max("event_time").alias("last_time"))
+    if batch_id % _FOLD_EVERY == 0:
+        last = last.unionByName(seen).groupBy(*_PAIR).agg(F.max("last_time").alias("last_time"))
+    write_batch(last, state, batch_id)
+    return clicks.join(firsts, "record_id", "left").fillna(0, FLAG_COLUMNS)
+
+
+def _flagged_batches(clicks: DataFrame, root: str, checkpoint: str, handle) -> None:
+    """Run a stream of valid clicks to its end and hand each flagged micro-batch to ``handle(batch, batch_id)``."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handle(flag_batch(batch, f"{root}/last_seen", batch_id), batch_id)
+        finally:
+            batch.unpersist()
+
+    run_available(clicks, checkpoint, handler=run)
 
 
 def visit_flags_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream ``click_log`` and flag new visits in arrival order; returns every flagged click."""
     root = root or work_path(spark, "visit_flags_stream")
-    flagged = flag_stream(valid_clicks(decode_clicks(stream_table(spark, data_dir, "click_log"))))
-    run_available(flagged, f"{root}/checkpoint",
-                  handler=lambda batch, batch_id: write_batch(batch, f"{root}/flags", batch_id))
-    return read_batches(spark, f"{root}/flags", flagged.schema).select(
-        "record_id", "user_id", "channel_id", "event_time", *FLAG_COLUMNS)
+    clicks = valid_clicks(decode_clicks(stream_table(spark, data_dir, "click_log"))).select(
+        "record_id", *_PAIR, "event_time")
+    _flagged_batches(clicks, root, f"{root}/checkpoint",
+                     lambda batch, batch_id: write_batch(batch, f"{root}/flags", batch_id))
+    schema = T.StructType([*clicks.schema.fields, *(T.StructField(flag, T.IntegerType()) for flag in FLAG_COLUMNS)])
+    return read_batches(spark, f"{root}/flags", schema).select("record_id", *_PAIR, "event_time", *FLAG_COLUMNS)
 
 
 METRIC_KEYS = ["channel_id", "grain", "period"]
@@ -174,7 +143,7 @@ def click_channel_metrics_job(spark: SparkSession, data_dir: str, max_files_per_
     """Stream the click topic into running channel metrics plus the side tables.
 
     Two queries share the source: one quarantines undecodable records, the
-    other flags visits with keyed state and writes each micro-batch's deltas
+    other flags visits and writes each micro-batch's deltas
     for the hot, PV/UV, freshness, area, network and browser tables and the
     visit history. Totals are the sums of the per-batch deltas.
     """
@@ -184,10 +153,10 @@ def click_channel_metrics_job(spark: SparkSession, data_dir: str, max_files_per_
     rejects = decoded.where(F.col("error").isNotNull()).select("record_id", "value", "error")
     run_available(rejects, f"{root}/checkpoints/rejects", fmt="parquet", path=f"{root}/tables/click_rejects")
     wide = widen_clicks(valid_clicks(decoded))
-    flagged = flag_stream(wide, carry=["count", "address", "network", "browser_type", "source"])
+    clicks = wide.select("record_id", *_PAIR, "event_time", "count", "address", "network", "browser_type", "source")
     tables = f"{root}/tables"
-    run_available(flagged, f"{root}/checkpoints/metrics",
-                  handler=lambda batch, batch_id: write_click_metric_deltas(batch, tables, batch_id))
+    _flagged_batches(clicks, root, f"{root}/checkpoints/metrics",
+                     lambda batch, batch_id: write_click_metric_deltas(batch, tables, batch_id))
     return click_metric_totals(spark, tables).select(*METRIC_KEYS, *USER_MEASURES)
 
 

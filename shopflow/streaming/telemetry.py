@@ -1,122 +1,75 @@
-"""Telemetry streams: overspeed alerts with per-driver state, mileage windows, the product sink."""
+"""Telemetry streams: overspeed alerts, mileage windows, the product sink."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopflow.operators import telemetry as TM
 from shopflow.operators.tables import read_batches, write_batch
-from shopflow.session import ship_code, work_path
+from shopflow.session import work_path
 from shopflow.sources.tables import read_table, stream_table
 from shopflow.streaming.runner import run_available
 from shopflow.streaming.time import with_event_time
 
-# Per driver: the readings of the last ``lateness`` before the newest one,
-# kept in (time, mileage) order so a late reading can be slotted in.
-_BUFFER_STATE = T.StructType([T.StructField("ms", T.ArrayType(T.LongType())),
-                              T.StructField("mileage", T.ArrayType(T.DoubleType())),
-                              T.StructField("city", T.ArrayType(T.StringType()))])
-DEFAULT_LATENESS_MS = 3_600_000
-
-
-def _speeds_with_buffer(lateness_ms: int):
-    def run(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(chunks), ignore_index=True)
-        old_ms, old_mileage, old_city = (state.get if state.exists else ([], [], []))
-        ms = np.concatenate([np.asarray(old_ms, dtype=np.int64), new["_event_ms"].to_numpy(dtype=np.int64)])
-        mileage = np.concatenate([np.asarray(old_mileage, dtype=np.float64),
-                                  new["total_mileage"].to_numpy(dtype=np.float64)])
-        city = np.concatenate([np.asarray(old_city, dtype=object), new["city_code"].to_numpy(dtype=object)])
-        fresh = np.r_[np.zeros(len(old_ms), dtype=bool), np.ones(len(new), dtype=bool)]
-        order = np.lexsort((mileage, ms))
-        ms, mileage, city, fresh = ms[order], mileage[order], city[order], fresh[order]
-        has_prev = np.r_[False, np.ones(len(ms) - 1, dtype=bool)]
-        prev_ms = np.r_[ms[:1], ms[:-1]]
-        prev_mileage = np.r_[mileage[:1], mileage[:-1]]
-        seconds = np.floor_divide(ms - prev_ms, 1000)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            speed = np.where(has_prev & (seconds > 0), (mileage - prev_mileage) / np.maximum(seconds, 1), np.nan)
-        # Emit new readings and readings whose predecessor is new, plus every
-        # reading sharing their (time, mileage), so a decision covers the whole key.
-        touched = fresh | np.r_[False, fresh[:-1]]
-        keys = set(zip(ms[touched].tolist(), mileage[touched].tolist()))
-        emit = np.array([(t, m) in keys for t, m in zip(ms.tolist(), mileage.tolist())], dtype=bool)
-        yield pd.DataFrame({"driver_id": key[0], "city_code": city[emit], "total_mileage": mileage[emit],
-                            "_event_ms": ms[emit], "speed": speed[emit]})
-        keep = ms >= ms.max() - lateness_ms
-        state.update((ms[keep].tolist(), mileage[keep].tolist(), city[keep].tolist()))
-    return run
-
-
-def speed_stream(readings: DataFrame, lateness_ms: int = DEFAULT_LATENESS_MS) -> DataFrame:
-    """Speed of each reading since the driver's previous one in (time, mileage) order.
-
-    The state holds the driver's readings of the last ``lateness_ms`` before
-    its newest. A late reading is slotted into that buffer: it gets its own
-    speed and the reading after it is emitted again with a corrected speed. The
-    result is exact for readings arriving at most ``lateness_ms`` behind the
-    newest reading of their driver.
-    """
-    ship_code(readings.sparkSession)
-    inp = readings.select("driver_id", "city_code", "total_mileage",
-                          F.unix_millis("event_time").alias("_event_ms"))
-    out_schema = T.StructType(inp.schema.fields + [T.StructField("speed", T.DoubleType())])
-    sped = inp.groupBy("driver_id").applyInPandasWithState(
-        _speeds_with_buffer(lateness_ms), out_schema, _BUFFER_STATE, "append", GroupStateTimeout.NoTimeout)
-    return sped.select("driver_id", "city_code", "total_mileage",
-                       F.timestamp_millis("_event_ms").alias("event_time"), "speed")
-
-
-ALERT_SCHEMA = T.StructType([T.StructField("driver_id", T.StringType()), T.StructField("event_time", T.TimestampType()),
-                             T.StructField("city_code", T.StringType()), T.StructField("speed", T.DoubleType()),
-                             T.StructField("speed_limit", T.DoubleType())])
-_DECISION_KEY = ["driver_id", "event_time", "total_mileage"]
+_READING = "driver_id string, city_code string, total_mileage double, event_time timestamp, bucket long"
+_LAST = "driver_id string, bucket long, last struct<event_time: timestamp, total_mileage: double>"
+_ALERT = "driver_id string, event_time timestamp, city_code string, speed double, speed_limit double, bucket long"
+_BUCKET = ["driver_id", "bucket"]
 
 
-def decisions_for_batch(batch: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert decision per emitted reading, against the limits in force (re-read every batch).
+def decide_batch(batch: DataFrame, spark: SparkSession, data_dir: str, root: str, batch_id: int) -> None:
+    """Store one micro-batch of readings and decide again whatever it can have changed.
 
-    Readings emitted more than once in a batch (same driver, time and mileage)
-    keep the alerting one, if any.
+    Readings are kept by driver and hour, with the last reading of each hour as
+    state. A new reading, however late, changes its own hour and the first
+    reading of the driver's next hour that has any; only these hours are
+    decided, against the limits known by now. All tables are written under the
+    batch id, so a replayed batch replaces its own rows.
     """
+    def stored(name: str, schema: str) -> DataFrame:
+        return read_batches(spark, f"{root}/{name}", T.StructType.fromDDL(schema)).where(F.col("batch_id") <= batch_id)
+
+    hour = F.floor(F.unix_millis("event_time") / F.lit(TM.DEFAULT_BUCKET_MS)).cast("long")
+    reading = F.struct("event_time", "total_mileage")
+    write_batch(batch.withColumn("bucket", hour), f"{root}/readings", batch_id)
+    arrived = read_batches(spark, f"{root}/readings", T.StructType.fromDDL(_READING)).where(F.col("batch_id") == batch_id)
+    write_batch(arrived.groupBy(*_BUCKET).agg(F.max(reading).alias("last")), f"{root}/last_readings", batch_id)
+    by_hour = Window.partitionBy("driver_id").orderBy("bucket")
+    changed = (stored("last_readings", _LAST).groupBy(*_BUCKET)
+               .agg(F.max("last").alias("last"), F.max("batch_id").alias("newest"))
+               .select(*_BUCKET, F.lag("last").over(by_hour).alias("carried"),
+                       F.greatest("newest", F.lag("newest").over(by_hour)).alias("newest"))
+               .where(F.col("newest") == batch_id).drop("newest"))
+    write_batch(changed.select(*_BUCKET), f"{root}/decisions", batch_id)
+    inside = Window.partitionBy(*_BUCKET).orderBy("event_time", "total_mileage")
+    previous = F.coalesce(F.lag(reading).over(inside), F.col("carried"))
+    readings = (stored("readings", _READING).drop("batch_id").join(changed, _BUCKET).withColumn("_previous", previous)
+                .select("driver_id", "city_code", "total_mileage", "event_time", "bucket",
+                        F.col("_previous.event_time").alias("prev_event_time"),
+                        F.col("_previous.total_mileage").alias("prev_total_mileage")))
     limits = TM.decode_speed_limits(read_table(spark, data_dir, "speed_limit_log"))
-    judged = TM.speed_limit_asof(batch, limits).withColumn(
-        "is_alert", F.coalesce(F.col("speed") > F.col("speed_limit"), F.lit(False)))
-    row = F.struct("city_code", "speed", "speed_limit", "is_alert")
-    return judged.groupBy(*_DECISION_KEY).agg(F.max_by(row, F.col("is_alert")).alias("_d")).select(
-        *_DECISION_KEY, "_d.*")
+    write_batch(TM.alerts_after_previous(TM.speed_limit_asof(readings, limits), "bucket"), f"{root}/alerts", batch_id)
 
 
 def overspeed_alert_job(spark: SparkSession, data_dir: str, root: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream odometer uploads against changing city limits and write overspeed alerts.
 
-    Each micro-batch writes decisions for the readings it (re)computed under its
-    batch id, so a restart or replay neither loses nor repeats alerts; the
-    latest decision per reading is the answer. Per-driver reading buffers live
-    in the checkpointed state.
+    The result is the same in whatever order and batches the readings arrive.
+    Every batch decides the hours it touches anew; the latest decision about a
+    driver's hour holds, so a restart or replay neither loses nor repeats alerts.
     """
     root = root or work_path(spark, "overspeed")
     readings = TM.decode_odometer(stream_table(spark, data_dir, "odometer_log", max_files_per_trigger))
-    run_available(speed_stream(readings), f"{root}/checkpoint",
-                  handler=lambda batch, batch_id: write_batch(
-                      decisions_for_batch(batch, spark, data_dir), f"{root}/decisions", batch_id))
-    schema = T.StructType([*[f for f in ALERT_SCHEMA.fields if f.name in ("driver_id", "event_time")],
-                           T.StructField("total_mileage", T.DoubleType()),
-                           *[f for f in ALERT_SCHEMA.fields if f.name in ("city_code", "speed", "speed_limit")],
-                           T.StructField("is_alert", T.BooleanType())])
-    decisions = read_batches(spark, f"{root}/decisions", schema)
-    latest = decisions.groupBy(*_DECISION_KEY).agg(
-        F.max_by(F.struct("city_code", "speed", "speed_limit", "is_alert"), F.col("batch_id")).alias("_d"))
-    return latest.where(F.col("_d.is_alert")).select(
-        "driver_id", "event_time", "_d.city_code", "_d.speed", "_d.speed_limit")
+    run_available(readings, f"{root}/checkpoint",
+                  handler=lambda batch, batch_id: decide_batch(batch, spark, data_dir, root, batch_id))
+    latest = read_batches(spark, f"{root}/decisions", T.StructType.fromDDL("driver_id string, bucket long")).groupBy(
+        *_BUCKET).agg(F.max("batch_id").alias("batch_id"))
+    alerts = read_batches(spark, f"{root}/alerts", T.StructType.fromDDL(_ALERT))
+    return alerts.join(latest, [*_BUCKET, "batch_id"]).select(
+        "driver_id", "event_time", "city_code", "speed", "speed_limit")
 
 
 def _mileage_window_job(spark: SparkSession, data_dir: str, name: str, time_col: str | None,
