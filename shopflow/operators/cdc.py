@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.functions.json import as_long, evaluate_once, json_field, json_map
+from shopflow.functions.json import as_long, evaluate_once, is_object, json_struct
 
 COLUMN_STRUCT = T.StructType([
     T.StructField("column_name", T.StringType()),
@@ -66,6 +66,9 @@ def changes_to_messages(changes: DataFrame, poll_number: int = 1) -> DataFrame:
     return changes.select(F.to_json(msg, {"ignoreNullFields": "false"}).alias("value"))
 
 
+_MESSAGE_FIELDS = ["logFileName", "logFileOffset", "dbName", "tableName", "eventType", "columnValueList", "timestamp"]
+
+
 def decode_changes(raw: DataFrame, value_col: str = "value", passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Decode change messages; ``reason`` is null for usable ones.
 
@@ -73,11 +76,12 @@ def decode_changes(raw: DataFrame, value_col: str = "value", passthrough: tuple[
     ``columnValueList``), ``unknown_event_type``, ``empty_columns``.
     """
     stage = raw.select(*[F.col(c) for c in passthrough],
-                       json_map(F.col(value_col)).alias("_m"))
+                       json_struct(F.col(value_col), _MESSAGE_FIELDS, ("columnValueList",)).alias("_m"))
     m = F.col("_m")
-    stage = stage.select("*", F.from_json(json_field(m, "columnValueList"), _WIRE_COLUMNS).alias("_cols"))
-    event_type = json_field(m, "eventType")
-    reason = (F.when(m.isNull() | F.col("_cols").isNull(), F.lit("malformed"))
+    listed = F.when(F.schema_of_variant(m["columnValueList"]).startswith("ARRAY"), m["columnValueList"])
+    stage = stage.select("*", F.from_json(F.to_json(listed), _WIRE_COLUMNS).alias("_cols"))
+    event_type = m["eventType"]
+    reason = (F.when(~is_object(m) | F.col("_cols").isNull(), F.lit("malformed"))
               .when(~F.coalesce(event_type.isin(*EVENT_TYPES), F.lit(False)), F.lit("unknown_event_type"))
               .when(F.size("_cols") == 0, F.lit("empty_columns")))
     columns = F.transform("_cols", lambda c: F.struct(
@@ -86,12 +90,11 @@ def decode_changes(raw: DataFrame, value_col: str = "value", passthrough: tuple[
     return evaluate_once(
         stage,
         *[F.col(c) for c in passthrough],
-        json_field(m, "logFileName").alias("log_file_name"),
-        as_long(json_field(m, "logFileOffset")).alias("log_file_offset"),
-        F.concat(F.lit("mysql."), json_field(m, "dbName"), F.lit("."),
-                 json_field(m, "tableName")).alias("target_table"),
+        m["logFileName"].alias("log_file_name"),
+        as_long(m["logFileOffset"]).alias("log_file_offset"),
+        F.concat(F.lit("mysql."), m["dbName"], F.lit("."), m["tableName"]).alias("target_table"),
         event_type.alias("event_type"),
-        as_long(json_field(m, "timestamp")).alias("execute_time"),
+        as_long(m["timestamp"]).alias("execute_time"),
         F.get(F.col("_cols"), 0)["columnValue"].alias("row_key"),
         columns.alias("columns"),
         reason.alias("reason"))

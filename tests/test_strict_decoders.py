@@ -7,7 +7,8 @@ import json
 import pytest
 
 from shopflow.operators import clicks, pages, telemetry
-from shopflow.operators.cdc import apply_operations
+from shopflow.operators.ads import decode_ads
+from shopflow.operators.cdc import apply_operations, decode_changes
 from shopflow.operators.orders import parse_amount
 from shopflow.sources.sinks import read_csv, write_csv
 
@@ -62,3 +63,14 @@ def test_csv_keeps_every_text(spark, tmp_path):
     df = spark.createDataFrame(rows, "a string, b string")
     write_csv(df, str(tmp_path / "out"))
     assert sorted(map(tuple, read_csv(spark, str(tmp_path / "out"), df.schema).collect()), key=str) == sorted(rows, key=str)
+
+
+def test_ad_and_change_lines(spark):
+    ad = {"user_id": 1, "timestamp": "2024-01-01T10:00:00.000+0800"}
+    lines = [json.dumps({"message": json.dumps(ad)}), json.dumps({"message": ad}), "[]", None]
+    decoded = decode_ads(spark.createDataFrame([(line,) for line in lines], "value string"))
+    assert [r.error is None for r in decoded.collect()] == [True, False, False, False]
+    change = {"eventType": "INSERT", "columnValueList": [{"columnName": "a", "columnValue": 1, "isValid": True}]}
+    lines = [change, change | {"columnValueList": json.dumps(change["columnValueList"])}, change | {"columnValueList": []}]
+    decoded = decode_changes(spark.createDataFrame([(json.dumps(line),) for line in lines], "value string"))
+    assert [(r.reason, r.row_key) for r in decoded.collect()] == [(None, "1"), ("malformed", None), ("empty_columns", None)]
