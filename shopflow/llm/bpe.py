@@ -81,7 +81,7 @@ def merge_piece(piece: bytes, places: dict[bytes, int]) -> list[int]:
 class _Pieces(dict):
     """Packed token ids by piece; forgets all when it holds ``limit`` pieces."""
 
-    def __init__(self, places: dict[bytes, int], limit: int = 500_000):
+    def __init__(self, places: dict[bytes, int], limit: int = 300_000):
         self.places, self.limit = places, limit
 
     def __missing__(self, piece: str) -> bytes:
@@ -100,6 +100,11 @@ def _known_pieces(digest: int) -> dict[str, _Pieces]:
     return {}
 
 
+def _slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts and results are held at a time."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def encode_documents(docs: DataFrame, path: str | None = None, pattern: str = PATTERN) -> DataFrame:
     """``doc_id`` and ``ids`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -119,7 +124,7 @@ def encode_documents(docs: DataFrame, path: str | None = None, pattern: str = PA
         if "pieces" not in known:
             known["pieces"] = _Pieces(vocabulary.value)
         pieces, split = known["pieces"], regex.compile(pattern).findall
-        for batch in batches:
+        for batch in _slices(batches):
             ids = [b"".join(map(pieces.__getitem__, split(text or ""))) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -134,7 +139,7 @@ def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = vocabulary.value.__getitem__
-        for batch in batches:
+        for batch in _slices(batches):
             decoded = [b"".join(map(token, memoryview(ids or b"").cast("I"))) for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
                                              ["doc_id", "ids", "decoded"])
