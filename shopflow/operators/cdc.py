@@ -133,23 +133,48 @@ def cell_operations(changes: DataFrame) -> DataFrame:
         "log_file_name", "log_file_offset")
 
 
-def apply_operations(ops: DataFrame) -> DataFrame:
-    """Fold cell operations into replica rows ``table_name, row_key, cells``.
+_ROW = ["table_name", "row_key"]
 
-    Last write wins per cell; a DELETE clears every cell written before it; a
-    later write recreates the row with only the cells written since. Rows left
-    without cells are absent.
-    """
-    keys = ["table_name", "row_key"]
-    last_delete = (ops.where(F.col("op") == "DELETE").groupBy(*keys)
-                   .agg(F.max(_position()).alias("_deleted_at")))
+
+def _last_deletes(ops: DataFrame) -> DataFrame:
+    return (ops.where(F.col("op") == "DELETE").groupBy(*_ROW)
+            .agg(F.max(_position()).alias("_deleted_at")))
+
+
+def _surviving_cells(ops: DataFrame) -> DataFrame:
+    """The last write of each cell, unless its row was deleted after it."""
+    keys, last_delete = _ROW, _last_deletes(ops)
     last_put = (ops.where(F.col("op") == "PUT").groupBy(*keys, "column_name")
                 .agg(F.max_by("column_value", _position()).alias("column_value"),
                      F.max(_position()).alias("_written_at")))
     # Keys compare null-safe: a row without a key is deleted like any other.
     deleted = last_delete.select(*[F.col(k).alias(f"_{k}") for k in keys], "_deleted_at")
-    live = (last_put.join(deleted, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left")
+    return (last_put.join(deleted, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left")
             .where(F.col("_deleted_at").isNull() | (F.col("_written_at") > F.col("_deleted_at"))))
-    return live.groupBy(*keys).agg(
+
+
+def compact_operations(ops: DataFrame) -> DataFrame:
+    """The operations that still matter: each live cell's last write and each row's last delete.
+
+    Columns are those of :func:`cell_operations`. Folding newer operations into
+    the compacted ones gives the same replica as folding all of them. Deletes
+    stay for good, so a write that is sent again later cannot revive a row.
+    """
+    at = lambda position: [F.col(f"{position}.log_file_name"), F.col(f"{position}.log_file_offset")]
+    puts = _surviving_cells(ops).select(F.lit("PUT").alias("op"), *_ROW, "column_name", "column_value",
+                                        *at("_written_at"))
+    deletes = _last_deletes(ops).select(F.lit("DELETE").alias("op"), *_ROW, F.lit("").alias("column_name"),
+                                        F.lit(None).cast("string").alias("column_value"), *at("_deleted_at"))
+    return puts.unionByName(deletes)
+
+
+def apply_operations(ops: DataFrame) -> DataFrame:
+    """Fold cell operations into replica rows ``table_name, row_key, cells``.
+
+    Last write wins per cell; a DELETE clears every cell written before it; a
+    later write recreates the row with only the cells written since. Rows left
+    without cells are absent.
+    """
+    return _surviving_cells(ops).groupBy(*_ROW).agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("column_name", "column_value"))))
         .alias("cells"))

@@ -17,7 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.periods import CLICK_GRAINS, period
-from shopflow.operators.visits import first_visit_keys, hour_minimums, key_time, visit_key
+from shopflow.operators.rules import asof_lookup
+from shopflow.operators.visits import (
+    after_history, first_visit_keys, history_seeds, hour_minimums, key_time, visit_key,
+)
 
 GRAIN_FLAGS = {"hour": "is_hour_new", "day": "is_day_new", "month": "is_month_new"}
 
@@ -113,7 +116,7 @@ def _rollup_measures(kind: str) -> dict[str, Column]:
 
 
 def channel_metrics_from_clicks(clicks: DataFrame, dims: Sequence[str] = (), kind: str = "users",
-                                offset_hours: int = 8) -> DataFrame:
+                                offset_hours: int = 8, history: DataFrame | None = None) -> DataFrame:
     """Channel metrics straight from valid clicks, decoding and shuffling them once.
 
     Clicks are first combined per (user, channel, UTC+8 hour, *dims) -- a
@@ -124,21 +127,28 @@ def channel_metrics_from_clicks(clicks: DataFrame, dims: Sequence[str] = (), kin
     channel): a row is first in its hour, day, month or pair when its earliest
     key is the smallest there. All windows share the one shuffle by (user,
     channel). ``kind`` is ``"users"`` (PV = sum of count, new/returning users)
-    or ``"visits"`` (PV = clicks, new/repeat visits).
+    or ``"visits"`` (PV = clicks, new/repeat visits). ``history`` holds the last
+    visits of earlier runs; the result then counts what ``clicks`` add to them.
     """
     hour = period(F.col("event_time"), CLICK_GRAINS["hour"], offset_hours)
     combined = (clicks.select("user_id", "channel_id", *dims, "count",
                               visit_key(F.col("event_time"), F.col("record_id")).alias("k"),
                               hour.alias("hour"))
                 .groupBy("user_id", "channel_id", "hour", *dims)
-                .agg(F.min("k").alias("k"), F.sum("count").alias("pv"), F.count(F.lit(1)).alias("rows"))
-                .repartition("user_id", "channel_id"))
+                .agg(F.min("k").alias("k"), F.sum("count").alias("pv"), F.count(F.lit(1)).alias("rows")))
+    if history is not None:
+        combined = combined.unionByName(history_seeds(history, offset_hours), allowMissingColumns=True)
+    combined = combined.repartition("user_id", "channel_id")
     pair = ["user_id", "channel_id"]
     scopes = {"is_new": pair, "is_hour_new": [*pair, F.col("hour")],
               "is_day_new": [*pair, F.substring("hour", 1, 8)], "is_month_new": [*pair, F.substring("hour", 1, 6)]}
     flagged = combined.withColumns({
         flag: (F.col("k") == F.min("k").over(Window.partitionBy(*scope))).cast("int")
         for flag, scope in scopes.items()})
+    if history is not None:
+        flagged = (flagged.withColumn("_counts", after_history().cast("int"))
+                   .where(F.col("rows").isNotNull())
+                   .withColumns({flag: F.col(flag) * F.col("_counts") for flag in scopes}))
     # Day and month periods are prefixes of the hour period text.
     entries = [F.struct(F.lit(g).alias("grain"), F.substring("hour", 1, len(fmt)).alias("period"),
                         F.col(GRAIN_FLAGS[g]).alias("is_period_new"))
@@ -169,3 +179,37 @@ def window_deltas_from_clicks(clicks: DataFrame, size: str = "3 seconds", offset
     return out.select("channel_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "pv", F.coalesce("new_users", F.lit(0)).alias("new_users"),
                       F.coalesce("day_uv", F.lit(0)).alias("day_uv"))
+
+
+def retention_cohorts(clicks: DataFrame, offset_hours: int = 8) -> DataFrame:
+    """Users of each channel by the month they were first seen and the months they came back in.
+
+    A user belongs to the month of the earliest click on the channel. Clicks are
+    first reduced to one row per (channel, user, month), so windows over one
+    user's months stay small however many clicks the user sends.
+    """
+    active = clicks.select("channel_id", "user_id", period(
+        F.col("event_time"), CLICK_GRAINS["month"], offset_hours).alias("active_month")).distinct()
+    joined = F.min("active_month").over(Window.partitionBy("channel_id", "user_id"))
+    users = (active.withColumn("cohort_month", joined).groupBy("channel_id", "cohort_month", "active_month")
+             .agg(F.count(F.lit(1)).alias("users")))
+    # Every user of a cohort is active in its first month.
+    whole = F.max(F.when(F.col("active_month") == F.col("cohort_month"), F.col("users")))
+    return users.withColumn("cohort_users", whole.over(Window.partitionBy("channel_id", "cohort_month"))).select(
+        "channel_id", "cohort_month", "active_month", "users", "cohort_users")
+
+
+def orders_by_last_channel(orders: DataFrame, clicks: DataFrame, offset_hours: int = 8) -> DataFrame:
+    """Order count and paid amount per (channel, day of ordering); each order counts once.
+
+    An order goes to the channel of its buyer's last click up to ``create_time``,
+    a wall-clock time at ``offset_hours``; without one its channel is null.
+    """
+    bought = orders.select(
+        "user_id", "pay_amount", F.date_format("create_time", "yyyy-MM-dd").alias("day"),
+        F.concat(F.col("create_time").cast("string"), F.lit(f"{offset_hours:+03d}:00")).cast("timestamp").alias("ordered_at"))
+    visits = clicks.select(F.col("user_id").cast("string").alias("visitor"), "event_time", "record_id", "channel_id")
+    credited = asof_lookup(bought, visits, "user_id", "ordered_at", "visitor", "event_time",
+                           ["event_time", "record_id"], ["channel_id"])
+    return credited.groupBy("channel_id", "day").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("pay_amount").cast("decimal(28,2)").alias("pay_amount"))

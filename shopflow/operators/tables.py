@@ -41,8 +41,9 @@ def keyed_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
 
 
 def keyed_delete(target: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Remove whole rows by key; absent keys are a no-op."""
-    return target.join(keys_df.select(*keys).distinct(), list(keys), "left_anti")
+    """Remove whole rows by key; absent keys are a no-op and a null key matches a null key."""
+    gone = keys_df.select(*[F.col(k).alias(f"_gone_{k}") for k in keys]).distinct()
+    return target.join(gone, [F.col(k).eqNullSafe(F.col(f"_gone_{k}")) for k in keys], "left_anti")
 
 
 def accumulate_counters(totals: DataFrame | None, deltas: DataFrame, keys: Sequence[str],

@@ -62,15 +62,29 @@ def key_record_id(key_col: str) -> Column:
 
 
 def hour_minimums(clicks: DataFrame, history: DataFrame | None = None, offset_hours: int = 8) -> DataFrame:
-    """Earliest visit key per (user, channel, UTC+8 hour), history seeds included."""
-    base = clicks.select(*_PAIR, "event_time", "record_id")
-    if history is not None:
-        seeds = history.select(*_PAIR, F.col("last_visited_time").alias("event_time"),
-                               F.lit(SEED_RECORD_ID).cast("bigint").alias("record_id"))
-        base = base.unionByName(seeds)
-    base = base.select(*_PAIR, visit_key(F.col("event_time"), F.col("record_id")).alias("k"),
-                       period(F.col("event_time"), CLICK_GRAINS["hour"], offset_hours).alias("hour"))
-    return base.groupBy(*_PAIR, "hour").agg(F.min("k").alias("k"))
+    """Earliest visit key per (user, channel, UTC+8 hour), and one row per pair of ``history``."""
+    base = clicks.select(*_PAIR, visit_key(F.col("event_time"), F.col("record_id")).alias("k"),
+                         period(F.col("event_time"), CLICK_GRAINS["hour"], offset_hours).alias("hour"))
+    firsts = base.groupBy(*_PAIR, "hour").agg(F.min("k").alias("k"))
+    return firsts if history is None else firsts.unionByName(history_seeds(history, offset_hours))
+
+
+def history_seeds(history: DataFrame, offset_hours: int = 8) -> DataFrame:
+    """Stored last visits as rows ``user_id, channel_id, k, hour`` that order before any real record."""
+    last = F.col("last_visited_time")
+    return history.select(*_PAIR, visit_key(last, F.lit(SEED_RECORD_ID).cast("bigint")).alias("k"),
+                          period(last, CLICK_GRAINS["hour"], offset_hours).alias("hour"))
+
+
+def is_seed() -> Column:
+    """Whether the row's key ``k`` comes from :func:`history_seeds`."""
+    return key_record_id("k") == F.lit(SEED_RECORD_ID)
+
+
+def after_history() -> Column:
+    """Whether ``k`` lies after its pair's stored last visit; an older visit is first in no period."""
+    stored = F.max(F.when(is_seed(), F.col("k"))).over(Window.partitionBy(*_PAIR))
+    return stored.isNull() | (F.col("k") > stored)
 
 
 def first_visit_keys(hour_first: DataFrame, offset_hours: int = 8) -> DataFrame:
@@ -88,12 +102,15 @@ def first_visit_keys(hour_first: DataFrame, offset_hours: int = 8) -> DataFrame:
     rows = hour_first.repartition(*pair)
 
     def first_in(*scope) -> Column:
-        return (F.col("k") == F.min("k").over(Window.partitionBy(*pair, *scope))).cast("int")
+        return ((F.col("k") == F.min("k").over(Window.partitionBy(*pair, *scope))) & after_history()).cast("int")
 
-    flags = rows.select("k", first_in().alias("is_new"), F.lit(1).alias("is_hour_new"),
+    # Only a stored visit in the same hour keeps an hour's earliest click from being its first.
+    stored_hour = F.max(F.when(is_seed(), F.col("hour"))).over(Window.partitionBy(*pair))
+    first_of_hour = after_history() & (stored_hour.isNull() | (F.col("hour") != stored_hour))
+    flags = rows.select("k", first_in().alias("is_new"), first_of_hour.cast("int").alias("is_hour_new"),
                         first_in(day).alias("is_day_new"), first_in(month).alias("is_month_new"),
                         "channel_id")
-    return flags.where(key_record_id("k") != F.lit(SEED_RECORD_ID))
+    return flags.where(~is_seed())
 
 
 def first_visit_marks(clicks: DataFrame, history: DataFrame | None = None,
@@ -101,8 +118,8 @@ def first_visit_marks(clicks: DataFrame, history: DataFrame | None = None,
     """``record_id`` plus the four flags, for visits that have at least one flag set.
 
     ``history`` (``user_id, channel_id, last_visited_time``) seeds earlier runs:
-    a pair found there is not new, and its previous visit time starts at the
-    stored time.
+    a pair found there is not new, its previous visit time starts at the stored
+    time, and a late visit from before that time gets no flag.
     """
     keys = first_visit_keys(hour_minimums(clicks, history, offset_hours), offset_hours)
     return keys.select(key_record_id("k").alias("record_id"), *FLAG_COLUMNS)

@@ -159,3 +159,10 @@ AD_MESSAGE_REJECTS_SQL = AD_LINES_CTE + r"""
 )
 SELECT value, error FROM judged WHERE error IS NOT NULL
 """
+
+AD_REACH_BY_SOURCE_DAILY_SQL = AD_LINES_CTE + r"""
+SELECT day, ad_source, ad_media,
+       CAST(count(DISTINCT nullif(user_id, '')) AS DOUBLE) AS uv,
+       CAST(count(DISTINCT nullif(click_user_id, '')) AS DOUBLE) AS click_uv
+FROM flagged GROUP BY day, ad_source, ad_media
+"""

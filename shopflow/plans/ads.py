@@ -75,16 +75,29 @@ def ad_reach_monthly_from_daily(spark: SparkSession, data_dir: str) -> DataFrame
     return A.reach_estimates(monthly).select("month", "ad_campaign", "uv", "click_uv")
 
 
-def ad_metrics_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagged ad events into a day-partitioned store with counts and reach sketches."""
+def _store_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = enriched_ads(spark, data_dir).withColumn("day", A.ad_day(F.col("event_time")))
     keys = ["day", *INGEST_DIMS]
     sketches = A.reach_sketches(enriched, keys)
     rolled = enriched.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("events"), F.sum("click_cnt").cast("bigint").alias("click_cnt"),
         F.sum("is_new").cast("bigint").alias("new_cnt"), *[c.alias(n) for n, c in sketches.items()])
-    stored = write_partitioned(rolled, work_path(spark, "ad_metrics_store"), ["day"])
-    return A.reach_estimates(stored).select(*keys, "events", "click_cnt", "new_cnt", "uv", "click_uv")
+    return write_partitioned(rolled, work_path(spark, "ad_metrics_store"), ["day"])
+
+
+def ad_metrics_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged ad events into a day-partitioned store with counts and reach sketches."""
+    return A.reach_estimates(_store_metrics(spark, data_dir)).select(
+        "day", *INGEST_DIMS, "events", "click_cnt", "new_cnt", "uv", "click_uv")
+
+
+def ad_reach_by_source_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily reach per ad source and media, merged from the sketches of the metrics store.
+
+    Someone seen in several campaigns or cities of a source counts once.
+    """
+    keys = ["day", "ad_source", "ad_media"]
+    return A.reach_estimates(A.merge_reach(_store_metrics(spark, data_dir), keys)).select(*keys, "uv", "click_uv")
 
 
 def normalize_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:

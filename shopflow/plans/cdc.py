@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import cdc as K
 from shopflow.operators import orders as O
+from shopflow.operators.tables import keyed_delete
 from shopflow.session import work_path
 from shopflow.sources.tables import read_table, write_partitioned
 
+# Changes before this instant are an earlier run's; later ones arrive as a new batch.
+RUN_CUT = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+
 
 def binlog_change_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One change row per changed binlog row; also publishes each as a JSON message."""
@@ -69,3 +75,33 @@ def binlog_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = write_partitioned(K.apply_operations(K.cell_operations(decoded)), f"{root}/replica", ["table_name"])
     orders = stored.where(F.col("table_name") == "mysql.shop.orders").select("row_key", "cells")
     return O.order_totals(O.widen_orders(O.decode_orders(orders)), ["pay_method"])
+
+
+def _before_cut() -> Column:
+    """Whether a change belongs to the earlier run; one without a time does not."""
+    return F.coalesce(F.col("execute_time") < int(RUN_CUT.timestamp() * 1000), F.lit(False))
+
+
+def cdc_replica_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replica tables from a compacted operation log plus one new batch.
+
+    The earlier run leaves only its compacted log. The later run folds in the new
+    changes and the earlier INSERTs once more, as a restarted publisher re-sends
+    them, and stores the log that the next run starts from.
+    """
+    changes, root = cdc_decode_messages(spark, data_dir), work_path(spark, "compacted_ops")
+    K.compact_operations(K.cell_operations(changes.where(_before_cut()))).write.parquet(f"{root}/earlier")
+    batch = K.cell_operations(changes.where(~_before_cut() | (F.col("event_type") == "INSERT")))
+    K.compact_operations(spark.read.parquet(f"{root}/earlier").unionByName(batch)).write.parquet(f"{root}/later")
+    return K.apply_operations(spark.read.parquet(f"{root}/later"))
+
+
+def replica_delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored replica tables without the rows that were deleted at the source since."""
+    changes, root = cdc_decode_messages(spark, data_dir), work_path(spark, "replica_deletes")
+    stored = write_partitioned(K.apply_operations(K.cell_operations(changes.where(_before_cut()))),
+                               f"{root}/before", ["table_name"])
+    deleted = changes.where((F.col("event_type") == "DELETE") & F.col("execute_time").isNotNull() & ~_before_cut())
+    kept = keyed_delete(stored, deleted.select(F.col("target_table").alias("table_name"), "row_key"),
+                        ["table_name", "row_key"])
+    return write_partitioned(kept, f"{root}/after", ["table_name"]).select("table_name", "row_key", "cells")

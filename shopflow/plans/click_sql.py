@@ -5,6 +5,8 @@ and ``count(DISTINCT ...)`` for unique visitors -- and the tests compare the
 Spark jobs with them.
 """
 
+from shopflow.plans.order_sql import WIDE_ORDERS
+
 # Decoded valid clicks with UTC+8 periods; shared prefix of every statement below.
 VALID_CLICKS_CTE = r"""
 WITH env AS (
@@ -297,3 +299,33 @@ SELECT record_id, grain, period, channel_id, user_id, count,
        CAST(rn_pair = 1 AS INTEGER) AS is_new, CAST(rn = 1 AS INTEGER) AS is_period_new
 FROM ranked
 """
+
+# Totals over all clicks: what an earlier and a later run must add up to.
+CHANNEL_METRICS_FROM_HISTORY_SQL = CHANNEL_USERS_CTE + r"""
+SELECT channel_id, grain, period, CAST(sum(count) AS BIGINT) AS pv, CAST(count(DISTINCT user_id) AS BIGINT) AS uv,
+       CAST(count(DISTINCT user_id) FILTER (WHERE first_period = period) AS BIGINT) AS new_count,
+       CAST(count(DISTINCT user_id) FILTER (WHERE first_period < period) AS BIGINT) AS old_count
+FROM g2 GROUP BY channel_id, grain, period
+"""
+
+CHANNEL_RETENTION_COHORTS_SQL = CHANNEL_USERS_CTE + r"""
+, months AS (SELECT * FROM g2 WHERE grain = 'month'), cohorts AS (
+  SELECT channel_id, first_period, count(DISTINCT user_id) AS cohort_users FROM months GROUP BY ALL
+)
+SELECT channel_id, first_period AS cohort_month, period AS active_month,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users, CAST(any_value(cohort_users) AS BIGINT) AS cohort_users
+FROM months JOIN cohorts USING (channel_id, first_period) GROUP BY channel_id, first_period, period
+"""
+
+CHANNEL_ORDER_ATTRIBUTION_SQL = VALID_CLICKS_CTE + ", replica_rows AS (SELECT row_key, cells FROM order_replica),\n" \
+    + WIDE_ORDERS.replace("grains AS", "order_grains AS") + r"""
+, credited AS (
+  SELECT o.row_key, any_value(o.day) AS day, any_value(o.pay_amount) AS pay_amount,
+         arg_max(v.channel_id, (v.event_time, v.record_id)) AS channel_id
+  FROM dated o LEFT JOIN valid v
+    ON CAST(v.user_id AS VARCHAR) = o.user_id AND v.event_time <= o.create_time - INTERVAL 8 HOUR
+  WHERE o.create_time IS NOT NULL GROUP BY o.row_key
+)
+SELECT channel_id, day, CAST(count(*) AS BIGINT) AS order_count, CAST(sum(pay_amount) AS DECIMAL(28,2)) AS pay_amount
+FROM credited GROUP BY channel_id, day
+"""

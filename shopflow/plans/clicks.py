@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from shopflow.operators.clicks import click_rejects, decode_clicks, valid_clicks, widen_clicks
 from shopflow.operators.metrics import (
     channel_hot as _channel_hot, channel_metric, channel_metrics_from_clicks, expand_click_grains as _expand,
-    top_channels, window_deltas_from_clicks,
+    orders_by_last_channel, retention_cohorts, top_channels, window_deltas_from_clicks,
 )
+from shopflow.operators.orders import decode_orders
 from shopflow.operators.tables import accumulate_counters, read_batches, write_batch
 from shopflow.operators.visits import (
     FLAG_COLUMNS, upsert_visit_history, user_visit_history as _history, visit_flags as _flags,
@@ -166,6 +167,37 @@ def channel_counters_accumulate(spark: SparkSession, data_dir: str) -> DataFrame
     return totals.select(*keys, *measures)
 
 
+def channel_metrics_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A later run's PV, UV, new and returning users added to an earlier run's stored totals.
+
+    The later run reads no earlier click: it knows past visits only from the
+    stored history. Each run's measures lie in a ``batch_id`` folder of their
+    own, so repeating a run replaces its share instead of adding it again.
+    """
+    keys, measures = ["channel_id", "grain", "period"], ["pv", "uv", "new_count", "old_count"]
+    root = work_path(spark, "channel_metric_runs")
+    before, after = _split_history(spark, data_dir)
+    write_batch(_history(before), f"{root}/history", 0)
+    write_batch(channel_metrics_from_clicks(before).select(*keys, *measures), f"{root}/metrics", 0)
+
+    stored = spark.read.parquet(f"{root}/history/batch_id=0")
+    write_batch(channel_metrics_from_clicks(after, history=stored).select(*keys, *measures), f"{root}/metrics", 1)
+    write_batch(upsert_visit_history(stored, _history(after)), f"{root}/history", 1)
+    write_batch(accumulate_counters(None, read_batches(spark, f"{root}/metrics"), keys, measures), f"{root}/totals", 1)
+    return spark.read.parquet(f"{root}/totals/batch_id=1")
+
+
+def channel_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, how many of the users first seen in a month come back in each later month."""
+    return retention_cohorts(clicks(spark, data_dir))
+
+
+def channel_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and paid amount per day and channel that the buyer visited last before ordering."""
+    orders = decode_orders(read_table(spark, data_dir, "order_replica")).where(F.col("create_time").isNotNull())
+    return orders_by_last_channel(orders, clicks(spark, data_dir))
+
+
 def user_visit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last visit time and visit count per user and channel."""
     return _history(clicks(spark, data_dir))

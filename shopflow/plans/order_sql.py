@@ -1,7 +1,7 @@
 """Cross-check SQL (DuckDB dialect) for the order and change-capture jobs, over the raw tables."""
 
 # Decoded, widened orders of a replica relation named ``replica_rows(row_key, cells)``.
-_WIDE_ORDERS = r"""
+WIDE_ORDERS = r"""
 wide AS (
   SELECT row_key,
     cells['orderId'] AS order_id, cells['userId'] AS user_id, cells['merchantId'] AS merchant_id,
@@ -34,42 +34,42 @@ wide AS (
 
 _REPLICA = "WITH replica_rows AS (SELECT row_key, cells FROM order_replica),\n"
 
-DECODE_ORDER_CELLS_SQL = _REPLICA + _WIDE_ORDERS + r"""
+DECODE_ORDER_CELLS_SQL = _REPLICA + WIDE_ORDERS + r"""
 SELECT row_key, order_id, user_id, merchant_id, commodity_id, pay_method, order_amount,
        benefit_amount, voucher_amount, pay_amount, activity_num, create_time, pay_time
 FROM wide
 """
 
-WIDEN_ORDERS_SQL = _REPLICA + _WIDE_ORDERS + r"""
+WIDEN_ORDERS_SQL = _REPLICA + WIDE_ORDERS + r"""
 SELECT row_key, order_id, user_id, merchant_id, commodity_id, pay_method, order_amount,
        benefit_amount, voucher_amount, pay_amount, activity_num, create_time, pay_time,
        day, month, year
 FROM dated
 """
 
-EXPAND_ORDER_GRAINS_SQL = _REPLICA + _WIDE_ORDERS + r"""
+EXPAND_ORDER_GRAINS_SQL = _REPLICA + WIDE_ORDERS + r"""
 SELECT row_key, grain, period, pay_method, merchant_id, pay_amount FROM grains
 """
 
-PAYMENT_TOTALS_SQL = _REPLICA + _WIDE_ORDERS + r"""
+PAYMENT_TOTALS_SQL = _REPLICA + WIDE_ORDERS + r"""
 SELECT pay_method, grain, period, CAST(sum(pay_amount) AS DECIMAL(28,2)) AS pay_amount,
        CAST(count(*) AS BIGINT) AS order_count
 FROM grains GROUP BY pay_method, grain, period
 """
 
-MERCHANT_TOTALS_SQL = _REPLICA + _WIDE_ORDERS + r"""
+MERCHANT_TOTALS_SQL = _REPLICA + WIDE_ORDERS + r"""
 SELECT merchant_id, grain, period, CAST(sum(pay_amount) AS DECIMAL(28,2)) AS pay_amount,
        CAST(count(*) AS BIGINT) AS order_count
 FROM grains GROUP BY merchant_id, grain, period
 """
 
-ORDER_PERIOD_TOTALS_SQL = _REPLICA + _WIDE_ORDERS + r"""
+ORDER_PERIOD_TOTALS_SQL = _REPLICA + WIDE_ORDERS + r"""
 SELECT grain, period, CAST(sum(pay_amount) AS DECIMAL(28,2)) AS pay_amount,
        CAST(count(*) AS BIGINT) AS order_count
 FROM grains GROUP BY grain, period
 """
 
-ORDER_TOTALS_JOB_SQL = _REPLICA + _WIDE_ORDERS + r"""
+ORDER_TOTALS_JOB_SQL = _REPLICA + WIDE_ORDERS + r"""
 SELECT 'pay_method' AS dimension, pay_method AS dim_value, grain, period,
        CAST(sum(pay_amount) AS DECIMAL(28,2)) AS pay_amount, CAST(count(*) AS BIGINT) AS order_count
 FROM grains GROUP BY pay_method, grain, period
@@ -154,7 +154,7 @@ _REPLICA_FROM_CHANGES = "WITH " + _DECODED_CHANGES + _CELL_OPS + r"""
 
 CHANGELOG_ORDER_TOTALS_SQL = _REPLICA_FROM_CHANGES + \
     ", replica_rows AS (SELECT row_key, cells FROM replica WHERE table_name = 'mysql.shop.orders'),\n" + \
-    _WIDE_ORDERS + r"""
+    WIDE_ORDERS + r"""
 SELECT pay_method, grain, period, CAST(sum(pay_amount) AS DECIMAL(28,2)) AS pay_amount,
        CAST(count(*) AS BIGINT) AS order_count
 FROM grains GROUP BY pay_method, grain, period
@@ -191,8 +191,19 @@ changes AS (
 
 BINLOG_ORDER_TOTALS_SQL = ("WITH " + _BINLOG_ACCEPTED + _CELL_OPS + _REPLICA_FROM_CHANGES.split(_CELL_OPS, 1)[1]
                            + ", replica_rows AS (SELECT row_key, cells FROM replica WHERE table_name = 'mysql.shop.orders'),\n"
-                           + _WIDE_ORDERS + r"""
+                           + WIDE_ORDERS + r"""
 SELECT pay_method, grain, period, CAST(sum(pay_amount) AS DECIMAL(28,2)) AS pay_amount,
        CAST(count(*) AS BIGINT) AS order_count
 FROM grains GROUP BY pay_method, grain, period
 """)
+
+# Replica rows of changes before March 2024 whose key no later DELETE names.
+REPLICA_DELETE_BY_KEY_SQL = (
+    "WITH " + _DECODED_CHANGES.replace("accepted AS", "every_change AS")
+    + ", accepted AS (SELECT * FROM every_change WHERE execute_time < 1709251200000)"
+    + _CELL_OPS + _REPLICA_FROM_CHANGES.split(_CELL_OPS, 1)[1] + r"""
+SELECT table_name, row_key, cells FROM replica r
+WHERE NOT EXISTS (SELECT 1 FROM every_change c
+                  WHERE c.event_type = 'DELETE' AND c.execute_time >= 1709251200000
+                    AND c.target_table = r.table_name AND c.row_key IS NOT DISTINCT FROM r.row_key)
+""")

@@ -18,6 +18,7 @@ CASES = [
     ("ad_reach_daily", A.ad_reach_daily, Q.AD_REACH_DAILY_SQL),
     ("ad_reach_monthly_from_daily", A.ad_reach_monthly_from_daily, Q.AD_REACH_MONTHLY_FROM_DAILY_SQL),
     ("ad_metrics_ingest_job", A.ad_metrics_ingest_job, Q.AD_METRICS_INGEST_JOB_SQL),
+    ("ad_reach_by_source_daily", A.ad_reach_by_source_daily, Q.AD_REACH_BY_SOURCE_DAILY_SQL),
     ("normalize_ad_log", A.normalize_ad_log, Q.NORMALIZE_AD_LOG_SELECT_SQL),
     ("widen_ad_log", A.widen_ad_log, Q.WIDEN_AD_LOG_SQL),
     ("ad_wide_json_lines", A.ad_wide_json_lines, Q.WIDEN_AD_LOG_SQL),

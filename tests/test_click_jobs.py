@@ -30,6 +30,9 @@ CASES = [
     ("visit_flags_resume", C.visit_flags_resume, Q.VISIT_FLAGS_RESUME_SQL),
     ("channel_counters_accumulate", C.channel_counters_accumulate, Q.CHANNEL_COUNTERS_ACCUMULATE_SQL),
     ("user_history_upsert", C.user_history_upsert, Q.USER_HISTORY_UPSERT_SQL),
+    ("channel_metrics_from_history", C.channel_metrics_from_history, Q.CHANNEL_METRICS_FROM_HISTORY_SQL),
+    ("channel_retention_cohorts", C.channel_retention_cohorts, Q.CHANNEL_RETENTION_COHORTS_SQL),
+    ("channel_order_attribution", C.channel_order_attribution, Q.CHANNEL_ORDER_ATTRIBUTION_SQL),
 ]
 
 

@@ -69,6 +69,35 @@ def test_visit_flags_seeded_by_history_and_equal_times(spark):
     assert flags == {10: (0, 1, 0), 11: (0, 0, 0), 12: (1, 1, 1)}
 
 
+def test_late_click_from_before_the_stored_visit_is_new_nowhere(spark):
+    clicks = spark.createDataFrame(
+        [(1, 7, 1, utc(2024, 2, 1)), (2, 7, 1, utc(2024, 3, 1, 0, 10)), (3, 7, 1, utc(2024, 3, 1, 0, 50)),
+         (4, 7, 1, utc(2024, 3, 1, 1))], "record_id bigint, user_id bigint, channel_id bigint, event_time timestamp")
+    history = spark.createDataFrame([(7, 1, utc(2024, 3, 1, 0, 30))],
+                                    "user_id bigint, channel_id bigint, last_visited_time timestamp")
+    flagged = V.visit_flags(clicks, history)
+    flags = {r.record_id: [r[f] for f in V.FLAG_COLUMNS] for r in flagged.collect()}
+    assert flags == {1: [0] * 4, 2: [0] * 4, 3: [0] * 4, 4: [0, 1, 0, 0]}
+    metrics = M.channel_metrics_from_clicks(clicks.selectExpr("*", "1 AS count"), history=history)
+    columns = ["channel_id", "grain", "period", "pv", "uv", "new_count", "old_count"]
+    assert sorted(metrics.select(columns).collect()) == sorted(M.channel_metric(
+        flagged.selectExpr("*", "1 AS count")).select(columns).collect())
+
+
+def test_compacted_operations_keep_deletes(spark):
+    schema = "op string, table_name string, row_key string, column_name string, column_value string, " \
+             "log_file_name string, log_file_offset bigint"
+    ops = spark.createDataFrame(
+        [("PUT", "t", "a", "x", "1", "f", 1), ("DELETE", "t", "a", "", None, "f", 2), ("PUT", "t", "b", "x", "1", "f", 3),
+         ("PUT", "t", "b", "x", None, "f", 4), ("PUT", "t", None, "x", "1", "f", 5), ("DELETE", "t", None, "", None, "f", 6)],
+        schema)
+    compacted = K.compact_operations(ops)
+    assert sorted((r.op, r.row_key or "", r.log_file_offset) for r in compacted.collect()) == [
+        ("DELETE", "", 6), ("DELETE", "a", 2), ("PUT", "b", 4)]
+    # Everything sent once more: neither the deleted rows nor the older value come back.
+    assert [tuple(r) for r in K.apply_operations(compacted.unionByName(ops)).collect()] == [("t", "b", {"x": None})]
+
+
 def test_click_decoder_marks_bad_records(spark):
     good = {"channelID": "5", "userID": 9, "city": None, "country": "中国", "browserType": "x"}
     rows = [  # made-up click records, several deliberately broken

@@ -24,6 +24,8 @@ CASES = [
     ("cdc_cell_operations", K.cdc_cell_operations, Q.CDC_CELL_OPERATIONS_SQL),
     ("changelog_order_totals", K.changelog_order_totals, Q.CHANGELOG_ORDER_TOTALS_SQL),
     ("binlog_change_capture_job", K.binlog_change_capture_job, Q.BINLOG_CHANGE_CAPTURE_JOB_SQL),
+    ("cdc_replica_compaction", K.cdc_replica_compaction, Q.CDC_REPLICA_SYNC_JOB_SQL),
+    ("replica_delete_by_key", K.replica_delete_by_key, Q.REPLICA_DELETE_BY_KEY_SQL),
     ("binlog_order_totals", K.binlog_order_totals, Q.BINLOG_ORDER_TOTALS_SQL),
 ]
 

@@ -24,8 +24,8 @@ def test_upsert_keeps_untouched_rows_and_columns(spark):
 
 
 def test_delete_by_key_ignores_absent_keys(spark):
-    target = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n int")
-    keys = spark.createDataFrame([("b",), ("zzz",), ("b",)], "k string")
+    target = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, n int")
+    keys = spark.createDataFrame([("b",), ("zzz",), ("b",), (None,)], "k string")
     assert [tuple(r) for r in TB.keyed_delete(target, keys, ["k"]).collect()] == [("a", 1)]
 
 
