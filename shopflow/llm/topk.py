@@ -79,6 +79,22 @@ def _reach(cells: list[dict], pivots: np.ndarray, k: int, group_of: dict[int, in
     return [(*key, float(least), float(most)) for key, (least, most) in reach.items()]
 
 
+def _query_groups(queries: dict[int, int], few: int, many: int) -> dict[int, tuple[int, int]]:
+    """First group and number of groups of each cell, given its number of queries.
+
+    Neighbouring cells share a group of up to ``few`` queries; a cell with more
+    has groups of its own, each of about ``many`` queries at most.
+    """
+    groups, first, filled = {}, 0, 0
+    for cell, n in sorted(queries.items()):
+        if filled and filled + n > few:
+            first, filled = first + 1, 0
+        parts = -(-n // many)
+        groups[cell] = first, parts
+        first, filled = (first + parts, 0) if parts > 1 else (first, filled + n)
+    return groups
+
+
 def _best(asked: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataFrame:
     """The best ``k`` of one block of data for each query of one group."""
     out = []
@@ -103,7 +119,7 @@ def _best(asked: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataFrame:
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 32,
-                    group_queries: int = 1024, block_rows: int = 16_384) -> DataFrame:
+                    group_queries: int = 1024, most_queries: int = 16_384, block_rows: int = 16_384) -> DataFrame:
     """The ``k`` other vectors of largest inner product for every row where ``is_query`` holds.
 
     ``vectors`` has ``vec_id`` and ``vector`` (array of integers, as from
@@ -114,7 +130,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, pivots: in
     searches of their own. Of rows that repeat an id the one with the smallest
     vector counts.
 
-    A task holds ``block_rows`` vectors and ``group_queries`` queries on average.
+    A task holds about ``block_rows`` vectors and ``most_queries`` queries at most,
+    also where many queries are equal; small cells share groups of ``group_queries``.
     """
     spark = vectors.sparkSession
     ship_code(spark)
@@ -135,18 +152,18 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, pivots: in
                    .where(F.col("place") <= k + 1).groupBy("cell").agg(F.collect_list("far").alias("nearest")))
         cells = [row.asDict() for row in dealt.groupBy("cell").agg(
             F.max("asked_far").alias("radius"), F.count_if("asked").alias("queries")).join(nearest, "cell").collect()]
-        groups, filled = {}, 0
-        for cell in sorted((c for c in cells if c["queries"]), key=lambda c: c["cell"]):
-            groups[cell["cell"]] = filled // group_queries
-            filled += cell["queries"]
+        groups = _query_groups({c["cell"]: c["queries"] for c in cells if c["queries"]}, group_queries, most_queries)
+        parts = dict(groups.values())
         blocks = -(-length.rows // block_rows)
-        reach = spark.createDataFrame(_reach(cells, centres, k, groups),
-                                      "group int, cell int, least double, most double")
+        reach = spark.createDataFrame(
+            [(group + part, *rest) for group, *rest in _reach(cells, centres, k, {c: first for c, (first, _) in groups.items()})
+             for part in range(parts[group])], "group int, cell int, least double, most double")
         data = (dealt.join(F.broadcast(reach), "cell").where("far between least and most")
                 .select("group", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), "vec_id", "vector"))
-        member = spark.createDataFrame(list(groups.items()), "cell int, group int")
+        member = spark.createDataFrame([(c, *group) for c, group in groups.items()], "cell int, first int, parts int")
+        part = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.col("parts")).cast("int")
         asked = (dealt.where("asked").join(F.broadcast(member), "cell")
-                 .select("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
+                 .select((F.col("first") + part).alias("group"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
                          F.col("vec_id").alias("query_id"), F.col("vector").alias("query")))
         found.append(asked.groupBy("group", "block").cogroup(data.alias("data").groupBy("group", "block")).applyInPandas(
             lambda a, d: _best(a, d, k), "query_id long, vec_id long, score long"))

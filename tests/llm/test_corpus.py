@@ -49,11 +49,12 @@ def test_benchmark_passages_with_replaced_words(spark, odd_documents):
 
 def test_nearest_vectors(spark):
     random_rows = np.random.default_rng(4).integers(-3, 4, (400, 6)) / 4
+    random_rows[100:230] = random_rows[0]  # a third of all vectors are equal
     rows = [(i, [float(x) for x in row]) for i, row in enumerate(random_rows)]  # many ties
     odd = [(1000, None), (1001, [1.0, None]), (1002, [float("nan")] * 6), (1003, [float("inf")] * 6), (1004, [2.0]),
            (1005, []), (None, [9.0] * 6)]
     table = integer_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>"))
-    found = nearest_vectors(table, F.col("vec_id") % 20 == 0, pivots=7, group_queries=6, block_rows=90).collect()
+    found = nearest_vectors(table, F.col("vec_id") % 20 == 0, pivots=7, group_queries=6, most_queries=4, block_rows=90).collect()
     whole = np.floor(random_rows * 256).astype(int)
     expected = {(q, rank, i, score) for q in range(0, 400, 20)
                 for rank, (score, i) in enumerate(sorted(((int(whole[q] @ whole[i]), i) for i in range(400) if i != q),
