@@ -1,30 +1,93 @@
-"""Repeated sentences and lines across documents.
+"""Repeated passages across documents.
 
-A unit is a line, or a sentence of a longer line. Units are compared by the
-digest of their lower-case words, so white space, punctuation and case do not
-matter. Of equal units the one in the smallest ``doc_id`` stays, and the first
-one inside that document.
+Units are the sentences, lines and paragraphs of a text, the text itself, and
+passages between words chosen by their hash. Equal passages have the same chosen
+words wherever they stand, so they are found inside long sentences too. Units are
+compared by the digest of their lower-case words, so white space, punctuation and
+case do not matter. Of equal units the one in the smallest ``doc_id`` stays, and
+the first one inside that document.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh128_digest
+from xxhash import xxh32_intdigest, xxh128_digest
 
 from shopflow.llm.storage import stored
 from shopflow.session import ship_code
 
-# A sentence ends with its closing marks before white space, or with its line.
-UNIT = re.compile(r"[^\s](?:[^\n.!?]|[.!?](?!\s))*+[.!?]?")
+# A paragraph ends before an empty line; a sentence with its closing marks before white space, or with its line.
+PARAGRAPH = re.compile(r"\S(?:[^\n]|\n(?![^\S\n]*+(?:\n|\Z)))*+")
+LINE = re.compile(r"\S[^\n]*+")
+SENTENCE = re.compile(r"\S(?:[^\n.!?]|[.!?](?!\s))*+[.!?]?")
 WORD = re.compile(r"\w+")
+# A chosen word has the smallest hash among this many words on either side.
+AROUND = 4
 _UNITS = "digest binary, doc_id long, start int, end int, again boolean"
 
 
+def _joined(parts: list[tuple[int, int]], starts: list[int], min_words: int) -> Iterator[tuple[int, int]]:
+    """``parts`` of at least ``min_words`` words, and shorter neighbours joined until they have as many."""
+    begin = None
+    for start, end in parts:
+        if bisect_left(starts, end) - bisect_left(starts, start) >= min_words:
+            begin = None
+            yield start, end
+            continue
+        begin = start if begin is None else begin
+        if bisect_left(starts, end) - bisect_left(starts, begin) >= min_words:
+            yield begin, end
+            begin = None
+
+
+def _chosen(words: list[str]) -> list[int]:
+    """Places of words chosen by the hashes around them alone, more than ``AROUND`` apart."""
+    hashes = np.fromiter(map(xxh32_intdigest, words), np.int64, len(words))
+    least = hashes.copy()
+    for far in range(1, AROUND + 1):
+        np.minimum(least[far:], hashes[:-far], out=least[far:])
+        np.minimum(least[:-far], hashes[far:], out=least[:-far])
+    chosen = []
+    for at in np.flatnonzero(hashes == least).tolist():
+        if not chosen or at - chosen[-1] > AROUND:  # equal words close together
+            chosen.append(at)
+    return chosen
+
+
+def text_units(text: str, min_words: int) -> list[tuple[bytes, int, int]]:
+    """Digest, start and end of each unit of a text, in order of their first words."""
+    places = [word.span() for word in WORD.finditer(text)]
+    if len(places) < min_words:
+        return []
+    starts = [start for start, _ in places]
+    joined = " ".join([text[start:end] for start, end in places]).lower()
+    words = joined.split(" ")
+    offsets = list(accumulate(map(len, words), lambda at, length: at + length + 1, initial=0))
+    spans = lambda kind, start, end: [part.span() for part in kind.finditer(text, start, end)]
+    chosen = _chosen(words)
+    found = {(a, b): (starts[a], places[b - 1][1]) for a, b in zip(chosen, chosen[2:]) if b - a >= min_words}
+    parts = []
+    paragraphs = spans(PARAGRAPH, 0, len(text))
+    for paragraph in paragraphs:
+        lines = spans(LINE, *paragraph)
+        for line in lines:
+            parts += _joined(spans(SENTENCE, *line), starts, min_words)
+        parts += _joined(lines, starts, min_words)
+    parts += _joined(paragraphs, starts, min_words)
+    parts.append((paragraphs[0][0], paragraphs[-1][1]))
+    for start, end in parts:  # of parts with the same words the longest, which comes last, stays
+        found[bisect_left(starts, start), bisect_left(starts, end)] = start, end
+    return [(xxh128_digest(joined[offsets[a]:offsets[b] - 1]), *found[a, b]) for a, b in sorted(found)]
+
+
 def _units(docs: DataFrame, min_words: int) -> DataFrame:
     """One row per unit of at least ``min_words`` words; ``again`` marks those that their own document has before."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,12 +97,9 @@ def _units(docs: DataFrame, min_words: int) -> DataFrame:
                 rows = []
                 for doc_id, text in zip(ids.to_pylist(), texts.to_pylist()):
                     seen = set()
-                    for unit in UNIT.finditer(text or ""):
-                        words = WORD.findall(unit[0].lower())
-                        if len(words) >= min_words:
-                            digest = xxh128_digest(" ".join(words))
-                            rows.append((digest, doc_id, unit.start(), unit.end(), digest in seen))
-                            seen.add(digest)
+                    for digest, start, end in text_units(text or "", min_words):
+                        rows.append((digest, doc_id, start, end, digest in seen))
+                        seen.add(digest)
                 columns = list(zip(*rows)) or [()] * 5
                 kinds = (pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.bool_())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -50,19 +110,27 @@ def _units(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def repeated_units(docs: DataFrame, min_words: int = 5) -> DataFrame:
-    """Units of ``docs`` (``doc_id``, ``text``) to remove: ``doc_id``, ``start``, ``end``, ``kept_in``.
+    """Passages of ``docs`` (``doc_id``, ``text``) to remove: ``doc_id``, ``start``, ``end``, ``kept_in``.
 
-    ``start`` and ``end`` are code points of the original text, end exclusive;
-    ``kept_in`` is the document whose copy stays. Units of fewer than
-    ``min_words`` words always stay. Null and empty texts have no units, rows
-    without an id are left alone, and a repeated row counts as one document:
-    its units are returned once. Other columns are ignored.
+    ``start`` and ``end`` are code points of the original text, end exclusive.
+    Units that overlap are one passage; ``kept_in`` is the first document that
+    has the longest of them. Every word removed stays in an earlier place.
+    Units of fewer than ``min_words`` words always stay. Null and empty texts
+    have no units, rows without an id are left alone, and a repeated row counts
+    as one document: its passages are returned once. Other columns are ignored.
     """
     units = stored(_units(docs, min_words), "text-units")
     first = units.groupBy("digest").agg(F.min("doc_id").alias("kept_in"), F.count(F.lit(1)).alias("places")).where(
         "places > 1").drop("places")
+    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"))
+    before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (units.join(first, "digest").where(F.col("again") | (F.col("doc_id") != F.col("kept_in")))
-            .groupBy("doc_id", "start", "end").agg(F.min("kept_in").alias("kept_in")))
+            .withColumn("opens", F.coalesce(F.col("start") >= before, F.lit(True)).cast("int"))
+            .withColumn("passage", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "passage").agg(
+                F.min("start").alias("start"), F.max("end").alias("end"),
+                F.min_by("kept_in", F.struct(F.col("start") - F.col("end"), "kept_in")).alias("kept_in"))
+            .drop("passage"))
 
 
 def without_units(docs: DataFrame, removed: DataFrame) -> DataFrame:

@@ -28,6 +28,21 @@ def test_repeated_sentences_and_lines(spark, odd_documents):
     assert repeated_units(odd_documents[0]).where("doc_id != 4 and doc_id != 5").count() == 0
 
 
+def test_repeated_passages_without_whole_long_sentences(spark):
+    rand = random.Random(5)
+    words = lambda n: ["".join(rand.choices("abcdefghij", k=6)) for _ in range(n)]
+    short, long, shared = "!! ".join(words(80)) + "!!", " ".join(words(300)), words(50)
+    rows = [(1, short), (2, short), (3, long), (4, " ".join(words(90) + long.split()[100:150] + words(90))),
+            (5, "It is. So it was.\n\nNo."), (6, "it is: so it was\nno"), (7, ". ".join(words(30) + shared + words(7))),
+            (8, ". ".join(words(9) + shared + words(30))), (9, " ".join(words(200)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    removed = repeated_units(docs)
+    assert {(r.doc_id, r.kept_in) for r in removed.collect()} == {(2, 1), (4, 3), (6, 5), (8, 7)}
+    left = {r.doc_id: r.text for r in without_units(docs, removed).collect()}
+    assert left[2] == left[6] == "" and all(left[i] == text for i, text in rows if i in (1, 3, 5, 7, 9))
+    assert set(rows[3][1].split()) - set(left[4].split()) <= set(long.split()[100:150])
+
+
 def test_benchmark_passages_with_replaced_words(spark, odd_documents):
     rand = random.Random(2)
     word = lambda: "".join(rand.choices("abcdefghij", k=6))
