@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.calibration import calibrated, fit_isotonic
-from shopflow.llm.storage import stored
+from shopflow.llm.storage import small_side, stored
 from shopflow.llm.words import words
 from shopflow.session import ship_code
 
@@ -58,21 +58,19 @@ def features_of(text: Column, lexicon: frozenset[bytes]) -> Column:
     return F.arrow_udf(run, "array<double>")(text.cast("binary"))
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, most: int = 100) -> frozenset[bytes]:
-    """``INSULTS`` and up to ``most`` words that mark toxic texts among at most ``sample_rows`` labelled ones.
+def learn_lexicon(docs: DataFrame, labels: DataFrame, min_texts: int = 5) -> frozenset[bytes]:
+    """``INSULTS`` and all words that mark toxic texts among those with a label.
 
-    A word is added if at least 2 % of the toxic texts have it, five at least,
-    and it is 20 times as frequent there as elsewhere.
+    A word is added if at least ``min_texts`` toxic texts have it and it is 20
+    times as frequent there as elsewhere. The number is fixed, so that insults of
+    a rare language are learnt as soon as enough of its texts have a label.
     """
-    sample = F.broadcast(labels.orderBy(F.xxhash64("doc_id")).limit(sample_rows))  # bounded by sample_rows
-    texts = docs.select("doc_id", "text").join(sample, "doc_id").select("label", words(F.col("text")).alias("words"))
-    sizes = labels.orderBy(F.xxhash64("doc_id")).limit(sample_rows).agg(
-        F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    texts = docs.select("doc_id", "text").join(small_side(labels), "doc_id").select("label", words(F.col("text")).alias("words"))
+    sizes = labels.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     used = (texts.select("label", F.explode(F.array_distinct("words")).alias("word"))
             .groupBy("word").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("other")))
-    marks = used.where((F.col("toxic") >= max(5, 0.02 * sizes[0]))
-                       & (F.col("toxic") * (sizes[1] + 1) >= 20.0 * (sizes[0] + 1) * (F.col("other") + 1)))
-    learnt = marks.orderBy(F.desc("toxic"), "word").limit(most).collect()
+    learnt = used.where((F.col("toxic") >= min_texts)
+                        & (F.col("toxic") * (sizes[1] + 1) >= 20.0 * (sizes[0] + 1) * (F.col("other") + 1))).collect()
     return frozenset(word.encode() for word in [*INSULTS, *(row.word for row in learnt)])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import struct
 
@@ -108,6 +109,20 @@ def test_toxic_documents(spark, odd_documents):
     assert [r.score for r in odd] == [0.0] * len(odd_documents[1])
 
 
+def test_toxic_documents_of_a_rare_language(spark):
+    # Made-up texts: many insults in one language, and one insult in a few texts of another.
+    insults = ["".join(pair) + "wit" for pair in itertools.product("bcdfghklmnpr", "aeiouyäöüé")]
+    rows = [("en", 1, f"you are a {insults[i // 10]} and number {i}") for i in range(1200)]
+    rows += [("es", 1, f"eres un bobazo con el número {i}") for i in range(16)]
+    rows += [("en", 0, f"you are a guest and number {i}") for i in range(3600)]
+    rows += [("es", 0, f"eres un amigo con el número {i}") for i in range(400)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, label int, text string")
+    held_out = F.col("doc_id") % 4 == 3
+    scores = score_toxicity(docs, docs.where(~held_out).select("doc_id", "label"))
+    found = docs.where(held_out).join(scores, "doc_id").groupBy("lang", "label").agg(F.avg((F.col("score") >= 0.7).cast("int")))
+    assert {tuple(row) for row in found.collect()} == {("en", 1, 1.0), ("es", 1, 1.0), ("en", 0, 0.0), ("es", 0, 0.0)}
+
+
 def test_disguised_insults_are_counted():
     plain_text, disguised = (toxic_features(t, frozenset([b"idiot"])) for t in (b"an idiot", b"an id1o.t"))
     assert plain_text[0] > 0 and disguised[7] > 0
