@@ -24,8 +24,10 @@ def _remainder(divisor: int) -> Column:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines and sentences that an earlier document already has, with their places."""
-    return repeats.repeated_units(read(spark, data_dir, "documents"))
+    """Every document without the passages that an earlier one has: places removed and kept, and a digest of what stays."""
+    docs = read(spark, data_dir, "documents")
+    left = repeats.without_units(docs, repeats.repeated_units(docs))
+    return left.select("doc_id", "removed", "kept", F.sha2("text", 256).alias("text_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest, xxh128_digest
 
-from shopflow.llm.storage import stored
+from shopflow.llm.storage import small_side, stored
 from shopflow.session import ship_code
 
 # A paragraph ends before an empty line; a sentence with its closing marks before white space, or with its line.
@@ -134,14 +134,16 @@ def repeated_units(docs: DataFrame, min_words: int = 5) -> DataFrame:
 
 
 def without_units(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """``doc_id``, the ``text`` that stays, and ``kept``: its parts as original ``start`` and ``end``."""
-    cuts = removed.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+    """``doc_id``, the ``text`` that stays, and the parts ``kept`` and ``removed`` by original ``start`` and ``end``."""
+    cuts = stored(removed.groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed")), "cuts")
     empty = F.expr("cast(array() as array<struct<start: int, end: int>>)")
     edge = lambda at: F.array(F.struct(at.cast("int").alias("start"), at.cast("int").alias("end")))
     length = F.length(F.coalesce("text", F.lit("")))
-    return (docs.select("doc_id", "text").join(cuts, "doc_id", "left")
-            .withColumn("cuts", F.concat(edge(F.lit(0)), F.coalesce("cuts", empty), edge(length)))
+    return (docs.select("doc_id", "text").join(small_side(cuts, 300_000), "doc_id", "left")
+            .withColumn("removed", F.coalesce("removed", empty))
+            .withColumn("cuts", F.concat(edge(F.lit(0)), "removed", edge(length)))
             .withColumn("kept", F.expr("""filter(transform(slice(cuts, 2, size(cuts)), (cut, i) ->
                 named_struct('start', cuts[i].end, 'end', cut.start)), part -> part.end > part.start)"""))
             .select("doc_id", F.expr("array_join(transform(kept, p -> substring(text, p.start + 1, p.end - p.start)), '')")
-                    .alias("text"), "kept"))
+                    .alias("text"), "kept", "removed"))

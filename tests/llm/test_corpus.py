@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import plain
 from pyspark.sql import functions as F
 
+from shopflow.llm import jobs
 from shopflow.llm.chat import escape, final_messages, read_turns, render_chats, unescape
 from shopflow.llm.decontamination import find_benchmark_passages
 from shopflow.llm.repeats import repeated_units, without_units
@@ -43,6 +45,17 @@ def test_repeated_passages_without_whole_long_sentences(spark):
     assert set(rows[3][1].split()) - set(left[4].split()) <= set(long.split()[100:150])
 
 
+def test_documents_without_repeated_passages(spark, sf_dir):
+    texts = {r.doc_id: r.text or "" for r in jobs.read(spark, sf_dir, "documents").collect()}
+    found = jobs.repeated_passages(spark, sf_dir).collect()
+    assert sorted(r.doc_id for r in found) == sorted(texts) and any(r.removed for r in found)
+    for row in found:
+        text = texts[row.doc_id]
+        assert plain.sha("".join(text[part.start:part.end] for part in row.kept)) == row.text_sha256
+        parts = sorted(row.kept + row.removed)
+        assert "".join(text[part.start:part.end] for part in parts) == text
+
+
 def test_benchmark_passages_with_replaced_words(spark, odd_documents):
     rand = random.Random(2)
     word = lambda: "".join(rand.choices("abcdefghij", k=6))
