@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import bpe, chat, decontamination, licenses, pii, quality, repeats, simhash, topk, toxicity
+from shopflow.llm import (
+    alignment, bpe, chat, copies, decontamination, licenses, pii, quality, repeats, simhash, topk, toxicity)
 from shopflow.llm.storage import stored
 from shopflow.sources.tables import table_path
 
@@ -94,6 +95,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of all with an equal text, and a digest of that text."""
+    digest = F.sha2(copies.one_space(F.col("text")), 256).alias("text_sha256")
+    return copies.find_copies(read(spark, data_dir, "documents"), digest)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of two tokenizers aligned for every document: counts, how usual its links are, and a digest of its groups."""
+    aligned = alignment.align_tokens(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links",
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+        "links", F.monotonically_increasing_id().alias("row"))
+    return alignment.score_links(stored(aligned, "aligned-tokens")).drop("row", "links")
+
+
 def chat_digests(chats: DataFrame) -> DataFrame:
     """Digests of rendered chats, read back from the rendered text and its mask."""
     learnt = F.array_join(F.transform("loss_spans", lambda s: chat.unescape(

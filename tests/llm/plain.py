@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
+from collections import defaultdict
 
 import xxhash
 
@@ -73,3 +75,45 @@ def personal_data(text: str | None) -> list[tuple[int, int, str]]:
 
 def sha(text: str | bytes) -> str:
     return hashlib.sha256(text.encode() if isinstance(text, str) else text).hexdigest()
+
+
+def copies(rows):
+    """(doc_id, keep_id, group_size, kept) of each row by comparing whole texts."""
+    groups = defaultdict(list)
+    for doc_id, text in rows:
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
+    keep = {text: min((i for i in ids if i is not None), default=None) for text, ids in groups.items()}
+    return [(i, keep[text], len(ids), i == keep[text]) for text, ids in groups.items() for i in ids]
+
+
+def one_letter_apart(a, b):
+    """Whether one inserted, deleted or replaced letter turns ``a`` into ``b``."""
+    a, b = sorted((a, b), key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return len(b) == len(a) + 1 and any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+
+
+def spelling_variants(counts):
+    """word: (form, root, n, n_near, form_n) by comparing every word with every other."""
+    near = {w: [v for v in counts if one_letter_apart(w, v)] for w in counts}
+    best = {w: min(near[w], key=lambda v: (-counts[v], v), default=None) for w in counts}
+    form = {w: v if v is not None and counts[v] >= 2 * counts[w] else None for w, v in best.items()}
+
+    def root(word):
+        return word if form[word] is None else root(form[word])
+
+    return {w: (form[w], root(w), counts[w], len(near[w]), counts.get(form[w])) for w in counts}
+
+
+def aligned(a, b):
+    """Groups and links of two lists of (id, bytes) that cover the same text, by comparing all pairs of tokens."""
+    spans = []
+    for tokens in (a, b):
+        ends = list(itertools.accumulate(len(token) for _, token in tokens))
+        spans.append([(i, end - len(token), end) for (i, token), end in zip(tokens, ends)])
+    cuts = sorted({end for *_, end in spans[0]} & {end for *_, end in spans[1]})
+    groups = [tuple([i for i, _, end in side if start < end <= cut] for side in spans)
+              for start, cut in zip([0, *cuts], cuts)]
+    links = [(i, j) for i, start, end in spans[0] for j, begin, stop in spans[1] if start < stop and begin < end]
+    return groups, links
