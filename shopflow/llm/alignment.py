@@ -9,15 +9,18 @@ where they end together. Finished documents leave the state.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.bpe import PATTERN
 from shopflow.llm.storage import stored
 from shopflow.session import ship_code
 
@@ -37,13 +40,17 @@ class Tokenizers:
 
     def __init__(self, byte_level: bytes, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a, self.b = Tokenizer.from_buffer(byte_level), SentencePieceProcessor(model_proto=pieces)
-        self.a.encode_special_tokens = True
-        byte = _byte_of_character()
-        ids_a, ids_b = range(self.a.get_vocab_size()), range(self.b.get_piece_size())
-        self.bytes_a = [bytes(byte[c] for c in self.a.id_to_token(i)) for i in ids_a]
+        from tiktoken import Encoding
+
+        model, byte = json.loads(byte_level)["model"], _byte_of_character()
+        ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items()}
+        merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the merges of the byte-level vocabulary don't stand in the order of their ids")
+        self.a = Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=pieces)
+        self.bytes_a = sorted(ranks, key=ranks.get)
+        ids_a, ids_b = range(len(ranks)), range(self.b.get_piece_size())
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in ids_b]
         self.lengths_a, self.lengths_b = (np.array([*map(len, known)]) for known in (self.bytes_a, self.bytes_b))
@@ -51,19 +58,18 @@ class Tokenizers:
         self.written = [f"{i}{mark}" for i in ids_a for mark in ",|"] + [f"{i}{mark}" for i in ids_b for mark in ",;"]
 
     def encode(self, text: str | None) -> tuple[list[int], list[int]]:
-        """A and B ids of a space and ``text``; none for no text, or if either side's bytes differ from it."""
-        whole = f" {text}"
-        if not text:
+        """A and B ids of a space and ``text``; none for no text, or if the bytes of the B tokens differ from it.
+
+        Byte-level tokens always cover the very bytes of a text.
+        """
+        whole, b = f" {text}", self.b.encode(text or "", num_threads=1)
+        if not b or b"".join(map(self.bytes_b.__getitem__, b)) != whole.encode():
             return [], []
-        a, b = self.a.encode(whole, add_special_tokens=False).ids, self.b.encode(text, num_threads=1)
-        same = all(b"".join(map(known.__getitem__, ids)) == whole.encode()
-                   for known, ids in ((self.bytes_a, a), (self.bytes_b, b)))
-        return (a, b) if same else ([], [])
+        return self.a.encode_ordinary(whole), b
 
 
 @lru_cache(1)
 def _loaded(byte_level: bytes, pieces: bytes) -> Tokenizers:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Tokenizers(byte_level, pieces)
 
 
@@ -84,23 +90,24 @@ def lockstep(ends_a: np.ndarray, ends_b: np.ndarray, counts_a: np.ndarray, count
     stop_a = np.cumsum(counts_a)
     # One row each: the document's place in A, in B, in the links, and its end in A.
     state = np.array([stop_a - counts_a, np.cumsum(counts_b) - counts_b, np.cumsum(room) - room, stop_a])
-    linked = np.full((2, room.sum()), -1)
-    cut_a, cut_b = np.zeros(len(ends_a), bool), np.zeros(len(ends_b), bool)
+    linked_a, linked_b = (np.full(room.sum(), -1, np.int32) for _ in range(2))
     state = state[:, counts_a > 0]
     while state.size:
         at_a, at_b, link, stop = state
-        linked[0, link], linked[1, link] = at_a, at_b
+        linked_a[link], linked_b[link] = at_a, at_b
         end_a, end_b = ends_a[at_a], ends_b[at_b]
-        together = end_a == end_b
-        cut_a[at_a[together]] = cut_b[at_b[together]] = True
         at_a += end_a <= end_b
         at_b += end_b <= end_a
         link += 1
         goes_on = at_a < stop
         if not goes_on.all():
             state = state[:, goes_on]
-    made = linked[0] >= 0
-    return np.repeat(np.arange(len(room)), room)[made], *linked[:, made], cut_a, cut_b
+    made = np.flatnonzero(linked_a >= 0)
+    doc, linked_a, linked_b = np.repeat(np.arange(len(room)), room)[made], linked_a[made], linked_b[made]
+    together = ends_a[linked_a] == ends_b[linked_b]
+    cut_a, cut_b = np.zeros(len(ends_a), bool), np.zeros(len(ends_b), bool)
+    cut_a[linked_a[together]] = cut_b[linked_b[together]] = True
+    return doc, linked_a, linked_b, cut_a, cut_b
 
 
 def _written_groups(known: Tokenizers, a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray) -> np.ndarray:
@@ -135,16 +142,18 @@ def _aligned(known: Tokenizers, ids: pa.Array, texts: list[str | None]) -> pa.Re
                                       ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
 
 
-def _by_size(batch: pa.RecordBatch, most: int = 4_000_000) -> Iterator[tuple[pa.Array, list[str | None]]]:
-    """Ids and texts of a batch in parts of about ``most`` characters; a longer text is a part of its own."""
-    start, size, texts = 0, 0, batch.column(1).to_pylist()
-    for at, text in enumerate(texts):
-        if size and size + len(text or "") > most:
-            yield batch.column(0)[start:at], texts[start:at]
-            start, size = at, 0
-        size += len(text or "")
-    if texts:
-        yield batch.column(0)[start:], texts[start:]
+def _by_size(batch: pa.RecordBatch, most: int = 3_000_000) -> Iterator[tuple[pa.Array, list[str | None]]]:
+    """Ids and texts of a batch in parts of about ``most`` bytes; a longer text is a part of its own.
+
+    Texts of similar length go together, so that they finish together.
+    """
+    length = np.asarray(pc.fill_null(pc.binary_length(batch.column(1)), 0))
+    order = np.argsort(length, kind="stable")
+    part = np.cumsum(length[order]) // most
+    for rows in np.split(order, np.flatnonzero(np.diff(part)) + 1):
+        if len(rows):
+            some = batch.take(pa.array(rows))
+            yield some.column(0), some.column(1).to_pylist()
 
 
 def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
