@@ -9,17 +9,44 @@ the job; typed values are then taken with explicit, checked casts.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-JSON_MAP = "MAP<STRING,STRING>"
-
 _INTEGER = r"^-?[0-9]+$"
+_END = "_end"
+
+
+def _whole(text: Column | str, kind: str, end: Callable[[Column], Column], brackets: str = "{}") -> Column:
+    """``text`` parsed as one JSON value of type ``kind``; null if it is another value, or goes on after it.
+
+    Spark's parser stops where the first value ends. So the text is parsed inside an
+    array, before a last element that holds the text's own length; ``end`` reads it.
+    """
+    def parse(t: Column) -> Column:
+        key = f'"{_END}":' if brackets == "{}" else ""
+        last = F.lit(f",{brackets[0]}{key}"), F.octet_length(t), F.lit(f"{brackets[1]}]")
+        return F.struct(F.octet_length(t).cast("string").alias("size"), F.from_json(
+            F.concat(F.lit("["), t, *last), f"ARRAY<{kind}>", {"allowSingleQuotes": "false"}).alias("values"))
+
+    def check(p: Column) -> Column:
+        values = p["values"]
+        return F.when((F.size(values) == 2) & (end(F.get(values, 1)) == p["size"]), F.get(values, 0))
+
+    # The lambdas bind the text and the parsed array, so that each is evaluated once.
+    text = F.col(text) if isinstance(text, str) else text
+    return F.get(F.transform(F.transform(F.array(text), parse), check), 0)
 
 
-def json_map(col: Column | str) -> Column:
+def json_map(text: Column | str) -> Column:
     """Parse a JSON object into a text map; null for broken text or non-objects."""
-    return F.from_json(F.col(col) if isinstance(col, str) else col, JSON_MAP)
+    return _whole(text, "MAP<STRING,STRING>", lambda last: json_field(last, _END))
+
+
+def json_list(text: Column | str) -> Column:
+    """Parse a JSON array into the texts of its elements; null for broken text or other values."""
+    return _whole(text, "ARRAY<STRING>", lambda last: F.get(last, 0), "[]")
 
 
 def json_field(m: Column, name: str) -> Column:
@@ -45,26 +72,16 @@ def as_int(text: Column) -> Column:
     return F.when(is_integer_text(text), text.try_cast("int"))
 
 
-CORRUPT = "_corrupt"
-
-
-def json_struct(col: Column, fields: list[str], typed: tuple[str, ...] = ()) -> Column:
-    """Parse a JSON object into a struct of text ``fields`` (exact names) plus ``_corrupt``.
+def json_struct(text: Column | str, fields: Sequence[str], typed: Sequence[str] = ()) -> Column:
+    """Parse a JSON object into a struct of text ``fields`` (exact names); null for broken text or non-objects.
 
-    The fields in ``typed`` keep their JSON type: read them with
-    :func:`string_value`, :func:`integer_value` or :func:`number_value`.
-
-    Every field is read as text: numbers become their digits and nested
-    values their JSON text, so no value can fail the record. ``_corrupt`` holds
-    the raw text when it is not a JSON object; the struct is null for null or
-    empty input.
+    Every field is read as text: numbers become their digits and nested values
+    their JSON text, so no value can fail the record. The fields in ``typed`` keep
+    their JSON type: read them with :func:`string_value`, :func:`integer_value` or
+    :func:`number_value`.
     """
-    schema = ", ".join([f"`{f}` {'VARIANT' if f in typed else 'STRING'}" for f in fields] + [f"{CORRUPT} STRING"])
-    # The parser stops at the closing brace; a text that goes on after it is no JSON object.
-    whole = F.when(col.isNull() | (F.trim(col) == "") | F.rtrim(F.translate(col, "\r\n\t", "   ")).endswith("}"), col
-                   ).otherwise(F.lit("{"))
-    return F.from_json(whole, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
-                                       "allowSingleQuotes": "false"})
+    kinds = ", ".join([f"`{f}`: {'VARIANT' if f in typed else 'STRING'}" for f in fields] + [f"{_END}: STRING"])
+    return _whole(text, f"STRUCT<{kinds}>", lambda last: last[_END])
 
 
 def string_value(value: Column) -> Column:
@@ -83,11 +100,6 @@ def number_value(value: Column) -> Column:
                   F.try_variant_get(value, "$", "double"))
 
 
-def is_object(parsed: Column) -> Column:
-    """True when a :func:`json_struct` result came from a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
-
-
 def evaluate_once(df, *cols: Column):
     """Evaluate ``cols`` once per row and return them as the frame's columns.
 

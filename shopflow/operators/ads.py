@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.json import (
-    as_int, as_long, evaluate_once, first_present, is_object, json_field, json_map, json_struct, string_value)
+    as_int, as_long, evaluate_once, first_present, json_field, json_map, json_struct, string_value)
 from shopflow.functions.periods import local_date, local_hour, period
 from shopflow.functions.text import blank_to_null, has_visible_char
 
@@ -50,7 +50,7 @@ def parse_ad_time(text: Column) -> Column:
 
 def _payload(raw: DataFrame, value_col: str, passthrough: Sequence[str]) -> DataFrame:
     stage = raw.select(*[F.col(c) for c in passthrough], F.col(value_col).alias("_value"),
-                       json_struct(F.col(value_col), ["message"], ("message",)).alias("_env"))
+                       json_struct(value_col, ["message"], ("message",)).alias("_env"))
     return stage.select("*", json_map(string_value(F.col("_env.message"))).alias("_msg"))
 
 
@@ -66,7 +66,7 @@ def decode_ads(raw: DataFrame, value_col: str = "value", passthrough: Sequence[s
     user = first_present(msg, *AD_ALIASES["user_id"])
     times = [parse_ad_time(json_field(msg, n)) for n in AD_ALIASES["timestamp"]]
     event_time = F.coalesce(*times)
-    error = (F.when(~is_object(env), F.lit("line is not a JSON object"))
+    error = (F.when(env.isNull(), F.lit("line is not a JSON object"))
              .when(string_value(env["message"]).isNull(), F.lit("message is missing or not a text"))
              .when(msg.isNull(), F.lit("message is not a JSON object"))
              .when(user.isNull(), F.lit("user id is missing"))

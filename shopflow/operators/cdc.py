@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.functions.json import as_long, evaluate_once, is_object, json_struct
+from shopflow.functions.json import as_long, evaluate_once, json_struct
 
 COLUMN_STRUCT = T.StructType([
     T.StructField("column_name", T.StringType()),
@@ -76,12 +76,12 @@ def decode_changes(raw: DataFrame, value_col: str = "value", passthrough: tuple[
     ``columnValueList``), ``unknown_event_type``, ``empty_columns``.
     """
     stage = raw.select(*[F.col(c) for c in passthrough],
-                       json_struct(F.col(value_col), _MESSAGE_FIELDS, ("columnValueList",)).alias("_m"))
+                       json_struct(value_col, _MESSAGE_FIELDS, ("columnValueList",)).alias("_m"))
     m = F.col("_m")
     listed = F.when(F.schema_of_variant(m["columnValueList"]).startswith("ARRAY"), m["columnValueList"])
     stage = stage.select("*", F.from_json(F.to_json(listed), _WIRE_COLUMNS).alias("_cols"))
     event_type = m["eventType"]
-    reason = (F.when(~is_object(m) | F.col("_cols").isNull(), F.lit("malformed"))
+    reason = (F.when(F.col("_cols").isNull(), F.lit("malformed"))
               .when(~F.coalesce(event_type.isin(*EVENT_TYPES), F.lit(False)), F.lit("unknown_event_type"))
               .when(F.size("_cols") == 0, F.lit("empty_columns")))
     columns = F.transform("_cols", lambda c: F.struct(

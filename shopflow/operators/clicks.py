@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.json import as_long, evaluate_once, integer_value, is_object, json_struct, string_value
+from shopflow.functions.json import as_long, evaluate_once, integer_value, json_struct, string_value
 from shopflow.functions.periods import click_periods
 from shopflow.functions.text import concat_skip_nulls
 
@@ -52,15 +52,15 @@ def decode_clicks(raw: DataFrame, value_col: str = "value", id_col: str = "recor
     Each record is parsed once; filters on the result never re-parse it.
     """
     stage = raw.select(F.col(id_col).alias("record_id"), *[F.col(c) for c in passthrough],
-                       json_struct(F.col(value_col), ENVELOPE_FIELDS, ("message", "timestamp")).alias("_env"))
+                       json_struct(value_col, ENVELOPE_FIELDS, ("message", "timestamp")).alias("_env"))
     stage = stage.select("*", json_struct(string_value(F.col("_env.message")), CLICK_FIELDS).alias("_msg"))
     env, msg = F.col("_env"), F.col("_msg")
     ts = integer_value(env["timestamp"])
     channel = as_long(msg["channelID"])
     user = as_long(msg["userID"])
-    error = (F.when(~is_object(env), F.lit("envelope is not a JSON object"))
+    error = (F.when(env.isNull(), F.lit("envelope is not a JSON object"))
              .when(env["message"].isNull(), F.lit("message is missing"))
-             .when(~is_object(msg), F.lit("message is not a JSON object"))
+             .when(msg.isNull(), F.lit("message is not a JSON object"))
              .when(ts.isNull(), F.lit("timestamp is missing or not an integer"))
              .when(~ts.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.lit("timestamp is out of range"))
              .when(channel.isNull(), F.lit("channelID is missing or not an integer"))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.json import evaluate_once, integer_value, is_object, json_struct, number_value, string_value
+from shopflow.functions.json import evaluate_once, integer_value, json_list, json_struct, number_value, string_value
 from shopflow.operators.clicks import MAX_EPOCH_MS
 from shopflow.operators.rules import asof_lookup, strip_space
 
@@ -36,12 +36,12 @@ def _epoch_time(ms: Column) -> Column:
 def decode_odometer(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """``driver_id, city_code, total_mileage, event_time`` from JSON odometer uploads."""
     fields = ["driverId", "cityCode", "totalMileage", "timestamp"]
-    stage = raw.select(json_struct(F.col(value_col), fields, ("driverId", "timestamp")).alias("_m"))
+    stage = raw.select(json_struct(value_col, fields, ("driverId", "timestamp")).alias("_m"))
     m = F.col("_m")
     driver = string_value(m["driverId"])
     mileage = _finite_double(m["totalMileage"], _NUMBER)
     ts = _epoch_time(integer_value(m["timestamp"]))
-    ok = is_object(m) & (F.coalesce(driver, F.lit("")) != "") & mileage.isNotNull() & ts.isNotNull()
+    ok = (F.coalesce(driver, F.lit("")) != "") & mileage.isNotNull() & ts.isNotNull()
     decoded = evaluate_once(stage, ok.alias("_ok"), driver.alias("driver_id"),
                             m["cityCode"].alias("city_code"), mileage.alias("total_mileage"),
                             ts.alias("event_time"))
@@ -61,14 +61,14 @@ def decode_mileage(raw: DataFrame, value_col: str = "value") -> DataFrame:
 
 def decode_speed_limits(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """One row per well-formed element of each update's JSON array of city limits."""
-    elems = F.from_json(F.col(value_col), "ARRAY<STRING>")
+    elems = json_list(value_col)
     stage = raw.select("update_id", F.timestamp_millis("received_ms").alias("effective_at"),
                        F.posexplode(elems).alias("position", "_e"))
     fields = ("cityCode", "speedLimit")
-    stage = stage.withColumn("_e", json_struct(F.col("_e"), list(fields), fields))
+    stage = stage.withColumn("_e", json_struct("_e", fields, fields))
     e = F.col("_e")
     city, limit = string_value(e["cityCode"]), number_value(e["speedLimit"])
-    decoded = evaluate_once(stage, (is_object(e) & city.isNotNull() & limit.isNotNull()).alias("_ok"),
+    decoded = evaluate_once(stage, (city.isNotNull() & limit.isNotNull()).alias("_ok"),
                             F.col("update_id"), F.col("position").cast("int").alias("position"),
                             F.col("effective_at"), city.alias("city_code"), limit.alias("speed_limit"))
     return decoded.where(F.col("_ok")).drop("_ok")

@@ -21,7 +21,8 @@ def _envelope(message=CLICK, timestamp=1_704_067_200_000, end=""):
 
 @pytest.mark.parametrize(("line", "good"), [
     (_envelope(), True), (_envelope(end=" \n"), True), (_envelope(json.loads(CLICK)), False), (_envelope(timestamp="17"), False),
-    (_envelope(timestamp=1.5), False), (_envelope(timestamp=-2**63), False), (_envelope(end=" x"), False),
+    (_envelope(timestamp=1.5), False), (_envelope(timestamp=-2**63), False), (_envelope(end=" x"), False), (_envelope(end=" x}"), False), (_envelope(end=_envelope()), False),
+    (_envelope(end="," + _envelope()), False), (_envelope(end="] x"), False), (_envelope(CLICK + " x}"), False),
     (_envelope().replace('"', "'"), False), (_envelope("{'channelID': 1, 'userID': 2}"), False), ("", False), (None, False),
 ])
 def test_click_lines(spark, line, good):
@@ -38,12 +39,14 @@ def test_page_odometer_and_limit_lines(spark):
     page = {"uid": "u", "pageId": "p", "timestamp": "1704067200000"}
     lines = [page, page | {"uid": 5}, page | {"timestamp": 1704067200000}, page | {"pageId": None}]
     assert _kept(spark, pages.decode_page_visits, map(json.dumps, lines)) == [1, 0, 0, 0]
+    assert _kept(spark, pages.decode_page_visits, [json.dumps(page) * 2, json.dumps(page) + " x}"]) == [0, 0]
     reading = {"driverId": "d", "cityCode": None, "totalMileage": "1.5", "timestamp": 1704067200000}
     lines = [reading, reading | {"driverId": 7}, reading | {"timestamp": "1704067200000"}, reading | {"timestamp": -2**63}]
     assert _kept(spark, telemetry.decode_odometer, map(json.dumps, lines)) == [1, 0, 0, 0]
     limits = [{"cityCode": "c", "speedLimit": 10}, {"cityCode": "c", "speedLimit": 1.5}, {"cityCode": "c", "speedLimit": "10"},
               {"cityCode": 3, "speedLimit": 10}]
-    assert _kept(spark, telemetry.decode_speed_limits, [json.dumps(limits)]) == [2]
+    text = json.dumps(limits)
+    assert _kept(spark, telemetry.decode_speed_limits, [text, text + " tail", text + text, text + ",[]"]) == [2, 0, 0, 0]
 
 
 def test_a_row_without_a_key_is_deleted(spark):
@@ -67,9 +70,11 @@ def test_csv_keeps_every_text(spark, tmp_path):
 
 def test_ad_and_change_lines(spark):
     ad = {"user_id": 1, "timestamp": "2024-01-01T10:00:00.000+0800"}
-    lines = [json.dumps({"message": json.dumps(ad)}), json.dumps({"message": ad}), "[]", None]
+    lines = [json.dumps({"message": json.dumps(ad)}), json.dumps({"message": ad}), "[]", None,
+             json.dumps({"message": json.dumps(ad).replace('"', "'")}), json.dumps({"message": json.dumps(ad)}) + " x}",
+             json.dumps({"message": json.dumps(ad) + "{}"})]
     decoded = decode_ads(spark.createDataFrame([(line,) for line in lines], "value string"))
-    assert [r.error is None for r in decoded.collect()] == [True, False, False, False]
+    assert [r.error is None for r in decoded.collect()] == [True] + [False] * 6
     change = {"eventType": "INSERT", "columnValueList": [{"columnName": "a", "columnValue": 1, "isValid": True}]}
     lines = [change, change | {"columnValueList": json.dumps(change["columnValueList"])}, change | {"columnValueList": []}]
     decoded = decode_changes(spark.createDataFrame([(json.dumps(line),) for line in lines], "value string"))
