@@ -72,15 +72,16 @@ def as_int(text: Column) -> Column:
     return F.when(is_integer_text(text), text.try_cast("int"))
 
 
-def json_struct(text: Column | str, fields: Sequence[str], typed: Sequence[str] = ()) -> Column:
+def json_struct(text: Column | str, fields: Sequence[str], typed: Sequence[str] = (), integers: Sequence[str] = ()) -> Column:
     """Parse a JSON object into a struct of text ``fields`` (exact names); null for broken text or non-objects.
 
     Every field is read as text: numbers become their digits and nested values
     their JSON text, so no value can fail the record. The fields in ``typed`` keep
-    their JSON type: read them with :func:`string_value`, :func:`integer_value` or
-    :func:`number_value`.
+    their JSON type: read them with :func:`string_value` or :func:`number_value`.
+    Those in ``integers`` are BIGINT, null for text, fractions and all else.
     """
-    kinds = ", ".join([f"`{f}`: {'VARIANT' if f in typed else 'STRING'}" for f in fields] + [f"{_END}: STRING"])
+    special = dict.fromkeys(typed, "VARIANT") | dict.fromkeys(integers, "BIGINT")
+    kinds = ", ".join([f"`{f}`: {special.get(f, 'STRING')}" for f in fields] + [f"{_END}: STRING"])
     return _whole(text, f"STRUCT<{kinds}>", lambda last: last[_END])
 
 
@@ -89,11 +90,6 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def integer_value(value: Column) -> Column:
-    """The value of a typed field that is a JSON integer; null for text and all else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
-
-
 def number_value(value: Column) -> Column:
     """The value of a typed field that is a JSON number; null for text and all else."""
     return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"),

@@ -45,3 +45,9 @@ def period(ts: Column, fmt: str, offset_hours: int = DEFAULT_OFFSET_HOURS) -> Co
 def click_periods(ts: Column, offset_hours: int = DEFAULT_OFFSET_HOURS) -> dict[str, Column]:
     """``{"hour": yyyyMMddHH, "day": yyyyMMdd, "month": yyyyMM}`` columns for ``ts``."""
     return {g: period(ts, f, offset_hours) for g, f in CLICK_GRAINS.items()}
+
+
+def wider_period(hour: Column | str, grain: str) -> Column:
+    """The day or month period of an ``hour`` period text; cut from its end, as years may have five digits."""
+    hour = F.col(hour) if isinstance(hour, str) else hour
+    return F.left(hour, F.length(hour) - (len(CLICK_GRAINS["hour"]) - len(CLICK_GRAINS[grain])))

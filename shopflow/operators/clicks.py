@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.json import as_long, evaluate_once, integer_value, json_struct, string_value
+from shopflow.functions.json import as_long, evaluate_once, json_struct, string_value
 from shopflow.functions.periods import click_periods
 from shopflow.functions.text import concat_skip_nulls
 
-# Largest epoch-ms value accepted as a time (9999-12-31T23:59:59.999Z).
-MAX_EPOCH_MS = 253_402_300_799_999
+# Largest epoch-ms value accepted as a time: the year 160412. Beyond it a time and a
+# record id no longer fit into one decimal (see ``visits.visit_key``).
+MAX_EPOCH_MS = 5_000_000_000_000_000
 
 DECODED_CLICK_COLUMNS = [
     "record_id", "event_time", "count", "channel_id", "user_id", "category_id", "product_id",
@@ -52,12 +53,12 @@ def decode_clicks(raw: DataFrame, value_col: str = "value", id_col: str = "recor
     Each record is parsed once; filters on the result never re-parse it.
     """
     stage = raw.select(F.col(id_col).alias("record_id"), *[F.col(c) for c in passthrough],
-                       json_struct(value_col, ENVELOPE_FIELDS, ("message", "timestamp")).alias("_env"))
+                       json_struct(value_col, ENVELOPE_FIELDS, ("message",), ("timestamp",)).alias("_env"))
     stage = stage.select("*", json_struct(string_value(F.col("_env.message")), CLICK_FIELDS).alias("_msg"))
     env, msg = F.col("_env"), F.col("_msg")
-    ts = integer_value(env["timestamp"])
-    channel = as_long(msg["channelID"])
-    user = as_long(msg["userID"])
+    # The ids stand in a step of their own, so that each is read once for all its uses.
+    stage = stage.select("*", as_long(msg["channelID"]).alias("_channel"), as_long(msg["userID"]).alias("_user"))
+    ts, channel, user = env["timestamp"], F.col("_channel"), F.col("_user")
     error = (F.when(env.isNull(), F.lit("envelope is not a JSON object"))
              .when(env["message"].isNull(), F.lit("message is missing"))
              .when(msg.isNull(), F.lit("message is not a JSON object"))

@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.periods import CLICK_GRAINS, period
+from shopflow.functions.periods import CLICK_GRAINS, period, wider_period
 from shopflow.operators.rules import asof_lookup
 from shopflow.operators.visits import (
     after_history, first_visit_keys, history_seeds, hour_minimums, key_time, visit_key,
@@ -141,7 +141,8 @@ def channel_metrics_from_clicks(clicks: DataFrame, dims: Sequence[str] = (), kin
     combined = combined.repartition("user_id", "channel_id")
     pair = ["user_id", "channel_id"]
     scopes = {"is_new": pair, "is_hour_new": [*pair, F.col("hour")],
-              "is_day_new": [*pair, F.substring("hour", 1, 8)], "is_month_new": [*pair, F.substring("hour", 1, 6)]}
+              "is_day_new": [*pair, wider_period("hour", "day")],
+              "is_month_new": [*pair, wider_period("hour", "month")]}
     flagged = combined.withColumns({
         flag: (F.col("k") == F.min("k").over(Window.partitionBy(*scope))).cast("int")
         for flag, scope in scopes.items()})
@@ -149,10 +150,9 @@ def channel_metrics_from_clicks(clicks: DataFrame, dims: Sequence[str] = (), kin
         flagged = (flagged.withColumn("_counts", after_history().cast("int"))
                    .where(F.col("rows").isNotNull())
                    .withColumns({flag: F.col(flag) * F.col("_counts") for flag in scopes}))
-    # Day and month periods are prefixes of the hour period text.
-    entries = [F.struct(F.lit(g).alias("grain"), F.substring("hour", 1, len(fmt)).alias("period"),
+    entries = [F.struct(F.lit(g).alias("grain"), wider_period("hour", g).alias("period"),
                         F.col(GRAIN_FLAGS[g]).alias("is_period_new"))
-               for g, fmt in CLICK_GRAINS.items()]
+               for g in CLICK_GRAINS]
     expanded = flagged.withColumn("_g", F.explode(F.array(*entries))).select(
         "*", "_g.grain", "_g.period", "_g.is_period_new").drop("_g")
     m = _rollup_measures(kind)

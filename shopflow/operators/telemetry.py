@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.json import evaluate_once, integer_value, json_list, json_struct, number_value, string_value
+from shopflow.functions.json import evaluate_once, json_list, json_struct, number_value, string_value
 from shopflow.operators.clicks import MAX_EPOCH_MS
 from shopflow.operators.rules import asof_lookup, strip_space
 
@@ -36,11 +36,11 @@ def _epoch_time(ms: Column) -> Column:
 def decode_odometer(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """``driver_id, city_code, total_mileage, event_time`` from JSON odometer uploads."""
     fields = ["driverId", "cityCode", "totalMileage", "timestamp"]
-    stage = raw.select(json_struct(value_col, fields, ("driverId", "timestamp")).alias("_m"))
+    stage = raw.select(json_struct(value_col, fields, ("driverId",), ("timestamp",)).alias("_m"))
     m = F.col("_m")
     driver = string_value(m["driverId"])
     mileage = _finite_double(m["totalMileage"], _NUMBER)
-    ts = _epoch_time(integer_value(m["timestamp"]))
+    ts = _epoch_time(m["timestamp"])
     ok = (F.coalesce(driver, F.lit("")) != "") & mileage.isNotNull() & ts.isNotNull()
     decoded = evaluate_once(stage, ok.alias("_ok"), driver.alias("driver_id"),
                             m["cityCode"].alias("city_code"), mileage.alias("total_mileage"),

@@ -24,7 +24,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.periods import CLICK_GRAINS, period
+from shopflow.functions.periods import CLICK_GRAINS, period, wider_period
 
 # Record id given to history seeds; orders before every real record.
 SEED_RECORD_ID = -(2**63)
@@ -97,8 +97,7 @@ def first_visit_keys(hour_first: DataFrame, offset_hours: int = 8) -> DataFrame:
     seeds are left out.
     """
     pair = ["user_id", "channel_id"]
-    day = F.substring("hour", 1, len(CLICK_GRAINS["day"]))
-    month = F.substring("hour", 1, len(CLICK_GRAINS["month"]))
+    day, month = wider_period("hour", "day"), wider_period("hour", "month")
     rows = hour_first.repartition(*pair)
 
     def first_in(*scope) -> Column:

@@ -58,6 +58,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     return df
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on whatever file system it lies."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isFile()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of one raw table.
@@ -65,15 +72,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     A table may be a single file or a folder of files; new files dropped into a
     folder are picked up by later micro-batches.
     """
-    import os
-
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(RAW_SCHEMAS[name]) if name in RAW_SCHEMAS else spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if "://" not in path and os.path.isfile(path):
+    if _is_file(spark, path):
         # A file source needs a folder: stream the parent, restricted to this file.
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+        folder, _, file = path.rpartition("/")
+        return reader.option("pathGlobFilter", file).parquet(folder or ".")
     if name not in RAW_SCHEMAS:
         reader = reader.schema(spark.read.parquet(path).schema)
     return reader.parquet(path)

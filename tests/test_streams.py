@@ -121,3 +121,8 @@ def test_overspeed_alerts_with_readings_out_of_order_across_batches(spark, sf_di
     alerts = ST.overspeed_alert_job(spark, staged, root=root, max_files_per_trigger=1)
     assert spark.read.parquet(f"{root}/decisions").select("batch_id").distinct().count() == 8
     assert_same(alerts, sf_dir, page_sql.OVERSPEED_ALERTS_SQL)
+
+
+def test_a_table_streams_from_a_uri_as_from_a_path(spark, tiny_dir):
+    by_path, by_uri = (SP.page_uv_running_job(spark, folder) for folder in (tiny_dir, f"file://{tiny_dir}"))
+    assert sorted(by_path.collect()) == sorted(by_uri.collect()) != []

@@ -9,6 +9,7 @@ import pytest
 from shopflow.operators import clicks, pages, telemetry
 from shopflow.operators.ads import decode_ads
 from shopflow.operators.cdc import apply_operations, decode_changes
+from shopflow.operators.metrics import channel_metrics_from_clicks
 from shopflow.operators.orders import parse_amount
 from shopflow.sources.sinks import read_csv, write_csv
 
@@ -20,13 +21,13 @@ def _envelope(message=CLICK, timestamp=1_704_067_200_000, end=""):
 
 
 @pytest.mark.parametrize(("line", "good"), [
-    (_envelope(), True), (_envelope(end=" \n"), True), (_envelope(json.loads(CLICK)), False), (_envelope(timestamp="17"), False),
+    (_envelope(), True), (_envelope(end=" \n"), True), (_envelope(json.loads(CLICK)), False), (_envelope(timestamp="17"), False), (_envelope(timestamp=253_402_300_800_000), True),
     (_envelope(timestamp=1.5), False), (_envelope(timestamp=-2**63), False), (_envelope(end=" x"), False), (_envelope(end=" x}"), False), (_envelope(end=_envelope()), False),
     (_envelope(end="," + _envelope()), False), (_envelope(end="] x"), False), (_envelope(CLICK + " x}"), False),
     (_envelope().replace('"', "'"), False), (_envelope("{'channelID': 1, 'userID': 2}"), False), ("", False), (None, False),
 ])
 def test_click_lines(spark, line, good):
-    row = clicks.decode_clicks(spark.createDataFrame([(1, line)], "record_id long, value string")).first()
+    row = clicks.decode_clicks(spark.createDataFrame([(1, line)], "record_id long, value string")).select("error", "user_id").first()
     assert (row.error is None) == good and (row.user_id == 2) == good
 
 
@@ -79,3 +80,11 @@ def test_ad_and_change_lines(spark):
     lines = [change, change | {"columnValueList": json.dumps(change["columnValueList"])}, change | {"columnValueList": []}]
     decoded = decode_changes(spark.createDataFrame([(json.dumps(line),) for line in lines], "value string"))
     assert [(r.reason, r.row_key) for r in decoded.collect()] == [(None, "1"), ("malformed", None), ("empty_columns", None)]
+
+
+def test_clicks_after_the_year_9999_count_in_their_own_periods(spark):
+    far = 253_402_300_800_000  # 10000-01-01 UTC
+    raw = spark.createDataFrame([(i, _envelope(timestamp=ms)) for i, ms in enumerate([far, far + 40 * 86_400_000])],
+                                "record_id long, value string")
+    rows = channel_metrics_from_clicks(clicks.valid_clicks(clicks.decode_clicks(raw))).where("grain = 'month'").collect()
+    assert sorted((r.period, r.uv, r.new_count) for r in rows) == [("+1000001", 1, 1), ("+1000002", 1, 0)]
