@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import cdc as K
+from shopflow.operators import history as H
 from shopflow.operators import orders as O
 from shopflow.operators.tables import keyed_delete
 from shopflow.session import work_path
@@ -50,6 +51,17 @@ def replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.apply_operations(cdc_cell_operations(spark, data_dir))
 
 
+def replica_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each replicated row with its time of validity, to read the replicas as of any time."""
+    changes, root = cdc_decode_messages(spark, data_dir), work_path(spark, "row_history")
+    changes.write.parquet(f"{root}/changes")
+    changes = spark.read.schema(changes.schema).parquet(f"{root}/changes")
+    names = H.column_names(changes)
+    versions = H.versions_in_spans(changes, names)
+    versions.write.parquet(f"{root}/versions")
+    return H.row_history(spark.read.schema(versions.schema).parquet(f"{root}/versions"), names)
+
+
 def changelog_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the orders table from the change log, then total it by payment method."""
     root = work_path(spark, "changelog_orders")

@@ -207,3 +207,32 @@ WHERE NOT EXISTS (SELECT 1 FROM every_change c
                   WHERE c.event_type = 'DELETE' AND c.execute_time >= 1709251200000
                     AND c.target_table = r.table_name AND c.row_key IS NOT DISTINCT FROM r.row_key)
 """)
+
+# Each version's cells by looking up, per column, the last write since the last delete.
+REPLICA_ROW_HISTORY_SQL = "WITH " + _DECODED_CHANGES + _CELL_OPS + r"""
+, events AS (
+  SELECT DISTINCT target_table AS table_name, row_key, log_file_name, log_file_offset, event_type, execute_time
+  FROM accepted
+  WHERE event_type <> 'UPDATE' OR len(list_filter(columns, lambda c: coalesce(c.is_valid, false))) > 0
+), spans AS (
+  SELECT *, lead(execute_time) OVER w AS next_time, row_number() OVER w = count(*) OVER (PARTITION BY table_name, row_key) AS is_last,
+         coalesce(max(CASE WHEN event_type = 'DELETE' THEN (log_file_name, log_file_offset) END) OVER w, ('', 0)) AS deleted_at
+  FROM events WINDOW w AS (PARTITION BY table_name, row_key ORDER BY log_file_name, log_file_offset)
+), cells AS (
+  SELECT s.table_name, s.row_key, s.log_file_name, s.log_file_offset, p.column_name,
+         arg_max({'v': p.column_value}, (p.log_file_name, p.log_file_offset)).v AS column_value
+  FROM spans s JOIN ops p ON p.op = 'PUT' AND p.table_name = s.table_name AND p.row_key IS NOT DISTINCT FROM s.row_key
+    AND (p.log_file_name, p.log_file_offset) <= (s.log_file_name, s.log_file_offset)
+    AND (p.log_file_name, p.log_file_offset) > s.deleted_at
+  WHERE s.event_type <> 'DELETE' GROUP BY ALL
+), whole AS (
+  SELECT table_name, row_key, log_file_name, log_file_offset,
+         map_from_entries(list((column_name, column_value) ORDER BY column_name)) AS cells
+  FROM cells GROUP BY ALL
+)
+SELECT s.table_name, s.row_key, s.log_file_name, s.log_file_offset, w.cells, epoch_ms(s.execute_time) AS valid_from,
+       epoch_ms(s.next_time) AS valid_to, s.is_last AS is_current
+FROM spans s JOIN whole w ON w.table_name = s.table_name AND w.row_key IS NOT DISTINCT FROM s.row_key
+  AND w.log_file_name = s.log_file_name AND w.log_file_offset = s.log_file_offset
+WHERE s.event_type <> 'DELETE'
+"""

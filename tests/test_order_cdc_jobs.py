@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from shopflow.operators.history import column_names, row_history, versions_in_spans
 from shopflow.plans import cdc as K
 from shopflow.plans import order_sql as Q
 from shopflow.plans import orders as O
@@ -25,6 +26,7 @@ CASES = [
     ("changelog_order_totals", K.changelog_order_totals, Q.CHANGELOG_ORDER_TOTALS_SQL),
     ("binlog_change_capture_job", K.binlog_change_capture_job, Q.BINLOG_CHANGE_CAPTURE_JOB_SQL),
     ("cdc_replica_compaction", K.cdc_replica_compaction, Q.CDC_REPLICA_SYNC_JOB_SQL),
+    ("replica_row_history", K.replica_row_history, Q.REPLICA_ROW_HISTORY_SQL),
     ("replica_delete_by_key", K.replica_delete_by_key, Q.REPLICA_DELETE_BY_KEY_SQL),
     ("binlog_order_totals", K.binlog_order_totals, Q.BINLOG_ORDER_TOTALS_SQL),
 ]
@@ -44,3 +46,15 @@ def test_json_scan_round_trips_cells(spark, sf_dir):
     for row in source:
         cells = {k: v for k, v in (row.cells or {}).items() if v is not None}
         assert scanned[row.row_key] == cells
+
+
+def test_current_versions_are_the_replica(spark, sf_dir):
+    current = K.replica_row_history(spark, sf_dir).where("is_current").select("table_name", "row_key", "cells")
+    assert_same(current, sf_dir, Q.CDC_REPLICA_SYNC_JOB_SQL)
+
+
+def test_row_history_does_not_depend_on_where_the_log_is_cut(spark, sf_dir):
+    changes = K.cdc_decode_messages(spark, sf_dir).where("target_table = 'mysql.shop.orders'").persist()
+    names = column_names(changes)
+    whole, cut = (sorted(map(str, row_history(versions_in_spans(changes, names, size), names).collect())) for size in (1 << 40, 1000))
+    assert whole == cut != []
