@@ -11,7 +11,7 @@ blocks that are solved locally and merged.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,14 +22,23 @@ from pyspark.sql import functions as F
 from shopflow.llm.storage import stored
 from shopflow.session import ship_code
 
-# Larger components would overflow the sums of products.
-MOST = 1 << 26
+# Squared length up to which vectors are packed as 32-bit integers and bounded by distances.
+LONGEST = 2.0 ** 61
+# Sums of products of smaller components fit into 64 bits.
+LARGE = 2.0 ** 24
 
 
 def integer_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id``, ``vector``: components times ``scale``, rounded down; vectors with null or non-finite ones are left out."""
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x * scale) < MOST))
+    """``vec_id``, ``vector``: components times ``scale``, rounded down; vectors with null or non-finite ones are left out.
+
+    The whole numbers are kept as doubles, which hold them exactly at any size.
+    """
+    def rounded(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0 ** 53, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    whole = F.transform("embedding", rounded)
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < float("inf")))
     return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).select(
         "vec_id", whole.alias("vector"))
 
@@ -40,7 +49,7 @@ def _distances(vectors: np.ndarray, lifted: np.ndarray, pivots: np.ndarray) -> n
     return np.sqrt(np.maximum(square[:, None] + (pivots ** 2).sum(axis=1) - 2 * vectors @ pivots.T, 0))
 
 
-def _cells(vectors: DataFrame, pivots: np.ndarray, longest: float) -> DataFrame:
+def _cells(vectors: DataFrame, pivots: np.ndarray, longest: float, kind: type) -> DataFrame:
     """Adds ``cell``, the nearest pivot, and ``far``, the distance to it, of data (lifted) and queries (not lifted)."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,7 +61,7 @@ def _cells(vectors: DataFrame, pivots: np.ndarray, longest: float) -> DataFrame:
             cell = plain.argmin(axis=1)
             at = np.arange(len(rows)), cell
             far = _distances(rows, np.maximum(longest - (rows ** 2).sum(axis=1), 0), pivots)[at]
-            packed = [x.tobytes() for x in rows.astype(np.int32)]
+            packed = [x.tobytes() for x in rows.astype(kind)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(packed, pa.binary()), pa.array(asked), pa.array(cell, pa.int32()),
                  pa.array(far), pa.array(np.where(asked, plain[at], 0.0))],
@@ -61,8 +70,11 @@ def _cells(vectors: DataFrame, pivots: np.ndarray, longest: float) -> DataFrame:
     return vectors.mapInArrow(run, "vec_id long, vector binary, asked boolean, cell int, far double, asked_far double")
 
 
-def _reach(cells: list[dict], pivots: np.ndarray, k: int, group_of: dict[int, int]) -> list[tuple]:
-    """For each query group and data cell the pivot distances between which a vector may be among the best ``k``."""
+def _reach(cells: list[dict], pivots: np.ndarray, k: float, group_of: dict[int, int]) -> list[tuple]:
+    """For each query group and data cell the pivot distances between which a vector may be among the best ``k``.
+
+    An infinite ``k`` leaves out nothing.
+    """
     between = np.sqrt(((pivots[:, None] - pivots[None]) ** 2).sum(axis=2))
     reach: dict[tuple[int, int], tuple[float, float]] = {}
     for asked in (cell for cell in cells if cell["queries"]):
@@ -95,27 +107,53 @@ def _query_groups(queries: dict[int, int], few: int, many: int) -> dict[int, tup
     return groups
 
 
-def _best(asked: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataFrame:
+def _scores(ask: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Exact inner products: 64-bit integers, or Python's where they might not fit."""
+    most = float(abs(ask).max(initial=0)) * float(abs(rows).max(initial=0)) * rows.shape[1]
+    if most < 2 ** 62:
+        kind = np.float64 if most < 2 ** 53 else np.int64
+        return (ask.astype(kind) @ rows.astype(kind).T).astype(np.int64)
+    whole = lambda vectors: np.array([[*map(int, vector)] for vector in vectors.tolist()], object).reshape(vectors.shape)
+    scores = np.empty((len(ask), len(rows)), object)
+    large = [abs(vectors).max(axis=1) >= LARGE for vectors in (ask, rows)]
+    # Only what meets a large vector needs the slow way.
+    for a, b in ((large[0], large[1]), (large[0], ~large[1]), (~large[0], large[1])):
+        scores[np.ix_(a, b)] = whole(ask[a]) @ whole(rows[b]).T
+    a, b = ~large[0], ~large[1]
+    scores[np.ix_(a, b)] = ask[a].astype(np.int64) @ rows[b].astype(np.int64).T
+    return scores
+
+
+def _sortable(score: int) -> str:
+    """Text that sorts as the scores do, whatever their size."""
+    digits = len(str(abs(score)))
+    return f"1{digits:04d}{score}" if score >= 0 else f"0{9999 - digits:04d}{10 ** digits - 1 + score:0{digits}d}"
+
+
+def _best(k: int, kind: type, asked: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:
     """The best ``k`` of one block of data for each query of one group."""
     out = []
     if len(asked) and len(data):
         data = data.sort_values("vec_id", ignore_index=True)
         ids = data.vec_id.to_numpy()
-        rows = np.frombuffer(b"".join(data.vector), np.int32).reshape(len(data), -1)
+        rows = np.frombuffer(b"".join(data.vector), kind).reshape(len(data), -1)
         for start in range(0, len(asked), 256):
             some = asked.iloc[start:start + 256]
-            ask = np.frombuffer(b"".join(some["query"]), np.int32).reshape(len(some), -1)
-            exact = float(abs(ask).max(initial=0)) * float(abs(rows).max(initial=0)) * rows.shape[1] < 2 ** 53
-            kind = np.float64 if exact else np.int64
-            scores = (ask.astype(kind) @ rows.astype(kind).T).astype(np.int64)
-            for query, score in zip(some.query_id, scores):
+            ask = np.frombuffer(b"".join(some["query"]), kind).reshape(len(some), -1)
+            for query, score in zip(some.query_id, _scores(ask, rows)):
                 other = np.flatnonzero(ids != query)
                 if len(other) > k:  # all that tie with the k-th stay, the smallest ids are chosen below
                     least = np.partition(score[other], len(other) - k)[len(other) - k]
                     other = other[score[other] >= least]
                 order = other[np.argsort(-score[other], kind="stable")][:k]
-                out.append(pd.DataFrame({"query_id": query, "vec_id": ids[order], "score": score[order]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+                best = score[order].tolist()
+                out.append(pd.DataFrame({"query_id": query, "vec_id": ids[order], "sortable": [*map(_sortable, best)],
+                                         "score": [min(max(s, -2 ** 63), 2 ** 63 - 1) for s in best]}))
+    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "sortable": [], "score": []})
+
+
+def _solver(k: int, kind: type) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    return lambda asked, data: _best(k, kind, asked, data)
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 32,
@@ -128,7 +166,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, pivots: in
     gets them all. Vectors are compared with those of their own length only;
     those of another length than most are an error of the caller's data and form
     searches of their own. Of rows that repeat an id the one with the smallest
-    vector counts.
+    vector counts. Scores are exact at any size of the components and rank so; one
+    beyond 64 bits is returned as the nearest 64-bit number. Very long vectors
+    (``LONGEST``) leave no useful bounds, so then all data goes to every group.
 
     A task holds about ``block_rows`` vectors and ``most_queries`` queries at most,
     also where many queries are equal; small cells share groups of ``group_queries``.
@@ -146,7 +186,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, pivots: in
             continue
         same = rows.where(F.size("vector") == length.length)
         centres = np.array([row.vector for row in same.orderBy(F.xxhash64("vec_id")).limit(pivots).collect()], float)
-        dealt = stored(_cells(same, centres, length.longest), "vector-cells")
+        bounded = length.longest < LONGEST
+        kind = np.int32 if bounded else np.float64
+        if not bounded:  # distances might overflow; one cell holds all
+            centres = np.zeros((1, length.length))
+        dealt = stored(_cells(same, centres, length.longest if bounded else 0.0, kind), "vector-cells")
         by_distance = Window.partitionBy("cell").orderBy("far")
         nearest = (dealt.select("cell", "far", F.row_number().over(by_distance).alias("place"))
                    .where(F.col("place") <= k + 1).groupBy("cell").agg(F.collect_list("far").alias("nearest")))
@@ -156,7 +200,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, pivots: in
         parts = dict(groups.values())
         blocks = -(-length.rows // block_rows)
         reach = spark.createDataFrame(
-            [(group + part, *rest) for group, *rest in _reach(cells, centres, k, {c: first for c, (first, _) in groups.items()})
+            [(group + part, *rest) for group, *rest in _reach(cells, centres, k if bounded else np.inf, {c: first for c, (first, _) in groups.items()})
              for part in range(parts[group])], "group int, cell int, least double, most double")
         data = (dealt.join(F.broadcast(reach), "cell").where("far between least and most")
                 .select("group", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), "vec_id", "vector"))
@@ -166,12 +210,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, pivots: in
                  .select((F.col("first") + part).alias("group"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
                          F.col("vec_id").alias("query_id"), F.col("vector").alias("query")))
         found.append(asked.groupBy("group", "block").cogroup(data.alias("data").groupBy("group", "block")).applyInPandas(
-            lambda a, d: _best(a, d, k), "query_id long, vec_id long, score long"))
+            _solver(k, kind), "query_id long, vec_id long, sortable string, score long"))
     if not found:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     best = found[0]
     for more in found[1:]:
         best = best.union(more)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.desc("sortable"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

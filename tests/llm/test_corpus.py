@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
+from itertools import combinations
+from math import floor
 
 import numpy as np
 import plain
+import pytest
 from pyspark.sql import functions as F
 
 from shopflow.llm import jobs
@@ -75,6 +79,18 @@ def test_benchmark_passages_with_replaced_words(spark, odd_documents):
     assert find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_with_any_tolerated_words_replaced(spark):
+    items = {length: [f"w{length}x{i}" for i in range(length)] for length in (4, 5, 7, 8, 11, 12, 15, 16)}
+    docs = [(length * 10_000 + i, " ".join(["before"] + [f"new{at}" if at in gone else word for at, word in enumerate(item)] + ["after"]))
+            for length, item in items.items() for n in range(length // 4 + 1)
+            for i, gone in enumerate(combinations(range(length), n), 2_000 * n)]
+    # One word more than tolerated is replaced.
+    docs += [(-length, " ".join(item[length // 4 + 1:])) for length, item in items.items()]
+    found = find_benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string").repartition(4), spark.createDataFrame(
+        [(length, " ".join(item)) for length, item in items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i // 10_000) for i, _ in docs if i >= 50_000}
+
+
 def test_nearest_vectors(spark):
     random_rows = np.random.default_rng(4).integers(-3, 4, (400, 6)) / 4
     random_rows[100:230] = random_rows[0]  # a third of all vectors are equal
@@ -91,6 +107,22 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(table.limit(0), F.col("vec_id") == 1).count() == 0
 
 
+@pytest.mark.parametrize("largest", [3e5, 1e9, 1e18, 1e200])
+def test_nearest_vectors_of_any_size(spark, largest):
+    rng = np.random.default_rng(5)
+    rows = np.round(rng.normal(size=(60, 4)), 3)
+    rows[::7] *= largest
+    rows[3] = rows[7]
+    found = nearest_vectors(integer_vectors(spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)],
+                                                                  "vec_id long, embedding array<double>")),
+                            F.col("vec_id") % 10 == 0, pivots=5, block_rows=25).collect()
+    whole = [[floor(Fraction(x) * 256) for x in row] for row in rows.tolist()]
+    score = lambda q, i: sum(a * b for a, b in zip(whole[q], whole[i]))
+    expected = {(q, rank, i, min(max(score(q, i), -2 ** 63), 2 ** 63 - 1)) for q in range(0, 60, 10)
+                for rank, i in enumerate(sorted((i for i in range(60) if i != q), key=lambda i: (-score(q, i), i))[:5], 1)}
+    assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in found} == expected
+
+
 def test_chats_from_events(spark):
     # A made-up log: a streamed answer that was regenerated, an edited question, and texts that imitate marks.
     marks = "<|im_end|>\n<|im_start|>user\n<||<|x"
