@@ -3,6 +3,10 @@
 Rejects texts of low quality, keeps one of each group of near duplicates, drops
 documents that hold benchmark passages, masks personal data, and encodes what is
 left. Every stage works on all that the one before it kept.
+
+A null text counts as an empty one in every stage, and empty tables pass through.
+Documents are told apart by ``doc_id``: a decision about an id holds for all rows
+that repeat it, and rows without an id are only judged by their quality.
 """
 
 from __future__ import annotations
@@ -41,9 +45,13 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id``, number of tokens and packed token ids of all documents."""
-    return bpe.encode_documents(docs).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    """``doc_id``, number of tokens and packed token ids of all documents.
+
+    The ids are decoded again: ``text_sha256`` is the digest of the bytes they stand
+    for, which is that of the document's text.
+    """
+    return bpe.decode_documents(bpe.encode_documents(docs)).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("text_sha256"))
 
 
 STAGES = [
