@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from shopflow.functions.periods import CLICK_GRAINS, period
 from shopflow.operators.clicks import decode_clicks, valid_clicks, widen_clicks
-from shopflow.operators.metrics import channel_metric
+from shopflow.operators.metrics import channel_metric, tumbling_channel_metric
 from shopflow.operators.tables import accumulate_counters, read_batches, write_batch
 from shopflow.operators.visits import FLAG_COLUMNS, user_visit_history
 from shopflow.session import work_path
@@ -160,26 +160,18 @@ def click_channel_metrics_job(spark: SparkSession, data_dir: str, max_files_per_
     return click_metric_totals(spark, tables).select(*METRIC_KEYS, *USER_MEASURES)
 
 
-def late_window_counts(spark: SparkSession, data_dir: str, batches: int = 4, root: str | None = None) -> DataFrame:
+def late_window_counts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                       root: str | None = None) -> DataFrame:
     """Per-channel visit counts in 3-second event-time windows with a 2-second watermark.
 
-    The click topic is replayed in arrival order over ``batches`` micro-batches;
-    a row whose window closed in an earlier batch is dropped, and windows are
-    emitted once, when the watermark passes their end (append mode).
+    A window is written once, when the watermark passes its end (append mode). A
+    click whose window closed in an earlier micro-batch is dropped; one that is
+    late for a window still open counts.
     """
-    from shopflow.sources.replay import replay_in_order
-    from shopflow.sources.tables import read_table
-
     root = root or work_path(spark, "late_window_counts")
-    replay_in_order(read_table(spark, data_dir, "click_log"), "record_id", f"{root}/topic", batches)
-    source = (spark.readStream.schema(read_table(spark, data_dir, "click_log").schema)
-              .option("maxFilesPerTrigger", "1").parquet(f"{root}/topic"))
-    clicks = valid_clicks(decode_clicks(source))
-    counts = (with_event_time(clicks, "event_time", CLICK_DELAY)
-              .groupBy("channel_id", F.window("event_time", "3 seconds").alias("w"))
-              .agg(F.sum("count").cast("bigint").alias("pv"), F.count(F.lit(1)).alias("clicks")))
-    out = counts.select("channel_id", F.col("w.start").alias("window_start"),
-                        F.col("w.end").alias("window_end"), "pv", "clicks")
-    run_available(out, f"{root}/checkpoint",
+    clicks = valid_clicks(decode_clicks(stream_table(spark, data_dir, "click_log", max_files_per_trigger)))
+    counts = tumbling_channel_metric(with_event_time(clicks, "event_time", CLICK_DELAY), measures={
+        "pv": F.sum("count").cast("bigint"), "clicks": F.count(F.lit(1))})
+    run_available(counts, f"{root}/checkpoint",
                   handler=lambda batch, batch_id: write_batch(batch, f"{root}/counts", batch_id))
-    return read_batches(spark, f"{root}/counts", out.schema).select(*out.columns)
+    return read_batches(spark, f"{root}/counts", counts.schema).select(*counts.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -41,3 +42,18 @@ def test_flags_of_a_user_with_twelve_thousand_channels(spark, tmp_path):
     counts = [tuple(clicks.flag_batch(visits(24_000 * i), str(tmp_path), i).agg(*sums).first()) for i in (0, 1)]
     # The second visit falls on the same UTC+8 day of the month, eleven hours later; the next batch brings nothing new.
     assert counts == [(12_000, 24_000, 12_000, 12_000), (0, 0, 0, 0)]
+
+
+def test_only_clicks_of_closed_windows_are_dropped(spark, tmp_path):
+    # Seconds of the clicks in three files that arrive one after another, made up for the test.
+    start = 1_704_067_200
+    for i, seconds in enumerate([[0, 10], [8.5], [1, 30]]):
+        rows = [(10 * i + at, json.dumps({"message": '{"channelID": 1, "userID": 2}', "timestamp": int((start + s) * 1000)}))
+                for at, s in enumerate(seconds)]
+        spark.createDataFrame(rows, "record_id long, value string").coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/click_log.parquet")
+    counts = clicks.late_window_counts(spark, str(tmp_path), max_files_per_trigger=1)
+    # The second file closes the windows that end by second 8, two before the latest click. So the click of
+    # second 8.5 still counts, but that of second 1 comes too late.
+    windows = counts.select((F.unix_seconds("window_start") - start).alias("second"), "clicks").collect()
+    assert sorted(map(tuple, windows)) == [(0, 1), (6, 1), (9, 1)]

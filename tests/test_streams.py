@@ -15,12 +15,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow.plans import click_sql, order_sql, page_sql
-from shopflow.sources.replay import replay_in_order
 from shopflow.sources.tables import read_table
 from shopflow.streaming import cdc as SC
 from shopflow.streaming import clicks as SK
 from shopflow.streaming import pages as SP
 from oracle import assert_same
+from replay import replay_in_order
 
 
 def _stage_half(spark, src_dir, dst_dir, name, order_col, first_half, batches=2):
