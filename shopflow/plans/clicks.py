@@ -39,10 +39,16 @@ def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_clicks(decode_clicks(read_table(spark, data_dir, "click_log")))
 
 
-def flagged_clicks(spark: SparkSession, data_dir: str,
-                   address_parts: tuple[str, ...] = ("country", "city")) -> DataFrame:
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a folder of this run and return the stored table, for steps that read it several times."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def flagged_clicks(valid: DataFrame, address_parts: tuple[str, ...] = ("country", "city")) -> DataFrame:
     """Valid clicks, widened, with their visit flags (event-time order)."""
-    return _flags(widen_clicks(clicks(spark, data_dir), address_parts))
+    return _flags(widen_clicks(valid, address_parts))
 
 
 def decode_click_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,10 +158,13 @@ def channel_counters_accumulate(spark: SparkSession, data_dir: str) -> DataFrame
 
     The earlier run's totals are batch 0 and the later run's deltas batch 1,
     each written to its own ``batch_id`` folder; the delta batch is written
-    twice to show that a replay overwrites instead of adding.
+    twice to show that a replay overwrites instead of adding. The decoded and
+    the flagged clicks are stored, so that no batch repeats these steps.
     """
-    flagged = flagged_clicks(spark, data_dir)
     keys, measures = ["channel_id", "grain", "period"], ["pv", "uv"]
+    valid = _kept(clicks(spark, data_dir).select(
+        "record_id", "user_id", "channel_id", "event_time", "count", "country", "city"), "valid_clicks")
+    flagged = _kept(flagged_clicks(valid).select("channel_id", "event_time", "count", *FLAG_COLUMNS), "flagged_clicks")
     # Flags come from all clicks; each run's deltas are the metric over its own clicks.
     stored = channel_metric(flagged.where(F.col("event_time") < _cut())).select(*keys, *measures)
     deltas = channel_metric(flagged.where(F.col("event_time") >= _cut())).select(*keys, *measures)
