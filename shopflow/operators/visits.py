@@ -19,6 +19,7 @@ clicks with one join on the unique ``record_id``, which has no hot keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -87,6 +88,23 @@ def after_history() -> Column:
     return stored.isNull() | (F.col("k") > stored)
 
 
+def with_first_keys(rows: DataFrame, grains: Sequence[str], **of_pair: Column) -> DataFrame:
+    """Add the smallest ``k`` of each row's period as ``first_<grain>``, and that of its pair as ``first_pair``.
+
+    ``grains`` goes from the narrowest to the widest. Each minimum is taken over
+    those of the narrower period, so that one sort by pair, month, day and hour
+    serves all windows and a task holds its rows once. ``of_pair`` are further
+    columns with windows over the pair alone.
+    """
+    rows = rows.repartition(*_PAIR).withColumns({f"_{g}": wider_period("hour", g) for g in grains})
+    scope, smallest = [*_PAIR, *[f"_{g}" for g in reversed(grains)]], "k"
+    for grain in grains:
+        rows = rows.withColumn(f"first_{grain}", F.min(smallest).over(Window.partitionBy(*scope)))
+        scope, smallest = scope[:-1], f"first_{grain}"
+    return rows.withColumns({"first_pair": F.min(smallest).over(Window.partitionBy(*_PAIR)), **of_pair}).drop(
+        *[f"_{g}" for g in grains])
+
+
 def first_visit_keys(hour_first: DataFrame, offset_hours: int = 8) -> DataFrame:
     """Flags per visit key, from the earliest key per (user, channel, hour).
 
@@ -96,18 +114,16 @@ def first_visit_keys(hour_first: DataFrame, offset_hours: int = 8) -> DataFrame:
     plus the four flags (and ``channel_id``) for every hour-first key; history
     seeds are left out.
     """
-    pair = ["user_id", "channel_id"]
-    day, month = wider_period("hour", "day"), wider_period("hour", "month")
-    rows = hour_first.repartition(*pair)
+    # Only a stored visit in the same hour keeps an hour's earliest click from being its first.
+    stored_hour = F.max(F.when(is_seed(), F.col("hour"))).over(Window.partitionBy(*_PAIR))
+    rows = with_first_keys(hour_first, ("day", "month"), _late=after_history(), _stored_hour=stored_hour)
 
-    def first_in(*scope) -> Column:
-        return ((F.col("k") == F.min("k").over(Window.partitionBy(*pair, *scope))) & after_history()).cast("int")
+    def first_in(scope: str) -> Column:
+        return ((F.col("k") == F.col(f"first_{scope}")) & F.col("_late")).cast("int")
 
-    # Only a stored visit in the same hour keeps an hour's earliest click from being its first.
-    stored_hour = F.max(F.when(is_seed(), F.col("hour"))).over(Window.partitionBy(*pair))
-    first_of_hour = after_history() & (stored_hour.isNull() | (F.col("hour") != stored_hour))
-    flags = rows.select("k", first_in().alias("is_new"), first_of_hour.cast("int").alias("is_hour_new"),
-                        first_in(day).alias("is_day_new"), first_in(month).alias("is_month_new"),
+    first_of_hour = F.col("_late") & (F.col("_stored_hour").isNull() | (F.col("hour") != F.col("_stored_hour")))
+    flags = rows.select("k", first_in("pair").alias("is_new"), first_of_hour.cast("int").alias("is_hour_new"),
+                        first_in("day").alias("is_day_new"), first_in("month").alias("is_month_new"),
                         "channel_id")
     return flags.where(~is_seed())
 

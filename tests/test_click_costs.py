@@ -1,17 +1,36 @@
-"""Click jobs decode each record once."""
+"""Click jobs sort the rows of a task once and decode each record once."""
 
 from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from shopflow.operators.visits import first_visit_keys, hour_minimums, user_visit_history
 from shopflow.plans import clicks as C
 
 # Made up for the test: user, channel, hours since 2024-02-29 20:00 UTC, address, source.
 CLICKS = [(1, 7, 0, "a", "x"), (1, 7, 1, "b", "x"), (1, 7, 30, "a", "y"), (2, 7, 2, "a", "y"), (2, 8, 900, None, None)]
 
 
+@pytest.fixture
+def made_up_clicks(spark):
+    rows = [(i, *c) for i, c in enumerate(CLICKS)]
+    return spark.createDataFrame(rows, "record_id long, user_id long, channel_id long, h long, address string, source string").select(
+        "*", F.lit(1).alias("count"), F.timestamp_seconds(F.lit(1709236800) + F.col("h") * 3600).alias("event_time"))
+
+
+def sorts(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Sort [")
+
+
+def test_visit_flags_sort_once(made_up_clicks):
+    history = user_visit_history(made_up_clicks.where("h < 1"))
+    for stored in (None, history):
+        assert sorts(first_visit_keys(hour_minimums(made_up_clicks, stored))) == 1
+
+
 def test_counters_decode_each_record_once(spark, monkeypatch):
     decoded = spark.sparkContext.accumulator(0)
 
