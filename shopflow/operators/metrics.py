@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.periods import CLICK_GRAINS, period, wider_period
 from shopflow.operators.rules import asof_lookup
 from shopflow.operators.visits import (
-    after_history, first_visit_keys, history_seeds, hour_minimums, key_time, visit_key,
+    after_history, first_visit_keys, history_seeds, hour_minimums, key_time, visit_key, with_first_keys,
 )
 
 GRAIN_FLAGS = {"hour": "is_hour_new", "day": "is_day_new", "month": "is_month_new"}
@@ -126,7 +126,7 @@ def channel_metrics_from_clicks(clicks: DataFrame, dims: Sequence[str] = (), kin
     value, so the first-visit flags come from windows partitioned by (user,
     channel): a row is first in its hour, day, month or pair when its earliest
     key is the smallest there. All windows share the one shuffle by (user,
-    channel). ``kind`` is ``"users"`` (PV = sum of count, new/returning users)
+    channel) and one sort. ``kind`` is ``"users"`` (PV = sum of count, new/returning users)
     or ``"visits"`` (PV = clicks, new/repeat visits). ``history`` holds the last
     visits of earlier runs; the result then counts what ``clicks`` add to them.
     """
@@ -138,17 +138,13 @@ def channel_metrics_from_clicks(clicks: DataFrame, dims: Sequence[str] = (), kin
                 .agg(F.min("k").alias("k"), F.sum("count").alias("pv"), F.count(F.lit(1)).alias("rows")))
     if history is not None:
         combined = combined.unionByName(history_seeds(history, offset_hours), allowMissingColumns=True)
-    combined = combined.repartition("user_id", "channel_id")
-    pair = ["user_id", "channel_id"]
-    scopes = {"is_new": pair, "is_hour_new": [*pair, F.col("hour")],
-              "is_day_new": [*pair, wider_period("hour", "day")],
-              "is_month_new": [*pair, wider_period("hour", "month")]}
-    flagged = combined.withColumns({
-        flag: (F.col("k") == F.min("k").over(Window.partitionBy(*scope))).cast("int")
-        for flag, scope in scopes.items()})
+    counts = {} if history is None else {"_counts": after_history().cast("int")}
+    flagged = with_first_keys(combined, tuple(CLICK_GRAINS), **counts)
+    scopes = {"is_new": "pair", **{flag: grain for grain, flag in GRAIN_FLAGS.items()}}
+    flagged = flagged.withColumns({
+        flag: (F.col("k") == F.col(f"first_{scope}")).cast("int") for flag, scope in scopes.items()})
     if history is not None:
-        flagged = (flagged.withColumn("_counts", after_history().cast("int"))
-                   .where(F.col("rows").isNotNull())
+        flagged = (flagged.where(F.col("rows").isNotNull())
                    .withColumns({flag: F.col(flag) * F.col("_counts") for flag in scopes}))
     entries = [F.struct(F.lit(g).alias("grain"), wider_period("hour", g).alias("period"),
                         F.col(GRAIN_FLAGS[g]).alias("is_period_new"))

@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from shopflow.operators.metrics import channel_metrics_from_clicks
 from shopflow.operators.visits import first_visit_keys, hour_minimums, user_visit_history
 from shopflow.plans import clicks as C
 
@@ -31,6 +32,21 @@ def test_visit_flags_sort_once(made_up_clicks):
         assert sorts(first_visit_keys(hour_minimums(made_up_clicks, stored))) == 1
 
 
+@pytest.mark.parametrize("dim", ["address"])
+def test_split_metrics_sort_once(made_up_clicks, dim):
+    out = channel_metrics_from_clicks(made_up_clicks, (dim,))
+    assert sorts(out) == 1
+    months = {(r.channel_id, r[dim], r.period): (r.pv, r.uv, r.new_count, r.old_count)
+              for r in out.where("grain = 'month'").collect()}
+    assert months == MONTHS[dim]
+
+
+# PV, UV, new and returning users; the month begins at 16:00 UTC, before the first click.
+MONTHS = {
+    "address": {(7, "a", "202403"): (3, 2, 2, 0), (7, "b", "202403"): (1, 0, 0, 0), (8, None, "202404"): (1, 1, 1, 0)},
+}
+
+
 def test_counters_decode_each_record_once(spark, monkeypatch):
     decoded = spark.sparkContext.accumulator(0)
 
