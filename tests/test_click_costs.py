@@ -32,7 +32,7 @@ def test_visit_flags_sort_once(made_up_clicks):
         assert sorts(first_visit_keys(hour_minimums(made_up_clicks, stored))) == 1
 
 
-@pytest.mark.parametrize("dim", ["address"])
+@pytest.mark.parametrize("dim", ["address", "source"])
 def test_split_metrics_sort_once(made_up_clicks, dim):
     out = channel_metrics_from_clicks(made_up_clicks, (dim,))
     assert sorts(out) == 1
@@ -44,6 +44,7 @@ def test_split_metrics_sort_once(made_up_clicks, dim):
 # PV, UV, new and returning users; the month begins at 16:00 UTC, before the first click.
 MONTHS = {
     "address": {(7, "a", "202403"): (3, 2, 2, 0), (7, "b", "202403"): (1, 0, 0, 0), (8, None, "202404"): (1, 1, 1, 0)},
+    "source": {(7, "x", "202403"): (2, 1, 1, 0), (7, "y", "202403"): (2, 1, 1, 0), (8, None, "202404"): (1, 1, 1, 0)},
 }
 
 
