@@ -81,7 +81,7 @@ def merge_piece(piece: bytes, places: dict[bytes, int]) -> list[int]:
 class _Pieces(dict):
     """Packed token ids by piece; forgets all when it holds ``limit`` pieces."""
 
-    def __init__(self, places: dict[bytes, int], limit: int = 500_000):
+    def __init__(self, places: dict[bytes, int], limit: int = 200_000):
         self.places, self.limit = places, limit
 
     def __missing__(self, piece: str) -> bytes:

@@ -10,7 +10,7 @@ of a batch at once.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -234,6 +234,14 @@ def find_spans(texts: list[str], tagger: SpanTagger) -> list[tuple[list, list]]:
 _SPANS = "array<struct<start: int, end: int, kind: string>>"
 
 
+def _by_slices(run: Callable[[pa.Array], pa.Array], rows: int = 500) -> Callable[[pa.Array], pa.Array]:
+    """``run`` on a few texts at a time, so that the texts of a batch are not all held as Python objects at once."""
+    def whole(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([run(texts.slice(start, rows)) for start in range(0, max(len(texts), 1), rows)])
+
+    return whole
+
+
 def personal_data(spark, examples: Iterable[str] = EXAMPLES):
     """A function of a text column that gives ``base`` and ``spans``, arrays of ``start``, ``end``, ``kind``.
 
@@ -251,7 +259,7 @@ def personal_data(spark, examples: Iterable[str] = EXAMPLES):
         return pa.StructArray.from_arrays([pa.array([rows(base) for base, _ in found], kind),
                                            pa.array([rows(spans) for _, spans in found], kind)], ["base", "spans"])
 
-    return F.arrow_udf(run, f"base {_SPANS}, spans {_SPANS}")
+    return F.arrow_udf(_by_slices(run), f"base {_SPANS}, spans {_SPANS}")
 
 
 def redacted(spark, examples: Iterable[str] = EXAMPLES):
@@ -270,7 +278,7 @@ def redacted(spark, examples: Iterable[str] = EXAMPLES):
             out.append(text if not spans else "".join([*parts, text[at:]]))
         return pa.array(out, pa.string())
 
-    return F.arrow_udf(run, "string")
+    return F.arrow_udf(_by_slices(run), "string")
 
 
 def span_list(spans: Column) -> Column:

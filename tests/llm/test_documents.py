@@ -7,6 +7,7 @@ import os
 import struct
 
 import plain
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -133,3 +134,14 @@ def test_calibration_never_falls(spark):
     levels = fit_isotonic(spark.createDataFrame(rows, "score double, label int"))
     assert levels == sorted(levels) and 0 <= levels[0] < levels[-1] <= 1 and len(levels) == 1001
     assert fit_isotonic(spark.createDataFrame([], "score double, label int"))[300] == pytest.approx(0.3, abs=0.01)
+
+
+def test_texts_of_a_batch_are_taken_in_slices():
+    sizes, texts = [], pa.array([str(i) for i in range(1201)])
+
+    def same(part):
+        sizes.append(len(part))
+        return part
+
+    assert pii._by_slices(same)(texts).equals(texts) and sizes == [500, 500, 201]
+    assert pii._by_slices(same)(texts[:0]).equals(texts[:0])
