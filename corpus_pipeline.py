@@ -47,10 +47,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id``, number of tokens and packed token ids of all documents.
 
-    The ids are decoded again: ``text_sha256`` is the digest of the bytes they stand
-    for, which is that of the document's text.
+    The stored ids are decoded again: ``text_sha256`` is the digest of the bytes they
+    stand for, which is that of the document's text. Storing them first lets a task
+    need one Python process at a time, not one to encode and one to decode.
     """
-    return bpe.decode_documents(bpe.encode_documents(docs)).select(
+    return bpe.decode_documents(stored(bpe.encode_documents(docs), "token-ids")).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("text_sha256"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.calibration import calibrated, fit_isotonic
-from shopflow.llm.storage import stored
+from shopflow.llm.storage import few_at_a_time, stored
 from shopflow.session import ship_code
 
 STATISTICS = ("length", "word_length", "distinct_words", "repeated_neighbours", "capitals", "digits", "marks",
@@ -75,7 +75,7 @@ class QualityModel:
 def statistics_of(text: Column) -> Column:
     """The ``STATISTICS`` of each text as an array; null counts as empty."""
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_statistics(texts.to_pylist())), pa.list_(pa.float64()))
+        return pa.array(list(_statistics(few_at_a_time(texts))), pa.list_(pa.float64()))
 
     return F.arrow_udf(run, "array<double>")(text.cast("binary"))
 

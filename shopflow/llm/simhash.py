@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shopflow.llm.components import connected_components
-from shopflow.llm.storage import stored
+from shopflow.llm.storage import few_at_a_time, stored
 from shopflow.session import ship_code
 
 SEED = 42
@@ -48,7 +48,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """``doc_id`` and ``fingerprint`` of every row; null and empty texts have fingerprint 0."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text or b"", shingle_words) for text in batch.column(1).to_pylist()]
+            found = [fingerprint(text or b"", shingle_words) for text in few_at_a_time(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
 
     ship_code(docs.sparkSession)

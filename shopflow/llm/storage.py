@@ -1,7 +1,10 @@
-"""Stored intermediate tables and size-checked broadcasts."""
+"""Stored intermediate tables, size-checked broadcasts, and texts of a batch taken a few at a time."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +45,8 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread:
         "_part", F.pmod(F.xxhash64(spread), F.coalesce("_parts", F.lit(1))).cast("int")).drop("_parts")
     copies = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.join(copies, [key, "_part"]).drop("_part")
+
+
+def few_at_a_time(column: pa.Array, rows: int = 500) -> Iterator:
+    """The values of ``column`` in order, of which only ``rows`` are Python objects at once."""
+    return (value for start in range(0, len(column), rows) for value in column.slice(start, rows).to_pylist())

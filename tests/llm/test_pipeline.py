@@ -5,8 +5,11 @@ from __future__ import annotations
 from hashlib import sha256
 
 import corpus_pipeline as P
+import pyarrow as pa
 import pytest
 
+from shopflow.llm.storage import few_at_a_time
+
 WORDS = "the quick brown fox went over a quiet field while seven old friends sang about rivers and far blue hills".split()
 
 
@@ -65,6 +68,16 @@ def test_tokens_stand_for_the_texts(spark, tiny_dir):
     assert all(r.n_tokens * 4 == len(r.ids) for r in found)
 
 
+def test_a_task_encodes_or_decodes_but_not_both(spark, tiny_dir):
+    plan = P.encode(spark, _docs(spark, ODD), tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
+def test_few_values_are_python_objects_at_once():
+    column = pa.array([None, *map(str, range(1200))])
+    assert list(few_at_a_time(column)) == column.to_pylist() and list(few_at_a_time(column[:0])) == []
+
+
 @pytest.mark.parametrize("name, stage", P.STAGES[1:])
 def test_no_documents(spark, tiny_dir, name, stage):
     assert stage(spark, _docs(spark, []), tiny_dir).count() == 0
