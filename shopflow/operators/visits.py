@@ -93,10 +93,13 @@ def with_first_keys(rows: DataFrame, grains: Sequence[str], **of_pair: Column) -
 
     ``grains`` goes from the narrowest to the widest. Each minimum is taken over
     those of the narrower period, so that one sort by pair, month, day and hour
-    serves all windows and a task holds its rows once. ``of_pair`` are further
-    columns with windows over the pair alone.
+    serves all windows and a task holds its rows once. The pairs are dealt over all
+    ``spark.sql.shuffle.partitions``: adaptive execution would merge them into as few
+    tasks as there are cores, each of which then sorts its whole share at once.
+    ``of_pair`` are further columns with windows over the pair alone.
     """
-    rows = rows.repartition(*_PAIR).withColumns({f"_{g}": wider_period("hour", g) for g in grains})
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(parts, *_PAIR).withColumns({f"_{g}": wider_period("hour", g) for g in grains})
     scope, smallest = [*_PAIR, *[f"_{g}" for g in reversed(grains)]], "k"
     for grain in grains:
         rows = rows.withColumn(f"first_{grain}", F.min(smallest).over(Window.partitionBy(*scope)))

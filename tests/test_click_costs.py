@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators.metrics import channel_metrics_from_clicks
-from shopflow.operators.visits import first_visit_keys, hour_minimums, user_visit_history
+from shopflow.operators.visits import first_visit_keys, hour_minimums, user_visit_history, with_first_keys
 from shopflow.plans import clicks as C
 
 # Made up for the test: user, channel, hours since 2024-02-29 20:00 UTC, address, source.
@@ -32,6 +32,11 @@ def test_visit_flags_sort_once(made_up_clicks):
         assert sorts(first_visit_keys(hour_minimums(made_up_clicks, stored))) == 1
 
 
+def test_first_visits_are_not_merged_into_few_tasks(spark, made_up_clicks):
+    found = with_first_keys(hour_minimums(made_up_clicks), ("day", "month"))
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
 @pytest.mark.parametrize("dim", ["address", "source"])
 def test_split_metrics_sort_once(made_up_clicks, dim):
     out = channel_metrics_from_clicks(made_up_clicks, (dim,))
