click_channel_metrics_job: decode the click topic once

Symptom: The job read and decoded the whole click topic twice, once to quarantine undecodable records and once for the metrics.
Evidence: Over 1,272,580 clicks, two stages spent 32 and 36 s of JVM CPU on the same decoding; the job read 3,159,928 rows and took 2117 CPU seconds a GB.
Fix: One streaming query decodes the topic. Each micro-batch writes its undecodable records to click_rejects under its batch id, like all other tables of the job, then flags and counts the other clicks.
Effect: at 1 GB of input CPU 1358 -> 1098 s, shuffle 4.08 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 4.13 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 6199 -> 4545 s, shuffle 18.66 -> 18.66 GB, spill 0.00 -> 0.00 GB, read 21.57 -> 20.27 GB, longest task 56 -> 60 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1351 -> 1138 s, shuffle 4.08 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 4.13 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -61,12 +61,21 @@ def flag_batch(clicks: DataFrame, state: str, batch_id: int) -> DataFrame:
     return clicks.join(firsts, "record_id", "left").fillna(0, FLAG_COLUMNS)
 
 
-def _flagged_batches(clicks: DataFrame, root: str, checkpoint: str, handle) -> None:
-    """Run a stream of valid clicks to its end and hand each flagged micro-batch to ``handle(batch, batch_id)``."""
+def _flagged_batches(clicks: DataFrame, root: str, checkpoint: str, handle, rejects: str | None = None) -> None:
+    """Run a stream of clicks to its end and hand each flagged micro-batch to ``handle(batch, batch_id)``.
+
+    Without ``rejects`` all clicks must be valid. With it, the stream also has ``value`` and
+    ``error``, and each batch first writes its undecodable records to the table ``rejects``.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            handle(flag_batch(batch, f"{root}/last_seen", batch_id), batch_id)
+            valid = batch
+            if rejects is not None:
+                write_batch(batch.where(F.col("error").isNotNull()).select("record_id", "value", "error"),
+                            rejects, batch_id)
+                valid = valid_clicks(batch).drop("value", "error")
+            handle(flag_batch(valid, f"{root}/last_seen", batch_id), batch_id)
         finally:
             batch.unpersist()
 
@@ -142,21 +151,22 @@ def click_channel_metrics_job(spark: SparkSession, data_dir: str, max_files_per_
                               root: str | None = None) -> DataFrame:
     """Stream the click topic into running channel metrics plus the side tables.
 
-    Two queries share the source: one quarantines undecodable records, the
-    other flags visits and writes each micro-batch's deltas
+    One query decodes each record once. Every micro-batch quarantines its
+    undecodable records, flags the visits of the others and writes its deltas
     for the hot, PV/UV, freshness, area, network and browser tables and the
     visit history. Totals are the sums of the per-batch deltas.
     """
     root = root or work_path(spark, "click_metrics")
     source = stream_table(spark, data_dir, "click_log", max_files_per_trigger)
     decoded = decode_clicks(source, passthrough=("value",))
-    rejects = decoded.where(F.col("error").isNotNull()).select("record_id", "value", "error")
-    run_available(rejects, f"{root}/checkpoints/rejects", fmt="parquet", path=f"{root}/tables/click_rejects")
-    wide = widen_clicks(valid_clicks(decoded))
-    clicks = wide.select("record_id", *_PAIR, "event_time", "count", "address", "network", "browser_type", "source")
+    # Only rejected records keep their raw text, so that a stored micro-batch stays small.
+    clicks = widen_clicks(decoded).select(
+        "record_id", *_PAIR, "event_time", "count", "address", "network", "browser_type", "source",
+        F.when(F.col("error").isNotNull(), F.col("value")).alias("value"), "error")
     tables = f"{root}/tables"
     _flagged_batches(clicks, root, f"{root}/checkpoints/metrics",
-                     lambda batch, batch_id: write_click_metric_deltas(batch, tables, batch_id))
+                     lambda batch, batch_id: write_click_metric_deltas(batch, tables, batch_id),
+                     rejects=f"{tables}/click_rejects")
     return click_metric_totals(spark, tables).select(*METRIC_KEYS, *USER_MEASURES)
 
 

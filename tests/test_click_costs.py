@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopflow.operators.metrics import channel_metrics_from_clicks
 from shopflow.operators.visits import first_visit_keys, hour_minimums, user_visit_history, with_first_keys
 from shopflow.plans import clicks as C
+from shopflow.streaming import clicks as SK
 
 # Made up for the test: user, channel, hours since 2024-02-29 20:00 UTC, address, source.
 CLICKS = [(1, 7, 0, "a", "x"), (1, 7, 1, "b", "x"), (1, 7, 30, "a", "y"), (2, 7, 2, "a", "y"), (2, 8, 900, None, None)]
@@ -53,20 +54,42 @@ MONTHS = {
 }
 
 
-def test_counters_decode_each_record_once(spark, monkeypatch):
-    decoded = spark.sparkContext.accumulator(0)
+LINES = [(i, json.dumps({"count": 1, "timestamp": (1709236800 + h * 3600) * 1000,
+                         "message": json.dumps({"userID": user, "channelID": channel})}))
+         for i, (user, channel, h, _, _) in enumerate(CLICKS)]
+
+
+def counting(spark, table):
+    """``table`` and a counter of how often one of its values is read."""
+    read = spark.sparkContext.accumulator(0)
 
     def counted(value):
-        decoded.add(1)
+        read.add(1)
         return value
 
-    lines = [(i, json.dumps({"count": 1, "timestamp": (1709236800 + h * 3600) * 1000,
-                             "message": json.dumps({"userID": user, "channelID": channel})}))
-             for i, (user, channel, h, _, _) in enumerate(CLICKS)]
-    table = spark.createDataFrame(lines, "record_id long, value string").withColumn(
-        "value", F.udf(counted, "string").asNondeterministic()("value"))
+    return table.withColumn("value", F.udf(counted, "string").asNondeterministic()("value")), read
+
+
+def test_counters_decode_each_record_once(spark, monkeypatch):
+    table, decoded = counting(spark, spark.createDataFrame(LINES, "record_id long, value string"))
     monkeypatch.setattr(C, "read_table", lambda *_: table)
     totals = C.channel_counters_accumulate(spark, "")
     months = {(r.channel_id, r.period): (r.pv, r.uv) for r in totals.where("grain = 'month'").collect()}
     assert months == {(7, "202403"): (4, 2), (8, "202404"): (1, 1)}
     assert decoded.value == len(CLICKS)
+
+
+def test_metrics_stream_decodes_each_record_once(spark, monkeypatch, tmp_path):
+    # Undecodable records, made up for the test.
+    broken = [(100, "no JSON"), (101, None), (102, '{"message": "{}"}')]
+    spark.createDataFrame(LINES + broken, "record_id long, value string").write.parquet(f"{tmp_path}/click_log.parquet")
+    table, decoded = counting(spark, SK.stream_table(spark, str(tmp_path), "click_log"))
+    monkeypatch.setattr(SK, "stream_table", lambda *_: table)
+    totals = SK.click_channel_metrics_job(spark, "", root=f"{tmp_path}/job")
+    months = {(r.channel_id, r.period): (r.pv, r.uv) for r in totals.where("grain = 'month'").collect()}
+    assert months == {(7, "202403"): (4, 2), (8, "202404"): (1, 1)}
+    rejects = spark.read.parquet(f"{tmp_path}/job/tables/click_rejects")
+    assert sorted((r.record_id, r.value, r.error) for r in rejects.collect()) == [
+        (100, "no JSON", "envelope is not a JSON object"), (101, None, "envelope is not a JSON object"),
+        (102, '{"message": "{}"}', "timestamp is missing or not an integer")]
+    assert decoded.value == len(LINES + broken)
