@@ -25,26 +25,30 @@ from shopflow.llm.storage import small_side, stored
 from shopflow.session import ship_code
 
 # A paragraph ends before an empty line; a sentence with its closing marks before white space, or with its line.
-PARAGRAPH = re.compile(r"\S(?:[^\n]|\n(?![^\S\n]*+(?:\n|\Z)))*+")
+PARAGRAPH = re.compile(r"\S(?:[^\n]++|\n(?![^\S\n]*+(?:\n|\Z)))*+")
 LINE = re.compile(r"\S[^\n]*+")
-SENTENCE = re.compile(r"\S(?:[^\n.!?]|[.!?](?!\s))*+[.!?]?")
-WORD = re.compile(r"\w+")
+SENTENCE = re.compile(r"\S(?:[^\n.!?]++|[.!?](?!\s))*+[.!?]?")
+WORD = re.compile(r"(\w+)")
 # A chosen word has the smallest hash among this many words on either side.
 AROUND = 4
 _UNITS = "digest binary, doc_id long, start int, end int, again boolean"
+# The first word, the word after the last, the start and the end of a part of a text.
+Part = tuple[int, int, int, int]
 
 
-def _joined(parts: list[tuple[int, int]], starts: list[int], min_words: int) -> Iterator[tuple[int, int]]:
+def _joined(parts: list[Part], min_words: int) -> Iterator[Part]:
     """``parts`` of at least ``min_words`` words, and shorter neighbours joined until they have as many."""
     begin = None
-    for start, end in parts:
-        if bisect_left(starts, end) - bisect_left(starts, start) >= min_words:
+    for part in parts:
+        a, b, start, end = part
+        if b - a >= min_words:
             begin = None
-            yield start, end
+            yield part
             continue
-        begin = start if begin is None else begin
-        if bisect_left(starts, end) - bisect_left(starts, begin) >= min_words:
-            yield begin, end
+        if begin is None:
+            begin = a, start
+        if b - begin[0] >= min_words:
+            yield begin[0], b, begin[1], end
             begin = None
 
 
@@ -62,30 +66,39 @@ def _chosen(words: list[str]) -> list[int]:
     return chosen
 
 
+def _words(text: str) -> tuple[str, list[int], list[int]]:
+    """The words of a text in lower case, joined by spaces, and where each of them starts and ends in the text."""
+    pieces = WORD.split(text)  # words stand at the odd places, what is between them at the even ones
+    edges = list(accumulate(map(len, pieces)))
+    return " ".join(pieces[1::2]).lower(), edges[:-1:2], edges[1::2]
+
+
 def text_units(text: str, min_words: int) -> list[tuple[bytes, int, int]]:
     """Digest, start and end of each unit of a text, in order of their first words."""
-    places = [word.span() for word in WORD.finditer(text)]
-    if len(places) < min_words:
+    joined, starts, ends = _words(text)
+    if len(starts) < min_words:
         return []
-    starts = [start for start, _ in places]
-    joined = " ".join([text[start:end] for start, end in places]).lower()
     words = joined.split(" ")
-    offsets = list(accumulate(map(len, words), lambda at, length: at + length + 1, initial=0))
-    spans = lambda kind, start, end: [part.span() for part in kind.finditer(text, start, end)]
+    letters = list(accumulate(map(len, words), initial=0))  # before each word of ``joined``, without the spaces
+
+    def parts_of(kind: re.Pattern, start: int, end: int) -> list[Part]:
+        spans = [part.span() for part in kind.finditer(text, start, end)]
+        return [(bisect_left(starts, start), bisect_left(starts, end), start, end) for start, end in spans]
+
     chosen = _chosen(words)
-    found = {(a, b): (starts[a], places[b - 1][1]) for a, b in zip(chosen, chosen[2:]) if b - a >= min_words}
+    found = {(a, b): (starts[a], ends[b - 1]) for a, b in zip(chosen, chosen[2:]) if b - a >= min_words}
     parts = []
-    paragraphs = spans(PARAGRAPH, 0, len(text))
-    for paragraph in paragraphs:
-        lines = spans(LINE, *paragraph)
-        for line in lines:
-            parts += _joined(spans(SENTENCE, *line), starts, min_words)
-        parts += _joined(lines, starts, min_words)
-    parts += _joined(paragraphs, starts, min_words)
-    parts.append((paragraphs[0][0], paragraphs[-1][1]))
-    for start, end in parts:  # of parts with the same words the longest, which comes last, stays
-        found[bisect_left(starts, start), bisect_left(starts, end)] = start, end
-    return [(xxh128_digest(joined[offsets[a]:offsets[b] - 1]), *found[a, b]) for a, b in sorted(found)]
+    paragraphs = parts_of(PARAGRAPH, 0, len(text))
+    for *_, start, end in paragraphs:
+        lines = parts_of(LINE, start, end)
+        for *_, start, end in lines:
+            parts += _joined(parts_of(SENTENCE, start, end), min_words)
+        parts += _joined(lines, min_words)
+    parts += _joined(paragraphs, min_words)
+    parts.append((0, len(words), paragraphs[0][2], paragraphs[-1][3]))
+    for a, b, start, end in parts:  # of parts with the same words the longest, which comes last, stays
+        found[a, b] = start, end
+    return [(xxh128_digest(joined[letters[a] + a:letters[b] + b - 1]), *found[a, b]) for a, b in sorted(found)]
 
 
 def _units(docs: DataFrame, min_words: int) -> DataFrame:

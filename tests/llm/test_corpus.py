@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
 from math import floor
@@ -11,11 +12,12 @@ import numpy as np
 import plain
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh128_digest
 
 from shopflow.llm import jobs
 from shopflow.llm.chat import escape, final_messages, read_turns, render_chats, unescape
 from shopflow.llm.decontamination import find_benchmark_passages
-from shopflow.llm.repeats import repeated_units, without_units
+from shopflow.llm.repeats import repeated_units, text_units, without_units
 from shopflow.llm.topk import integer_vectors, nearest_vectors
 
 
@@ -49,6 +51,18 @@ def test_repeated_passages_without_whole_long_sentences(spark):
     assert set(rows[3][1].split()) - set(left[4].split()) <= set(long.split()[100:150])
 
 
+def test_places_of_units_hold_the_words_of_their_digests():
+    # Made up for the test: marks inside and after words, odd white space, and letters whose lower case is longer.
+    text = " «İzmir is 3.14 km ΑΣ away!» Yes... no?\x0bÉ\n \t\nA line\nof_words, and one more. So\r\nit ends"
+    units = text_units(text, 3)
+    for digest, start, end in units:
+        assert xxh128_digest(" ".join(re.findall(r"\w+", text[start:end])).lower()) == digest
+    sentence, paragraph = "«İzmir is 3.14 km ΑΣ away!» Yes...", "A line\nof_words, and one more. So\r\nit ends"
+    places = {text[start:end] for _, start, end in units}
+    assert {sentence, "of_words, and one more.", paragraph, text[1:]} <= places
+    assert text_units("", 1) == text_units(" .\n", 1) == text_units("two words", 3) == []
+
+
 def test_documents_without_repeated_passages(spark, sf_dir):
     texts = {r.doc_id: r.text or "" for r in jobs.read(spark, sf_dir, "documents").collect()}
     found = jobs.repeated_passages(spark, sf_dir).collect()
